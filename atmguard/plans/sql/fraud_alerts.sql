@@ -1,0 +1,41 @@
+-- Alerts over atm_history: every ordered pair of one account, the later at most ten minutes
+-- after the earlier (both ends inclusive), with different ids and different places.
+WITH pairs AS (
+    SELECT p.account_id,
+           p.event_time AS prev_timestamp,
+           l.event_time AS later_timestamp,
+           p.transaction_id AS prev_transaction_id,
+           l.transaction_id AS later_transaction_id,
+           p.location AS prev_transaction_location,
+           l.location AS later_transaction_location,
+           pow(sin(radians(l.location.lat - p.location.lat) / 2), 2)
+             + cos(radians(p.location.lat)) * cos(radians(l.location.lat))
+               * pow(sin(radians(l.location.lon - p.location.lon) / 2), 2) AS a,
+           epoch_ms(l.event_time) - epoch_ms(p.event_time) AS ms
+    FROM atm_history p
+    JOIN atm_history l
+      ON p.account_id = l.account_id
+     AND l.event_time >= p.event_time
+     AND l.event_time <= p.event_time + INTERVAL 10 MINUTE
+    WHERE p.transaction_id <> l.transaction_id
+      AND NOT (p.location.lat = l.location.lat AND p.location.lon = l.location.lon)
+), measured AS (
+    SELECT *,
+           2 * 6367.0 * atan2(sqrt(least(greatest(a, 0.0), 1.0)), sqrt(1.0 - least(greatest(a, 0.0), 1.0))) AS km,
+           ms / 60000.0::DOUBLE AS minutes
+    FROM pairs
+)
+SELECT prev_timestamp,
+       later_timestamp,
+       km AS distance_between_trxns_KM,
+       ms::BIGINT AS millisecond_difference,
+       minutes AS minutes_difference,
+       CASE WHEN ms <> 0 THEN km / (minutes / 60.0)
+            WHEN km = 0 THEN 'NaN'::DOUBLE
+            ELSE 'Infinity'::DOUBLE END AS KMH_required,
+       account_id,
+       prev_transaction_id,
+       later_transaction_id,
+       prev_transaction_location,
+       later_transaction_location
+FROM measured
