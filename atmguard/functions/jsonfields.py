@@ -49,7 +49,7 @@ def finite_double(v: Column) -> Column:
 def field(v: Column, name: str) -> Column:
     """Member ``name`` of a JSON object held as a variant; null if absent or if ``v`` is not
     an object."""
-    return F.try_variant_get(v, f"$.{name}")
+    return F.try_variant_get(v, f"$.{name}", "variant")
 
 
 def is_one_object(payload: Column, corrupt: Column) -> Column:

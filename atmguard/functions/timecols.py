@@ -34,6 +34,19 @@ def time_bucket(ts: Column, width_seconds: int) -> Column:
 
 
 def utc_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss +0000`` rendering of an instant in UTC, whatever the session zone."""
-    shifted = F.from_utc_timestamp(ts, F.current_timezone())
-    return F.concat(F.date_format(shifted, "yyyy-MM-dd HH:mm:ss"), F.lit(" +0000"))
+    """``yyyy-MM-dd HH:mm:ss +0000`` rendering of an instant in UTC, whatever the session zone.
+
+    Built from epoch arithmetic rather than zone conversion, so daylight-saving changes in
+    the session zone cannot shift it.
+    """
+    micros = F.unix_micros(ts)
+    secs = ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+    sod = F.pmod(secs, F.lit(86400))
+    days = ((secs - sod) / F.lit(86400)).cast("int")
+    clock = F.format_string(
+        "%02d:%02d:%02d",
+        (sod / 3600).cast("int"),
+        F.pmod((sod / 60).cast("int"), F.lit(60)),
+        F.pmod(sod, F.lit(60)),
+    )
+    return F.concat(F.date_from_unix_date(days).cast("string"), F.lit(" "), clock, F.lit(" +0000"))

@@ -72,6 +72,19 @@ def _reason(f: dict[str, Column]) -> Column:
     )
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Returns ``df`` unchanged, behind a generator the optimizer does not look through.
+
+    Later filters and projections then refer to computed columns instead of having their
+    defining expressions copied into them (a join's inferred ``isnotnull`` filters would
+    otherwise repeat the whole decoding expression once per join key).
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+_FLAGS = ["object_ok", "amount_given"]
+
+
 def decode_transactions(messages: DataFrame, strict_ids: bool = True, payload_col: str = "payload") -> DataFrame:
     """Every input row with the typed transaction columns and ``reject_reason``.
 
@@ -87,17 +100,18 @@ def decode_transactions(messages: DataFrame, strict_ids: bool = True, payload_co
     """
     parsed = parse_payload(messages, payload_col)
     f = _typed_fields(strict_ids, payload_col)
-    reason = _reason(f)
-    staged = parsed.select(
-        *[F.col(c) for c in messages.columns],
-        reason.alias("reject_reason"),
-        *[f[c].alias(c) for c in schemas.TRANSACTION_COLUMNS],
+    typed = fence(
+        parsed.select(
+            *[F.col(c) for c in messages.columns],
+            *[f[c].alias(c) for c in _FLAGS + schemas.TRANSACTION_COLUMNS],
+        )
     )
-    ok = F.col("reject_reason").isNull()
-    return staged.select(
+    reason = _reason({c: F.col(c) for c in _FLAGS + schemas.TRANSACTION_COLUMNS})
+    ok = reason.isNull()
+    return typed.select(
         *[F.col(c) for c in messages.columns],
         *[F.when(ok, F.col(c)).alias(c) for c in schemas.TRANSACTION_COLUMNS],
-        F.col("reject_reason"),
+        reason.alias("reject_reason"),
     )
 
 

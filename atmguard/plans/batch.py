@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atmguard.operators import decode, pairs
+from atmguard import schemas
+from atmguard.operators import decode, lateness, pairs, wire
 from atmguard.sources import tables
 
 
@@ -75,13 +76,13 @@ def pair_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_distance_km(spark: SparkSession, base_dir: str) -> DataFrame:
     cands = pairs.candidate_pairs(tables.read_history(spark, base_dir), fields=("event_time", "transaction_id", "location"))
-    return pairs.with_distance(cands).select(*pairs.schemas.PAIR_KEY_COLUMNS, "distance_between_trxns_KM")
+    return pairs.with_distance(cands).select(*schemas.PAIR_KEY_COLUMNS, "distance_between_trxns_KM")
 
 
 def pair_time_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     cands = pairs.candidate_pairs(tables.read_history(spark, base_dir), fields=("event_time", "transaction_id"))
     return pairs.with_time_gap(cands).select(
-        *pairs.schemas.PAIR_KEY_COLUMNS, "millisecond_difference", "minutes_difference"
+        *schemas.PAIR_KEY_COLUMNS, "millisecond_difference", "minutes_difference"
     )
 
 
@@ -93,7 +94,7 @@ def pair_required_speed(spark: SparkSession, base_dir: str) -> DataFrame:
         condition=pairs.different_transaction(),
     )
     return pairs.with_required_speed(cands).select(
-        *pairs.schemas.PAIR_KEY_COLUMNS, "distance_between_trxns_KM", "minutes_difference", "KMH_required"
+        *schemas.PAIR_KEY_COLUMNS, "distance_between_trxns_KM", "minutes_difference", "KMH_required"
     )
 
 
@@ -102,7 +103,7 @@ def pair_required_speed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded_feed(spark, base_dir).select(
-        "kafka_partition", "kafka_offset", *pairs.schemas.TRANSACTION_COLUMNS, "reject_reason"
+        "kafka_partition", "kafka_offset", *schemas.TRANSACTION_COLUMNS, "reject_reason"
     )
 
 
@@ -122,3 +123,34 @@ def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.key_by_account(feed_transactions(spark, base_dir))
+
+
+def late_records(spark: SparkSession, base_dir: str, delay_seconds: int = 24 * 3600) -> DataFrame:
+    """Decoded messages more than ``delay_seconds`` behind the event time already seen."""
+    decoded = decoded_feed(spark, base_dir).filter("reject_reason IS NULL")
+    return lateness.late_records(decoded, delay_seconds)
+
+
+# --- exports and the alert topic ------------------------------------------------------------
+
+
+def export_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.export_transactions(tables.read_history(spark, base_dir))
+
+
+def export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.export_alerts(fraud_alerts(spark, base_dir))
+
+
+def alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.alert_log(fraud_alerts(spark, base_dir))
+
+
+def ingest_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.valid_alerts(wire.decode_alerts(tables.read_alert_messages(spark, base_dir)))
+
+
+def rejected_alert_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.rejected_alerts(wire.decode_alerts(tables.read_alert_messages(spark, base_dir))).select(
+        "kafka_partition", "kafka_offset", "payload"
+    )

@@ -6,6 +6,7 @@ session they are given.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,19 +37,20 @@ def apply_scale_conf(spark: SparkSession, overrides: dict[str, str] | None = Non
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, sinks and staged tables of the jobs go below it, so that they
-    survive the loss of any executor. Raises if the session names none.
+    Streaming checkpoints, sinks, staged tables and ``checkpoint()`` data of the jobs go below
+    it, so that they survive the loss of any executor. A local session (tests, a laptop)
+    without the setting gets a fresh folder of its own; a cluster session without it is an
+    error, because a machine-local folder would not survive an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the streaming and backfill jobs need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        root = tempfile.mkdtemp(prefix="atmguard-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
