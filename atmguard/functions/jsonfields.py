@@ -36,16 +36,46 @@ def string_value(v: Column) -> Column:
 def decimal_text(v: Column) -> Column:
     """Text of a decimal number given bare or quoted, else null. A bare infinite double renders
     as ``Infinity`` and is therefore rejected like the quoted word."""
-    text = as_text(v)
+    return number_text(as_text(v))
+
+
+def number_text(text: Column) -> Column:
+    """``text`` if it spells a plain decimal number, else null."""
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text)
 
 
 def finite_double(v: Column) -> Column:
     """A finite double from a decimal number given bare or quoted, else null."""
-    d = decimal_text(v).try_cast("double")
+    return finite_double_of_text(as_text(v))
+
+
+def finite_double_of_text(text: Column) -> Column:
+    d = number_text(text).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
+def member_text(v: Column, name: str) -> Column:
+    """Member ``name`` of a JSON object held as a variant, as text; null if absent, JSON null,
+    or if ``v`` is not an object."""
+    return F.try_variant_get(v, f"$.{name}", "string")
+
+
+# Text that a JSON number, boolean, object or array could also have produced.
+_NOT_ONLY_STRING_PATTERN = r"^(-?[0-9].*|true|false|[\[{].*)$"
+
+
+def string_member(payload: Column, text: Column, name: str) -> Column:
+    """``text``, the text read for member ``name`` of a JSON object, if the member was a JSON
+    string; null if it was a number, boolean, object, array or null.
+
+    Most strings cannot be mistaken for another JSON value and are accepted as read; only the
+    rest read the member again as a variant to learn its type, so the extra parse is paid on
+    few rows.
+    """
+    retyped = F.from_json(payload, f"`{name}` variant")[name]
+    return F.when(~text.rlike(_NOT_ONLY_STRING_PATTERN), text).when(is_json_string(retyped), text)
+
+
 def field(v: Column, name: str) -> Column:
     """Member ``name`` of a JSON object held as a variant; null if absent or if ``v`` is not
     an object."""

@@ -1,7 +1,8 @@
 """Decoding of the raw transaction topic into typed transactions and a quarantine.
 
-One ``from_json`` pass reads the six declared fields of each payload as variants; everything
-after that is cheap column arithmetic on small values. The same functions serve batch tables
+One ``from_json`` pass reads the six declared fields of each payload (see
+:func:`atmguard.schemas.transaction_wire_ddl`); everything after that is cheap column
+arithmetic on small values. The same functions serve batch tables
 and streaming DataFrames, because they only add columns row by row.
 """
 
@@ -30,32 +31,46 @@ _WIRE = "_wire"
 def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Adds ``_wire``, the payload parsed once with the declared transaction fields.
 
+    Only payloads that fail the first read (about one in fifty) are parsed a second time, with
+    ``location`` as text: if that succeeds, the payload is JSON whose location is not an
+    object, and ``_wire`` carries its other fields with a null location.
+
     ``inline(array(...))`` makes the parse a generator output, which the optimizer does not
     copy into later filters: a filter on the reject reason would otherwise re-run the JSON
     parse once per reference.
     """
-    wire = F.from_json(F.col(payload_col), schemas.TRANSACTION_WIRE_DDL, schemas.JSON_READ_OPTIONS)
+    payload = F.col(payload_col)
+    first = F.from_json(payload, schemas.transaction_wire_ddl(), schemas.JSON_READ_OPTIONS)
+    second = F.from_json(payload, schemas.transaction_wire_ddl(schemas.LOCATION_AS_TEXT), schemas.JSON_READ_OPTIONS)
+    no_location = F.lit(None).cast(schemas.LOCATION_AS_OBJECT)
+    retried = F.struct(
+        *[
+            (no_location if name == "location" else second[name]).alias(name)
+            for name in ("account_id", "timestamp", "atm", "amount", "location", "transaction_id", schemas.CORRUPT_COLUMN)
+        ]
+    )
+    wire = F.when(first[schemas.CORRUPT_COLUMN].isNull(), first).otherwise(retried)
     return messages.select("*", F.inline(F.array(F.struct(wire.alias(_WIRE)))))
 
 
 def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
     w = F.col(_WIRE)
+    payload = F.col(payload_col)
     location = w["location"]
-    amount_v = w["amount"]
-    txn_text = jf.string_value(w["transaction_id"])
     if strict_ids:
+        txn_text = w["transaction_id"]
         txn = F.when(txn_text.rlike(jf.UUID_PATTERN), F.lower(txn_text))
     else:
-        txn = F.lower(txn_text)
-    lat = jf.finite_double(jf.field(location, "lat"))
-    lon = jf.finite_double(jf.field(location, "lon"))
+        txn = F.lower(jf.string_member(payload, w["transaction_id"], "transaction_id"))
+    lat = jf.finite_double_of_text(location["lat"])
+    lon = jf.finite_double_of_text(location["lon"])
     return {
         "object_ok": jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN]),
-        "account_id": jf.string_value(w["account_id"]),
-        "event_time": parse_wire_time(jf.string_value(w["timestamp"])),
-        "atm": jf.as_text(w["atm"]),
-        "amount_given": amount_v.isNotNull() & ~F.coalesce(F.is_variant_null(amount_v), F.lit(False)),
-        "amount": jf.decimal_text(amount_v).try_cast(schemas.AMOUNT),
+        "account_id": jf.string_member(payload, w["account_id"], "account_id"),
+        "event_time": parse_wire_time(w["timestamp"]),
+        "atm": w["atm"],
+        "amount_given": w["amount"].isNotNull(),
+        "amount": jf.number_text(w["amount"]).try_cast(schemas.AMOUNT),
         "location": F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon"))),
         "transaction_id": txn,
     }
@@ -137,7 +152,7 @@ def payload_event_time(messages: DataFrame, payload_col: str = "payload") -> Dat
     w = F.col(_WIRE)
     ts = F.when(
         jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN]),
-        parse_wire_time(jf.string_value(w["timestamp"])),
+        parse_wire_time(w["timestamp"]),
     )
     return parsed.select(
         *[F.col(c) for c in messages.columns],

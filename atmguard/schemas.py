@@ -83,15 +83,26 @@ PAIR_KEY_COLUMNS = [
     "later_transaction_id",
 ]
 
-# The decoder reads each top-level field of a payload as a variant, so that it can tell a JSON
-# string from a number, and ignores every other field. ``_corrupt_record`` catches text that
-# is not JSON at all.
+# The decoder reads the declared fields of a payload and ignores every other field. Most are
+# read as text (a number arrives as its JSON text, which the text patterns then accept or
+# reject). ``account_id`` (and ``transaction_id`` with lenient ids) must be a JSON string; its
+# text decides that unless it could also be the text of a number, boolean, object or array,
+# in which case the member is read again as a variant. ``location`` is read as an object of two
+# text members; a payload whose location is not an object fails that read as a whole, and is
+# read again with ``location`` as text (``LOCATION_AS_TEXT``) to tell it from text that is not
+# JSON at all, which ``_corrupt_record`` catches.
 CORRUPT_COLUMN = "_corrupt_record"
 
-TRANSACTION_WIRE_DDL = (
-    "account_id variant, timestamp variant, atm variant, amount variant, "
-    f"location variant, transaction_id variant, {CORRUPT_COLUMN} string"
-)
+LOCATION_AS_OBJECT = "struct<lat: string, lon: string>"
+LOCATION_AS_TEXT = "string"
+
+
+def transaction_wire_ddl(location: str = LOCATION_AS_OBJECT) -> str:
+    return (
+        "account_id string, timestamp string, atm string, amount string, "
+        f"location {location}, transaction_id string, {CORRUPT_COLUMN} string"
+    )
+
 
 ALERT_WIRE_DDL = (
     "prev_timestamp variant, later_timestamp variant, distance_between_trxns_KM variant, "

@@ -128,7 +128,9 @@ def test_accounts_are_kept_as_written(spark):
     assert all(r.key == r.account_id for r in rows)
 
 
-def test_parse_runs_once_per_row(spark):
+def test_parse_is_not_copied_into_filters(spark):
+    # The reject-reason filter must test computed columns, never re-run the JSON reads.
     d = decode.valid_transactions(decode.decode_transactions(messages(spark, [BASE])))
     plan = d._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("from_json" in line for line in filters)
