@@ -26,12 +26,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed transaction topic: partition, offset, key, raw payload, broker time."""
-    return read_table(spark, base_dir, TRANSACTION_TOPIC_TABLE)
+    return spread_for_decoding(read_table(spark, base_dir, TRANSACTION_TOPIC_TABLE))
 
 
 def read_alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed alert topic, raw."""
-    return read_table(spark, base_dir, ALERT_TOPIC_TABLE)
+    return spread_for_decoding(read_table(spark, base_dir, ALERT_TOPIC_TABLE))
 
 
 def read_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,3 +50,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("broker_time"),
     )
+
+
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Spreads a batch input over every task slot when it has fewer splits than slots.
+
+    Decoding JSON is CPU-bound and runs where the rows are read, so an input stored as a few
+    large row groups would be decoded by a few tasks. Only then is it dealt out round-robin
+    (Spark sorts before such a repartition, so a retried task gets the same rows); an input
+    with enough splits, as at any real scale, is left as it is and costs no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
