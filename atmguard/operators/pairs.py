@@ -9,8 +9,10 @@ Batch plan: the join key is (account, time bucket) with buckets as wide as the w
 later row has one bucket; each earlier row is sent to its own bucket and the next one, which
 covers every partner exactly once. A busy account is thus spread over one join key per ten
 minutes instead of one key for its whole history, and rows are only compared with rows at
-most two windows away. The exact time range stays in the join condition. Adaptive execution
-splits any (account, bucket) cell that is still oversized (``session.scale_conf``).
+most two windows away. The exact time range stays in the join condition. A cell that is still
+too big (one account withdrawing thousands of times in ten minutes, or thousands of copies of
+one row) is found by a small aggregate and split over a grid of tasks; adaptive execution's
+skew-join handling (``session.SCALE_CONF``) covers whatever the threshold lets through.
 
 Streaming plan: the same condition on watermarked event times, which Spark turns into a
 symmetric stream-stream join whose state is evicted once the watermark passes.
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from atmguard import schemas
 from atmguard.functions.geo import EARTH_RADIUS_KM, haversine_km
 from atmguard.functions.timecols import millis_between, time_bucket
+from atmguard.session import checkpoint_root
 
 WINDOW_SECONDS = 600
 
@@ -57,27 +60,98 @@ def _pair_select(p: str, l: str, fields: list[str]) -> list[Column]:
     return cols
 
 
+# A ten-minute cell of one account with more rows than this is split over a grid of tasks.
+HOT_CELL_ROWS = 100_000
+# Hot cells are broadcast to the join's inputs only up to this many, as counted before use.
+HOT_CELLS_BROADCAST_LIMIT = 200_000
+
+_SPLITS = "_splits"
+_P_SALT = "_p_salt"
+_L_SALT = "_l_salt"
+
+
+def _hot_cells(bucketed: DataFrame, hot_cell_rows: int) -> DataFrame:
+    """(account, bucket) cells holding more than ``hot_cell_rows`` rows, with the number of
+    splits each needs. A partial aggregate: every task counts its own rows first, so the
+    hottest cell costs one row per task to shuffle. At most rows / ``hot_cell_rows`` cells."""
+    counts = bucketed.groupBy("account_id", _BUCKET).count()
+    return counts.filter(F.col("count") > hot_cell_rows).select(
+        "account_id", _BUCKET, F.ceil(F.col("count") / F.lit(hot_cell_rows)).cast("int").alias(_SPLITS)
+    )
+
+
+def _instance_hash() -> Column:
+    """A hash that also separates identical copies of a row, so a cell made of copies still
+    splits. The row position is stable for a given input split, so a recomputed task deals the
+    same rows to the same salts."""
+    return F.xxhash64(*[F.col(c) for c in schemas.TRANSACTION_COLUMNS], F.monotonically_increasing_id())
+
+
+def _with_splits(df: DataFrame, hot: DataFrame, broadcast_hot: bool) -> DataFrame:
+    lookup = F.broadcast(hot) if broadcast_hot else hot
+    joined = df.join(lookup, ["account_id", _BUCKET], "left")
+    return joined.withColumn(_SPLITS, F.coalesce(F.col(_SPLITS), F.lit(1)))
+
+
+def _split_hot_cells(
+    earlier: DataFrame, later: DataFrame, hot: DataFrame, broadcast_hot: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Deals every row of a hot cell to one salt on its own side and copies it to every salt of
+    the other side: a cell split s ways becomes s x s tasks, and each (earlier, later) pair
+    meets in exactly one of them. Cells that are not hot keep one split and salt 0. The salt
+    is computed in its own projection, before the copies are made, so all copies of a row
+    carry the same salt."""
+    earlier = _with_splits(earlier, hot, broadcast_hot).withColumn(
+        _P_SALT, F.pmod(_instance_hash(), F.col(_SPLITS)).cast("int")
+    )
+    earlier = earlier.select(
+        *[F.col(c) for c in earlier.columns if c != _SPLITS],
+        F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1)).alias(_L_SALT),
+    )
+    later = _with_splits(later, hot, broadcast_hot).withColumn(
+        _L_SALT, F.pmod(_instance_hash(), F.col(_SPLITS)).cast("int")
+    )
+    later = later.select(
+        *[F.col(c) for c in later.columns if c != _SPLITS],
+        F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1)).alias(_P_SALT),
+    )
+    return earlier, later
+
+
 def candidate_pairs(
     transactions: DataFrame,
     window_seconds: int = WINDOW_SECONDS,
     fields: tuple[str, ...] = ("event_time", "transaction_id", "atm", "amount", "location"),
     condition: Column | None = None,
+    hot_cell_rows: int | None = HOT_CELL_ROWS,
 ) -> DataFrame:
     """Every ordered pair of a batch transaction table within the window, as the columns of
     :data:`atmguard.schemas.PAIR_COLUMNS` (restricted to ``fields``).
 
     ``condition`` is an extra join predicate over ``p.*`` and ``l.*`` (for example the two
     exclusions of the alert rule) so that rejected pairs are never materialised.
+
+    With ``hot_cell_rows`` set, cells of one account and one bucket holding more rows are
+    found first (one small aggregate, checkpointed to the shared folder) and split over a
+    grid of tasks; ``None`` leaves skew to adaptive execution alone.
     """
     tx = transactions.select(*schemas.TRANSACTION_COLUMNS)
     bucket = time_bucket(F.col("event_time"), window_seconds)
-    earlier = tx.select("*", F.explode(F.array(bucket, bucket + 1)).alias(_BUCKET)).alias(_P)
-    later = tx.select("*", bucket.alias(_BUCKET)).alias(_L)
-    cond = (
-        (F.col(f"{_P}.account_id") == F.col(f"{_L}.account_id"))
-        & (F.col(f"{_P}.{_BUCKET}") == F.col(f"{_L}.{_BUCKET}"))
-        & _window_condition(F.col(f"{_P}.event_time"), F.col(f"{_L}.event_time"), window_seconds)
-    )
+    earlier = tx.select("*", F.explode(F.array(bucket, bucket + 1)).alias(_BUCKET))
+    later = tx.select("*", bucket.alias(_BUCKET))
+    keys = [_BUCKET]
+    if hot_cell_rows is not None:
+        checkpoint_root(tx.sparkSession)
+        hot = _hot_cells(later, hot_cell_rows).checkpoint(eager=True)
+        hot_count = hot.count()
+        if hot_count > 0:
+            earlier, later = _split_hot_cells(earlier, later, hot, hot_count <= HOT_CELLS_BROADCAST_LIMIT)
+            keys = [_BUCKET, _P_SALT, _L_SALT]
+    earlier, later = earlier.alias(_P), later.alias(_L)
+    cond = F.col(f"{_P}.account_id") == F.col(f"{_L}.account_id")
+    for key in keys:
+        cond = cond & (F.col(f"{_P}.{key}") == F.col(f"{_L}.{key}"))
+    cond = cond & _window_condition(F.col(f"{_P}.event_time"), F.col(f"{_L}.event_time"), window_seconds)
     if condition is not None:
         cond = cond & condition
     joined = earlier.join(later, cond, "inner")
@@ -234,11 +308,16 @@ def to_alerts(pairs: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame
 _ALERT_FIELDS = ("event_time", "transaction_id", "location")
 
 
-def fraud_alerts(transactions: DataFrame, window_seconds: int = WINDOW_SECONDS, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+def fraud_alerts(
+    transactions: DataFrame,
+    window_seconds: int = WINDOW_SECONDS,
+    radius_km: float = EARTH_RADIUS_KM,
+    hot_cell_rows: int | None = HOT_CELL_ROWS,
+) -> DataFrame:
     """The detection rule over a batch transaction table: pairs on one account at different
     places with different ids within the window, with distance, gap and required speed.
     There is no threshold: every such pair is an alert, and repeated rows repeat alerts."""
-    pairs = candidate_pairs(transactions, window_seconds, _ALERT_FIELDS, alert_condition())
+    pairs = candidate_pairs(transactions, window_seconds, _ALERT_FIELDS, alert_condition(), hot_cell_rows)
     return to_alerts(pairs, radius_km)
 
 

@@ -47,3 +47,20 @@ def test_bucketed_join_equals_brute_force(spark, rows):
     )
     expected = brute_force([(acct, ms * 250, n, (loc[0] + 0.0, loc[1] + 0.0)) for acct, ms, n, loc in rows])
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=14), st.integers(min_value=1, max_value=3))
+def test_split_hot_cells_give_the_same_pairs(spark, rows, hot_cell_rows):
+    # Every row is copied twice so that cells made of copies get split as well.
+    typed = [
+        (acct, DAY + dt.timedelta(milliseconds=ms * 250), "ATM", None, loc, f"id-{n}")
+        for acct, ms, n, loc in rows + rows
+    ]
+    df = spark.createDataFrame(typed, schemas.TRANSACTION)
+    def bag(hot):
+        return collections.Counter(
+            (r.account_id, r.prev_transaction_id, r.later_transaction_id, r.prev_timestamp, r.later_timestamp)
+            for r in pairs.candidate_pairs(df, hot_cell_rows=hot).collect()
+        )
+    assert bag(hot_cell_rows) == bag(None)
