@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+INPUT_COLUMNS = ["kafka_partition", "kafka_offset", "account_id", "transaction_id", "event_time", "broker_time"]
+
 _SECOND = 1_000_000
 _DAY = 86_400 * _SECOND
 
@@ -70,9 +72,7 @@ def late_records(valid_messages: DataFrame, delay_seconds: int = 24 * 3600) -> D
     (rounded down). ``valid_messages`` needs ``kafka_partition``, ``kafka_offset``,
     ``account_id``, ``transaction_id``, ``event_time`` and ``broker_time``. Far-future event
     times raise the bar for every later row; that is reported, not corrected."""
-    rows = valid_messages.select(
-        "kafka_partition", "kafka_offset", "account_id", "transaction_id", "event_time", "broker_time"
-    )
+    rows = valid_messages.select(*INPUT_COLUMNS)
     seen = seen_event_time(rows.select("broker_time", "event_time"))
     bar = F.col("max_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
     late = rows.join(seen, "broker_time").filter(F.col("event_time") < bar)

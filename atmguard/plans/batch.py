@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atmguard import schemas
 from atmguard.operators import decode, lateness, pairs, wire
+from atmguard.session import run_folder
 from atmguard.sources import tables
 
 
@@ -126,9 +127,14 @@ def key_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, base_dir: str, delay_seconds: int = 24 * 3600) -> DataFrame:
-    """Decoded messages more than ``delay_seconds`` behind the event time already seen."""
+    """Decoded messages more than ``delay_seconds`` behind the event time already seen.
+
+    The report reads the valid messages twice (for the running maximum and for the rows), so
+    the few columns it needs are decoded once into a table below the shared folder."""
+    staged = run_folder(spark, "late-records")
     decoded = decoded_feed(spark, base_dir).filter("reject_reason IS NULL")
-    return lateness.late_records(decoded, delay_seconds)
+    decoded.select(*lateness.INPUT_COLUMNS).write.parquet(staged)
+    return lateness.late_records(spark.read.parquet(staged), delay_seconds)
 
 
 # --- exports and the alert topic ------------------------------------------------------------

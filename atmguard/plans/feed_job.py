@@ -37,7 +37,7 @@ def land_decoded(messages: DataFrame, out_dir: str, strict_ids: bool = True) ->
         F.when(~ok, F.col("payload")).alias("payload"),
         "reject_reason",
         F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
-    ).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    ).write.partitionBy("status").parquet(out_dir)
 
 
 def read_typed(spark: SparkSession, decoded_dir: str) -> DataFrame:
@@ -76,16 +76,17 @@ def run(
 ) -> FeedJobOutput:
     """Decodes the topic, quarantines bad messages, detects pairs (over the archive as well,
     when ``history`` is given), and writes the alerts, the account-keyed JSON records and
-    one log line per alert below ``out_dir``."""
+    one log line per alert below ``out_dir``, which must not exist yet: the job never
+    replaces data it did not write."""
     out = FeedJobOutput(f"{out_dir}/decoded", f"{out_dir}/alerts", f"{out_dir}/alert_records", f"{out_dir}/alert_log")
     land_decoded(messages, out.decoded_dir, strict_ids)
     transactions = read_typed(spark, out.decoded_dir)
     if history is not None:
         transactions = history.select(*schemas.TRANSACTION_COLUMNS).unionByName(transactions)
-    pairs.fraud_alerts(transactions).write.mode("overwrite").parquet(out.alerts_dir)
+    pairs.fraud_alerts(transactions).write.parquet(out.alerts_dir)
     alerts = spark.read.parquet(out.alerts_dir)
-    wire.export_alerts(alerts).write.mode("overwrite").parquet(out.records_dir)
-    wire.alert_log(alerts).select("line").write.mode("overwrite").text(out.log_dir)
+    wire.export_alerts(alerts).write.parquet(out.records_dir)
+    wire.alert_log(alerts).select("line").write.text(out.log_dir)
     return out
 
 
