@@ -109,3 +109,55 @@ def fraud_alerts_lenient_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def fraud_alerts_history_and_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job over the archive and the decoded topic together."""
     return _alerts_of_run(spark, base_dir, "feed-job-with-history", True, True)
+
+
+# --- landing the topics as tables ------------------------------------------------------------
+
+
+def land_transaction_topic(spark: SparkSession, base_dir: str, job: str = "transaction-topic") -> str:
+    """Lands the raw transaction topic as the decoded table (typed rows and quarantine) in a
+    new folder below the shared folder and returns it."""
+    out = run_folder(spark, job)
+    land_decoded(tables.read_messages(spark, base_dir), out)
+    return out
+
+
+def land_alert_topic(messages: DataFrame, out_dir: str) -> None:
+    """Writes a decoded alert topic to ``out_dir``: typed alerts for messages that decode,
+    payload and reason for the rest, partitioned by ``status``."""
+    decoded = wire.decode_alerts(messages)
+    ok = F.col("reject_reason").isNull()
+    decoded.select(
+        "kafka_partition",
+        "kafka_offset",
+        *schemas.ALERT_COLUMNS,
+        F.when(~ok, F.col("payload")).alias("payload"),
+        "reject_reason",
+        F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
+    ).write.partitionBy("status").parquet(out_dir)
+
+
+def _alert_topic_status(spark: SparkSession, base_dir: str, status: str) -> DataFrame:
+    out = run_folder(spark, "alert-topic")
+    land_alert_topic(tables.read_alert_messages(spark, base_dir), out)
+    return spark.read.parquet(out).filter(F.col("status") == status)
+
+
+def ingest_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the alert topic and returns its typed alerts."""
+    return _alert_topic_status(spark, base_dir, VALID).select("kafka_partition", "kafka_offset", *schemas.ALERT_COLUMNS)
+
+
+def rejected_alert_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the alert topic and returns its quarantine (partition, offset, payload)."""
+    return _alert_topic_status(spark, base_dir, REJECTED).select("kafka_partition", "kafka_offset", "payload")
+
+
+def valid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the transaction topic and returns the typed transaction table."""
+    return read_typed(spark, land_transaction_topic(spark, base_dir))
+
+
+def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the transaction topic and returns its quarantine."""
+    return read_quarantine(spark, land_transaction_topic(spark, base_dir))
