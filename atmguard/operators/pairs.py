@@ -84,7 +84,7 @@ def _instance_hash() -> Column:
     """A hash that also separates identical copies of a row, so a cell made of copies still
     splits. The row position is stable for a given input split, so a recomputed task deals the
     same rows to the same salts."""
-    return F.xxhash64(*[F.col(c) for c in schemas.TRANSACTION_COLUMNS], F.monotonically_increasing_id())
+    return F.xxhash64(F.col("event_time"), F.col("transaction_id"), F.monotonically_increasing_id())
 
 
 def _with_splits(df: DataFrame, hot: DataFrame, broadcast_hot: bool) -> DataFrame:
