@@ -41,13 +41,18 @@ def _in_range(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
 
 
 def alerts_for_range(
-    history: DataFrame, start: dt.datetime, end: dt.datetime, window_seconds: int = pairs.WINDOW_SECONDS
+    history: DataFrame,
+    start: dt.datetime,
+    end: dt.datetime,
+    window_seconds: int = pairs.WINDOW_SECONDS,
+    hot_cell_rows: int | None = pairs.HOT_CELL_ROWS,
 ) -> DataFrame:
     """Alerts over ``history`` whose later member lies in [start, end), including pairs whose
-    earlier member lies up to one window before ``start``."""
+    earlier member lies up to one window before ``start``. ``start`` and ``end`` are instants
+    (timezone-aware)."""
     lead = start - dt.timedelta(seconds=window_seconds)
     tx = history.filter(_in_range(F.col("event_time"), lead, end))
-    alerts = pairs.fraud_alerts(tx, window_seconds)
+    alerts = pairs.fraud_alerts(tx, window_seconds, hot_cell_rows=hot_cell_rows)
     return alerts.filter(_in_range(F.col("later_timestamp"), start, end))
 
 
