@@ -1,4 +1,4 @@
-"""Typed views of JSON values held as variants (the result of ``from_json`` with variant fields).
+"""Typed views of JSON members read by ``from_json``, as text or as variants.
 
 Each helper returns a column that is null when the value does not have the wanted shape, so
 the decoders can build their reject reasons from ``isNull`` tests alone.
@@ -33,33 +33,17 @@ def string_value(v: Column) -> Column:
     return F.when(is_json_string(v), as_text(v))
 
 
-def decimal_text(v: Column) -> Column:
-    """Text of a decimal number given bare or quoted, else null. A bare infinite double renders
-    as ``Infinity`` and is therefore rejected like the quoted word."""
-    return number_text(as_text(v))
-
-
 def number_text(text: Column) -> Column:
     """``text`` if it spells a plain decimal number, else null."""
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text)
 
 
-def finite_double(v: Column) -> Column:
-    """A finite double from a decimal number given bare or quoted, else null."""
-    return finite_double_of_text(as_text(v))
-
-
 def finite_double_of_text(text: Column) -> Column:
+    """A finite double from text that spells a decimal number, else null."""
     d = number_text(text).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
-def member_text(v: Column, name: str) -> Column:
-    """Member ``name`` of a JSON object held as a variant, as text; null if absent, JSON null,
-    or if ``v`` is not an object."""
-    return F.try_variant_get(v, f"$.{name}", "string")
-
-
 # Text that a JSON number, boolean, object or array could also have produced.
 _NOT_ONLY_STRING_PATTERN = r"^(-?[0-9].*|true|false|[\[{].*)$"
 
