@@ -164,3 +164,30 @@ def key_by_account(transactions: DataFrame) -> DataFrame:
     """Re-keys transactions by account: ``key`` is the account as written; a producer's
     message key is not consulted."""
     return transactions.select(F.col("account_id").alias("key"), *schemas.TRANSACTION_COLUMNS)
+
+
+VALID = "valid"
+REJECTED = "rejected"
+
+# The decoded topic as landed: typed columns of valid messages, the payload and reason of
+# rejected ones, and their ``status``, by which the table is partitioned.
+LANDED_SCHEMA = (
+    "kafka_partition int, kafka_offset bigint, broker_time timestamp, account_id string, "
+    "event_time timestamp, atm string, amount decimal(18,2), location struct<lat:double,lon:double>, "
+    "transaction_id string, payload string, reject_reason string, status string"
+)
+
+
+def landing_layout(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in the landed layout (:data:`LANDED_SCHEMA`). The payload is kept only
+    for rejected messages: valid ones are fully described by their typed columns."""
+    ok = F.col("reject_reason").isNull()
+    return decoded.select(
+        "kafka_partition",
+        "kafka_offset",
+        "broker_time",
+        *schemas.TRANSACTION_COLUMNS,
+        F.when(~ok, F.col("payload")).alias("payload"),
+        "reject_reason",
+        F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
+    )

@@ -20,24 +20,15 @@ from atmguard.operators import decode, pairs, wire
 from atmguard.session import run_folder
 from atmguard.sources import tables
 
-VALID = "valid"
-REJECTED = "rejected"
+VALID = decode.VALID
+REJECTED = decode.REJECTED
 
 
 def land_decoded(messages: DataFrame, out_dir: str, strict_ids: bool = True) -> None:
     """Writes the decoded topic to ``out_dir``: typed columns for valid messages, payload and
     reason for rejected ones, partitioned by ``status``."""
     decoded = decode.decode_transactions(messages, strict_ids=strict_ids)
-    ok = F.col("reject_reason").isNull()
-    decoded.select(
-        "kafka_partition",
-        "kafka_offset",
-        "broker_time",
-        *schemas.TRANSACTION_COLUMNS,
-        F.when(~ok, F.col("payload")).alias("payload"),
-        "reject_reason",
-        F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
-    ).write.partitionBy("status").parquet(out_dir)
+    decode.landing_layout(decoded).write.partitionBy("status").parquet(out_dir)
 
 
 def read_typed(spark: SparkSession, decoded_dir: str) -> DataFrame:
@@ -51,12 +42,7 @@ def read_quarantine(spark: SparkSession, decoded_dir: str) -> DataFrame:
 
 
 def _read_status(spark: SparkSession, decoded_dir: str, status: str) -> DataFrame:
-    schema = (
-        "kafka_partition int, kafka_offset bigint, broker_time timestamp, account_id string, "
-        "event_time timestamp, atm string, amount decimal(18,2), location struct<lat:double,lon:double>, "
-        "transaction_id string, payload string, reject_reason string, status string"
-    )
-    return spark.read.schema(schema).parquet(decoded_dir).filter(F.col("status") == status)
+    return spark.read.schema(decode.LANDED_SCHEMA).parquet(decoded_dir).filter(F.col("status") == status)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ The transforms are the batch ones; only the source, the watermark and the sinks
   as ``numRowsDroppedByWatermark``;
 * file sinks are exactly-once through their commit log, and the published alerts and log
   lines are written per micro-batch to a folder named by the batch id and overwritten on
-  replay, so a restart on the same checkpoint neither loses nor repeats output.
+  replay, so a restart on the same checkpoint neither loses nor repeats output;
+* the whole job runs in two stages: a landing query decodes each message once into a table
+  of typed transactions and quarantined messages, and the detector streams the typed part.
 """
 
 from __future__ import annotations
@@ -158,40 +160,75 @@ def publish_alerts_per_batch(
     return write
 
 
+DECODED_SCHEMA = decode.LANDED_SCHEMA
+
+
+def decoded_for_landing(messages: DataFrame, strict_ids: bool = True) -> DataFrame:
+    """Decoded messages in the landed layout (see :func:`atmguard.operators.decode.landing_layout`)."""
+    return decode.landing_layout(decode.decode_transactions(messages, strict_ids=strict_ids))
+
+
+def start_landing(
+    messages: DataFrame,
+    decoded_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Continuously decodes the topic into a table partitioned by ``status``: the typed
+    transactions (``status=valid``) and the quarantine (``status=rejected``). One file sink,
+    exactly once; each message is decoded once."""
+    writer = (
+        decoded_for_landing(messages)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("status")
+        .option("checkpointLocation", checkpoint_dir)
+        .option("path", decoded_dir)
+    )
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_landed_decoded(spark: SparkSession, decoded_dir: str, status: str = "valid") -> DataFrame:
+    """One partition of a landed decoded topic, as a stream (files committed by the landing
+    query, in order)."""
+    stream = spark.readStream.schema(DECODED_SCHEMA).parquet(decoded_dir)
+    return stream.filter(F.col("status") == status)
+
+
 def start_detector(
     messages: DataFrame,
     records_dir: str,
     log_dir: str,
-    quarantine_dir: str,
+    decoded_dir: str,
     checkpoint_dir: str,
     delay: str = DEFAULT_WATERMARK_DELAY,
     available_now: bool = True,
     processing_time: str | None = None,
     kafka_options: dict[str, str] | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """The whole continuous job: decode the topic, quarantine undecodable messages with their
-    reason, detect pairs, publish account-keyed JSON alerts and log one line per alert.
-
-    Two queries share the source: the quarantine (a file sink) and the detector (a stateful
-    join whose offsets and state live under ``checkpoint_dir``). Restarting with the same
-    folders resumes both from the stored position and join state.
+    """The whole continuous job in two stages.
+
+    The landing query decodes the topic once into ``decoded_dir`` (typed transactions and the
+    quarantine with payload and reason). The detector streams the typed partition of that
+    table, pairs transactions in a watermarked stream-stream self-join, publishes
+    account-keyed JSON alerts and logs one line per alert. Each stage keeps its offsets and
+    state under ``checkpoint_dir``, so restarting with the same folders resumes both. With
+    ``available_now`` the landing is run to its end before the detector starts.
     """
-    decoded = decode.decode_transactions(messages)
-    quarantine = start_file_sink(
-        decode.rejected_records(decoded),
-        quarantine_dir,
-        f"{checkpoint_dir}/quarantine",
-        available_now=available_now,
-        processing_time=processing_time,
-    )
-    alerts = alerts_from_transactions(decode.valid_transactions(decoded), delay)
+    landing = start_landing(messages, decoded_dir, f"{checkpoint_dir}/landing", available_now, processing_time)
+    if available_now:
+        run_to_end(landing)
+    spark = messages.sparkSession
+    typed = read_landed_decoded(spark, decoded_dir).select(*schemas.TRANSACTION_COLUMNS)
+    alerts = alerts_from_transactions(typed, delay)
     writer = (
         alerts.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/alerts")
         .foreachBatch(publish_alerts_per_batch(records_dir, log_dir, kafka_options))
     )
     detector = _trigger(writer, available_now, processing_time).start()
-    return detector, quarantine
+    return landing, detector
 
 
 def read_published(spark: SparkSession, records_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
         source,
         os.path.join(work_dir, "alerts"),
         os.path.join(work_dir, "log"),
-        os.path.join(work_dir, "quarantine"),
+        os.path.join(work_dir, "decoded"),
         os.path.join(work_dir, "ck"),
     )
     for q in queries:
@@ -109,8 +109,10 @@ def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
     published = detector.read_published(spark, os.path.join(work_dir, "alerts")).collect()
     assert len(published) == 5 and all(json.loads(r.value)["account_id"] == r.key for r in published)
     assert spark.read.text(os.path.join(work_dir, "log")).count() == 5
-    quarantine = spark.read.parquet(os.path.join(work_dir, "quarantine")).collect()
-    assert [r.reject_reason for r in quarantine] == ["malformed_json"]
+    decoded = spark.read.schema(detector.DECODED_SCHEMA).parquet(os.path.join(work_dir, "decoded"))
+    quarantine = decoded.filter("status = 'rejected'").collect()
+    assert [(r.reject_reason, r.payload) for r in quarantine] == [("malformed_json", '{"account_id": "x"')]
+    assert decoded.filter("status = 'valid'").count() == sum(len(b) for b in BATCHES)
 
 
 def test_stream_equals_batch_on_the_odd_tables(spark, data_root, work_dir):
