@@ -141,3 +141,25 @@ def test_archive_replayed_as_stream(spark, work_dir):
     detector.run_to_end(detector.start_file_sink(alerts, os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")))
     assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(1, 2)]
     assert F is not None
+
+
+def test_rocksdb_state_store_gives_the_same_alerts(spark, work_dir):
+    from atmguard.session import SCALE_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, SCALE_CONF[key])
+    try:
+        landing = os.path.join(work_dir, "landing")
+        _land_batches(spark, landing, BATCHES)
+        source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+        query = detector.start_file_sink(
+            detector.alerts_from_messages(source, "10 minutes"), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
+        )
+        detector.run_to_end(query)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(1, 2), (2, 3), (5, 6), (6, 5)]
