@@ -132,8 +132,8 @@ def candidate_pairs(
     exclusions of the alert rule) so that rejected pairs are never materialised.
 
     With ``hot_cell_rows`` set, cells of one account and one bucket holding more rows are
-    found first (one small aggregate, checkpointed to the shared folder) and split over a
-    grid of tasks; ``None`` leaves skew to adaptive execution alone.
+    counted first (one small aggregate); if there are any, they are checkpointed to the shared
+    folder and split over a grid of tasks. ``None`` leaves skew to adaptive execution alone.
     """
     tx = transactions.select(*schemas.TRANSACTION_COLUMNS)
     bucket = time_bucket(F.col("event_time"), window_seconds)
@@ -141,10 +141,11 @@ def candidate_pairs(
     later = tx.select("*", bucket.alias(_BUCKET))
     keys = [_BUCKET]
     if hot_cell_rows is not None:
-        checkpoint_root(tx.sparkSession)
-        hot = _hot_cells(later, hot_cell_rows).checkpoint(eager=True)
+        hot = _hot_cells(later, hot_cell_rows)
         hot_count = hot.count()
         if hot_count > 0:
+            checkpoint_root(tx.sparkSession)
+            hot = hot.checkpoint(eager=True)
             earlier, later = _split_hot_cells(earlier, later, hot, hot_count <= HOT_CELLS_BROADCAST_LIMIT)
             keys = [_BUCKET, _P_SALT, _L_SALT]
     earlier, later = earlier.alias(_P), later.alias(_L)
