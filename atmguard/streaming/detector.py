@@ -76,18 +76,34 @@ def watermarked(transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -
     return transactions.withWatermark("event_time", delay)
 
 
-def alerts_from_transactions(transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
+# Hot accounts are broadcast to the stream only up to this many, as counted before use.
+HOT_ACCOUNTS_BROADCAST_LIMIT = 100_000
+
+
+def checked_hot_accounts(hot: DataFrame | None) -> DataFrame | None:
+    """``hot`` if it holds any accounts and no more than :data:`HOT_ACCOUNTS_BROADCAST_LIMIT`;
+    otherwise ``None`` (the stream then keeps one key per account)."""
+    if hot is None:
+        return None
+    n = hot.count()
+    return hot if 0 < n <= HOT_ACCOUNTS_BROADCAST_LIMIT else None
+
+
+def alerts_from_transactions(
+    transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, hot: DataFrame | None = None
+) -> DataFrame:
     """Alerts of a typed transaction stream; a pair is emitted when its second member
-    arrives, whichever it is."""
-    return pairs.stream_fraud_alerts(watermarked(transactions, delay))
+    arrives, whichever it is. ``hot`` (see :func:`atmguard.operators.pairs.hot_accounts`)
+    spreads the state of busy accounts over several keys."""
+    return pairs.stream_fraud_alerts(watermarked(transactions, delay), hot=checked_hot_accounts(hot))
 
 
 def alerts_from_messages(
-    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, strict_ids: bool = True
+    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, strict_ids: bool = True, hot: DataFrame | None = None
 ) -> DataFrame:
     """Alerts of a raw message stream: decode, drop undecodable messages, detect."""
     valid = decode.valid_transactions(decode.decode_transactions(messages, strict_ids=strict_ids))
-    return alerts_from_transactions(valid, delay)
+    return alerts_from_transactions(valid, delay, hot)
 
 
 def pair_verdicts_from_messages(messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
@@ -206,6 +222,7 @@ def start_detector(
     available_now: bool = True,
     processing_time: str | None = None,
     kafka_options: dict[str, str] | None = None,
+    hot: DataFrame | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The whole continuous job in two stages.
 
@@ -221,7 +238,7 @@ def start_detector(
         run_to_end(landing)
     spark = messages.sparkSession
     typed = read_landed_decoded(spark, decoded_dir).select(*schemas.TRANSACTION_COLUMNS)
-    alerts = alerts_from_transactions(typed, delay)
+    alerts = alerts_from_transactions(typed, delay, hot)
     writer = (
         alerts.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/alerts")

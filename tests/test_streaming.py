@@ -115,13 +115,18 @@ def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
     assert decoded.filter("status = 'valid'").count() == sum(len(b) for b in BATCHES)
 
 
-def test_stream_equals_batch_on_the_odd_tables(spark, data_root, work_dir):
+@pytest.mark.parametrize("split_hot", [False, True])
+def test_stream_equals_batch_on_the_odd_tables(spark, data_root, work_dir, split_hot):
+    from atmguard.operators import pairs
+    from atmguard.sources import tables
+
     base = os.path.join(data_root, "odd")
     landing = os.path.join(work_dir, "landing")
     batch.decoded_feed(spark, base).select(*schemas.RAW_MESSAGE.fieldNames()).coalesce(2).write.parquet(landing)
     source = detector.read_landed_stream(spark, landing)
+    hot = pairs.hot_accounts(tables.read_history(spark, base), hot_cell_rows=1) if split_hot else None
     query = detector.start_file_sink(
-        detector.alerts_from_messages(source), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
+        detector.alerts_from_messages(source, hot=hot), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
     )
     detector.run_to_end(query)
     streamed = spark.read.parquet(os.path.join(work_dir, "sink"))
@@ -163,3 +168,29 @@ def test_rocksdb_state_store_gives_the_same_alerts(spark, work_dir):
         else:
             spark.conf.set(key, before)
     assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(1, 2), (2, 3), (5, 6), (6, 5)]
+
+
+def test_hot_accounts_spread_their_state_without_changing_alerts(spark, work_dir):
+    from atmguard.operators import pairs
+
+    # Made-up split counts for two of the invented accounts.
+    hot = spark.createDataFrame([("x", 3), ("y", 2)], "account_id string, _splits int")
+    landing = os.path.join(work_dir, "landing")
+    _land_batches(spark, landing, BATCHES)
+    source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+    query = detector.start_file_sink(
+        detector.alerts_from_messages(source, "24 hours", hot=hot), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
+    )
+    detector.run_to_end(query)
+    assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5)]
+    assert pairs.hot_accounts is not None
+
+
+def test_hot_accounts_from_an_archive(spark):
+    from builders import transactions
+
+    from atmguard.operators import pairs
+
+    rows = [("busy", n, f"10:0{n}:00", "A") for n in range(5)] + [("calm", 9, "10:00:00", "B")]
+    hot = pairs.hot_accounts(transactions(spark, rows), hot_cell_rows=2).collect()
+    assert [(r.account_id, r._splits) for r in hot] == [("busy", 3)]
