@@ -26,6 +26,8 @@ BAD_TRANSACTION_ID = "bad_transaction_id"
 REJECT_REASONS = [MALFORMED_JSON, MISSING_ACCOUNT, BAD_TIMESTAMP, BAD_AMOUNT, BAD_LOCATION, BAD_TRANSACTION_ID]
 
 _WIRE = "_wire"
+_FIRST = "_first_read"
+_SECOND = "_second_read"
 
 
 def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -35,22 +37,26 @@ def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFram
     ``location`` as text: if that succeeds, the payload is JSON whose location is not an
     object, and ``_wire`` carries its other fields with a null location.
 
-    ``inline(array(...))`` makes the parse a generator output, which the optimizer does not
-    copy into later filters: a filter on the reject reason would otherwise re-run the JSON
-    parse once per reference.
+    Each read is the output of its own generator (``inline(array(...))``) and is referenced
+    once: the optimizer does not copy a generator's expression into later filters, and a
+    generator's expression is not shared between references, so a reference made twice would
+    parse twice.
     """
     payload = F.col(payload_col)
     first = F.from_json(payload, schemas.transaction_wire_ddl(), schemas.JSON_READ_OPTIONS)
     second = F.from_json(payload, schemas.transaction_wire_ddl(schemas.LOCATION_AS_TEXT), schemas.JSON_READ_OPTIONS)
+    read = messages.select("*", F.inline(F.array(F.struct(first.alias(_FIRST)))))
+    failed = F.col(_FIRST)[schemas.CORRUPT_COLUMN].isNotNull()
+    read = read.select("*", F.inline(F.array(F.struct(F.when(failed, second).alias(_SECOND)))))
     no_location = F.lit(None).cast(schemas.LOCATION_AS_OBJECT)
     retried = F.struct(
         *[
-            (no_location if name == "location" else second[name]).alias(name)
+            (no_location if name == "location" else F.col(_SECOND)[name]).alias(name)
             for name in ("account_id", "timestamp", "atm", "amount", "location", "transaction_id", schemas.CORRUPT_COLUMN)
         ]
     )
-    wire = F.when(first[schemas.CORRUPT_COLUMN].isNull(), first).otherwise(retried)
-    return messages.select("*", F.inline(F.array(F.struct(wire.alias(_WIRE)))))
+    wire = F.when(failed, retried).otherwise(F.col(_FIRST))
+    return read.select(*[F.col(c) for c in messages.columns], wire.alias(_WIRE))
 
 
 def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
