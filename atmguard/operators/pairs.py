@@ -70,13 +70,27 @@ _P_SALT = "_p_salt"
 _L_SALT = "_l_salt"
 
 
+# A cell at the threshold is expected to leave this many rows in the sample that finds hot cells.
+HOT_CELL_SAMPLE_HITS = 20
+_SAMPLE_SEED = 20260901
+
+
 def _hot_cells(bucketed: DataFrame, hot_cell_rows: int) -> DataFrame:
-    """(account, bucket) cells holding more than ``hot_cell_rows`` rows, with the number of
-    splits each needs. A partial aggregate: every task counts its own rows first, so the
-    hottest cell costs one row per task to shuffle. At most rows / ``hot_cell_rows`` cells."""
-    counts = bucketed.groupBy("account_id", _BUCKET).count()
-    return counts.filter(F.col("count") > hot_cell_rows).select(
-        "account_id", _BUCKET, F.ceil(F.col("count") / F.lit(hot_cell_rows)).cast("int").alias(_SPLITS)
+    """(account, bucket) cells estimated to hold more than ``hot_cell_rows`` rows, with the
+    number of splits each needs.
+
+    Counting every cell would shuffle about one row per transaction, since nearly all cells
+    are small and distinct. Instead a seeded Bernoulli sample (deterministic for a given
+    input) keeps ``HOT_CELL_SAMPLE_HITS / hot_cell_rows`` of the rows, and a cell's count is
+    scaled back up. Which cells get split only changes how the work is spread; every pair is
+    still found exactly once. At most about rows / ``hot_cell_rows`` cells come out.
+    """
+    fraction = min(1.0, HOT_CELL_SAMPLE_HITS / hot_cell_rows)
+    sampled = bucketed if fraction >= 1.0 else bucketed.sample(fraction=fraction, seed=_SAMPLE_SEED)
+    counts = sampled.groupBy("account_id", _BUCKET).count()
+    estimate = F.col("count") / F.lit(fraction)
+    return counts.filter(estimate > hot_cell_rows).select(
+        "account_id", _BUCKET, F.ceil(estimate / F.lit(hot_cell_rows)).cast("int").alias(_SPLITS)
     )
 
 
@@ -132,8 +146,9 @@ def candidate_pairs(
     exclusions of the alert rule) so that rejected pairs are never materialised.
 
     With ``hot_cell_rows`` set, cells of one account and one bucket holding more rows are
-    counted first (one small aggregate); if there are any, they are checkpointed to the shared
-    folder and split over a grid of tasks. ``None`` leaves skew to adaptive execution alone.
+    looked for first (one aggregate over a sample of two columns); if there are any, they are
+    checkpointed to the shared folder and split over a grid of tasks. ``None`` leaves skew to
+    adaptive execution alone.
     """
     tx = transactions.select(*schemas.TRANSACTION_COLUMNS)
     bucket = time_bucket(F.col("event_time"), window_seconds)

@@ -133,3 +133,15 @@ def test_window_bounds_are_inclusive_at_millisecond_precision(spark):
     )
     assert pairs.fraud_alerts(tx).count() == 1
     assert pairs.fraud_alerts(shifted).count() == 0
+
+
+def test_sampled_hot_cell_search_finds_a_hot_cell(spark):
+    # An invented burst: 3,000 withdrawals of one account within one ten-minute cell.
+    rows = [("burst", n, f"10:0{n % 10}:{n % 60:02d}", (50.0 + n / 1e5, -2.0)) for n in range(3000)]
+    tx = transactions(spark, rows)
+    bucketed = tx.select("*", pairs.time_bucket(F.col("event_time"), pairs.WINDOW_SECONDS).alias(pairs._BUCKET))
+    hot = pairs._hot_cells(bucketed, 1000).collect()
+    assert len(hot) == 1 and hot[0].account_id == "burst" and hot[0]._splits >= 2
+    split = pairs.fraud_alerts(tx, hot_cell_rows=1000).count()
+    plain = pairs.fraud_alerts(tx, hot_cell_rows=None).count()
+    assert split == plain
