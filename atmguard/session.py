@@ -28,9 +28,38 @@ SCALE_CONF = {
 }
 
 
-def apply_scale_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
-    """Applies :data:`SCALE_CONF` (and ``overrides``) to a session's runtime settings."""
-    for key, value in {**SCALE_CONF, **(overrides or {})}.items():
+# Target bytes of input per task and per shuffle partition.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound for the shuffle partition count derived from the input size. Beyond it (inputs
+# of tens of terabytes) partitions grow past the target instead; the sort-merge join sorts
+# them with bounded memory, spilling to disk, rather than holding them whole.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def partition_conf(input_bytes: int, expansion: float = 3.0) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes`` (on disk).
+
+    The self-join shuffles each transaction about three times (once as the later member, twice
+    as the earlier one), so the shuffle is sized for ``expansion`` times the input. Adaptive
+    execution then coalesces partitions that come out small; starting from enough partitions
+    is what keeps each one within an executor's memory. For a streaming job this count is
+    fixed by its checkpoint at the first start, so size it for the largest expected volume.
+    """
+    shuffle = max(1, min(MAX_SHUFFLE_PARTITIONS, int(input_bytes * expansion // TARGET_PARTITION_BYTES) + 1))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
+def apply_scale_conf(
+    spark: SparkSession, overrides: dict[str, str] | None = None, input_bytes: int | None = None
+) -> None:
+    """Applies :data:`SCALE_CONF`, partition sizing for ``input_bytes`` when given (see
+    :func:`partition_conf`), and ``overrides`` to a session's runtime settings."""
+    sizing = partition_conf(input_bytes) if input_bytes else {}
+    for key, value in {**SCALE_CONF, **sizing, **(overrides or {})}.items():
         spark.conf.set(key, value)
 
 
