@@ -11,11 +11,14 @@ covers every partner exactly once. A busy account is thus spread over one join k
 minutes instead of one key for its whole history, and rows are only compared with rows at
 most two windows away. The exact time range stays in the join condition. A cell that is still
 too big (one account withdrawing thousands of times in ten minutes, or thousands of copies of
-one row) is found by a small aggregate and split over a grid of tasks; adaptive execution's
-skew-join handling (``session.SCALE_CONF``) covers whatever the threshold lets through.
+one row) is found by an aggregate over a sample and split over a grid of tasks; adaptive
+execution's skew-join handling (``session.SCALE_CONF``) covers whatever the threshold lets
+through.
 
 Streaming plan: the same condition on watermarked event times, which Spark turns into a
-symmetric stream-stream join whose state is evicted once the watermark passes.
+symmetric stream-stream join whose state is evicted once the watermark passes. Accounts
+known to be busy (:func:`hot_accounts`) can have their state spread over the same kind of
+grid.
 """
 
 from __future__ import annotations
