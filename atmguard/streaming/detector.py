@@ -45,18 +45,27 @@ def read_landed_stream(
 
 
 def read_topic_stream(
-    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """A Kafka topic from its earliest offset, in the landed message schema. Needs Spark's
-    Kafka connector on the classpath."""
-    records = (
+    Kafka connector on the classpath. ``max_offsets_per_trigger`` bounds a micro-batch (the
+    first one otherwise reads the whole retained topic); ``fail_on_data_loss`` stops the query
+    when offsets it has not read were deleted by retention."""
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
-    return from_kafka_records(records)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return from_kafka_records(reader.load())
 
 
 def read_transaction_stream(
