@@ -1,7 +1,9 @@
 """Batch jobs over the landed tables. Each takes a session and the folder holding the tables.
 
-These are the whole-table forms of the detector: a backfill over the archive, the job over
-the raw topic, and the audit views of the candidate pairs.
+These are the whole-table views of the detector over the archive and of the raw topic: the
+alerts and the audit views of the candidate pairs, the decoded topic, exports and the alert
+log. Jobs that land tables (the decoded topics, the detector over the topic) are in
+:mod:`atmguard.plans.feed_job`; the backfill is in :mod:`atmguard.plans.backfill`.
 """
 
 from __future__ import annotations
@@ -31,23 +33,6 @@ def fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.fraud_alerts(tables.read_history(spark, base_dir))
 
 
-def fraud_alerts_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts over the decoded raw topic; undecodable messages produce no alert."""
-    return pairs.fraud_alerts(feed_transactions(spark, base_dir))
-
-
-def fraud_alerts_lenient_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts over the raw topic when transaction ids need not be UUIDs."""
-    return pairs.fraud_alerts(feed_transactions(spark, base_dir, strict_ids=False))
-
-
-def fraud_alerts_history_and_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts over the archive and the decoded topic as one bag of transactions, so pairs
-    across the archive's end and the feed's start are found."""
-    both = tables.read_history(spark, base_dir).unionByName(feed_transactions(spark, base_dir))
-    return pairs.fraud_alerts(both)
-
-
 # --- candidate pairs and their audit views --------------------------------------------------
 
 
@@ -108,14 +93,6 @@ def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def valid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_transactions(spark, base_dir)
-
-
-def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.rejected_records(decoded_feed(spark, base_dir))
-
-
 def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.payload_event_time(tables.read_messages(spark, base_dir)).select(
         "kafka_partition", "kafka_offset", "event_time"
@@ -137,7 +114,7 @@ def late_records(spark: SparkSession, base_dir: str, delay_seconds: int = 24 * 3
     return lateness.late_records(spark.read.parquet(staged), delay_seconds)
 
 
-# --- exports and the alert topic ------------------------------------------------------------
+# --- exports ---------------------------------------------------------------------------------
 
 
 def export_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,11 +129,3 @@ def alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return wire.alert_log(fraud_alerts(spark, base_dir))
 
 
-def ingest_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wire.valid_alerts(wire.decode_alerts(tables.read_alert_messages(spark, base_dir)))
-
-
-def rejected_alert_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wire.rejected_alerts(wire.decode_alerts(tables.read_alert_messages(spark, base_dir))).select(
-        "kafka_partition", "kafka_offset", "payload"
-    )

@@ -11,7 +11,7 @@ from builders import at, txn_id
 from pyspark.sql import functions as F
 
 from atmguard import schemas
-from atmguard.plans import batch
+from atmguard.plans import batch, feed_job
 from atmguard.streaming import detector
 
 # Invented rows: (id number, account, "HH:MM:SS"); every row is at a different place.
@@ -130,7 +130,7 @@ def test_stream_equals_batch_on_the_odd_tables(spark, data_root, work_dir, split
     )
     detector.run_to_end(query)
     streamed = spark.read.parquet(os.path.join(work_dir, "sink"))
-    expected = batch.fraud_alerts_from_feed(spark, base)
+    expected = feed_job.fraud_alerts_from_feed(spark, base)
     cols = ["account_id", "prev_transaction_id", "later_transaction_id", "prev_timestamp", "later_timestamp"]
     assert streamed.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
