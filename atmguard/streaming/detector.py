@@ -268,9 +268,9 @@ def read_published(spark: SparkSession, records_dir: str) -> DataFrame:
 
 
 def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:
-    """Per micro-batch: rows read, rows emitted, rows dropped as too late by the join, rows
-    held in join state and the watermark in force. Built from the query's own progress
-    reports (one small row per batch)."""
+    """Per micro-batch: rows read, rows held in join state, rows dropped as too late by the
+    join, and the watermark in force. Built from the query's own progress reports (one small
+    row per batch). File sinks do not report the rows they write, so that is not included."""
     rows = []
     for item in progress:
         p = item if isinstance(item, dict) else json.loads(item.json)
@@ -284,7 +284,10 @@ def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:
                 (p.get("eventTime") or {}).get("watermark"),
             )
         )
-    schema = "batch_id bigint, input_rows bigint, state_rows bigint, rows_dropped_by_watermark bigint, watermark string"
+    schema = (
+        "batch_id bigint, input_rows bigint, state_rows bigint, "
+        "rows_dropped_by_watermark bigint, watermark string"
+    )
     return spark.createDataFrame(rows, schema).select(
         "batch_id",
         "input_rows",

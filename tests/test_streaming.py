@@ -194,3 +194,15 @@ def test_hot_accounts_from_an_archive(spark):
     rows = [("busy", n, f"10:0{n}:00", "A") for n in range(5)] + [("calm", 9, "10:00:00", "B")]
     hot = pairs.hot_accounts(transactions(spark, rows), hot_cell_rows=2).collect()
     assert [(r.account_id, r._splits) for r in hot] == [("busy", 3)]
+
+
+def test_progress_summary_counts_reads_and_drops(spark, work_dir):
+    landing = os.path.join(work_dir, "landing")
+    _land_batches(spark, landing, BATCHES)
+    source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+    query = detector.start_file_sink(
+        detector.alerts_from_messages(source, "10 minutes"), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
+    )
+    summary = detector.progress_summary(spark, detector.run_to_end(query)).collect()
+    assert sum(r.input_rows for r in summary) == sum(len(b) for b in BATCHES)
+    assert sum(r.rows_dropped_by_watermark for r in summary) == 2
