@@ -63,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--out", required=True)
     stream.add_argument("--delay", default=detector.DEFAULT_WATERMARK_DELAY)
     stream.add_argument("--trigger", default="10 seconds", help="processing-time trigger, or 'available-now'")
+    stream.add_argument("--hot-from-tables", help="folder of the archive whose busy accounts get their state spread")
+    stream.add_argument("--hot-cell-rows", type=int, default=pairs.HOT_CELL_ROWS)
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"atmguard-{args.command}").getOrCreate()
@@ -80,6 +82,9 @@ def main(argv: list[str] | None = None) -> None:
         lateness.late_records(valid, int(args.delay_hours * 3600)).write.parquet(args.out)
     elif args.command == "stream":
         available_now = args.trigger == "available-now"
+        hot = None
+        if args.hot_from_tables:
+            hot = pairs.hot_accounts(tables.read_history(spark, args.hot_from_tables), args.hot_cell_rows)
         queries = detector.start_detector(
             detector.read_landed_stream(spark, args.landing),
             f"{args.out}/alert_records",
@@ -89,6 +94,7 @@ def main(argv: list[str] | None = None) -> None:
             delay=args.delay,
             available_now=available_now,
             processing_time=None if available_now else args.trigger,
+            hot=hot,
         )
         for query in queries:
             query.awaitTermination()

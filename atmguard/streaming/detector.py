@@ -115,11 +115,13 @@ def alerts_from_messages(
     return alerts_from_transactions(valid, delay, hot)
 
 
-def pair_verdicts_from_messages(messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
+def pair_verdicts_from_messages(
+    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, hot: DataFrame | None = None
+) -> DataFrame:
     """Every candidate pair of a raw message stream with its verdict."""
     valid = decode.valid_transactions(decode.decode_transactions(messages))
     cands = pairs.stream_candidate_pairs(
-        watermarked(valid, delay), fields=("event_time", "transaction_id", "location")
+        watermarked(valid, delay), fields=("event_time", "transaction_id", "location"), hot=checked_hot_accounts(hot)
     )
     return pairs.pair_verdicts(cands)
 

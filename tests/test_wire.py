@@ -107,3 +107,24 @@ def test_alert_decoder_rejects_bad_messages(spark):
     )
     d = wire.decode_alerts(msgs).orderBy("kafka_offset").collect()
     assert [r.reject_reason is None for r in d] == [True, False, False, False, True, False, False, False]
+
+
+def test_alert_decoder_reads_special_numbers_and_rejects_quoted_places(spark):
+    good = json.loads(wire.export_alerts(pairs.fraud_alerts(_tx(spark))).first().value)
+    variants = [
+        {**good, "KMH_required": "-Infinity"},
+        {**good, "KMH_required": "NaN"},
+        {**good, "distance_between_trxns_KM": 1.0e-4},
+        {**good, "prev_transaction_location": {"lat": "50.0", "lon": -2.0}},
+        {**good, "prev_transaction_id": good["prev_transaction_id"].upper()},
+    ]
+    msgs = spark.createDataFrame(
+        [(0, i, None, json.dumps(v), dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)) for i, v in enumerate(variants)],
+        schemas.RAW_MESSAGE,
+    )
+    rows = wire.decode_alerts(msgs).orderBy("kafka_offset").collect()
+    assert rows[0].KMH_required == -math.inf
+    assert math.isnan(rows[1].KMH_required)
+    assert rows[2].distance_between_trxns_KM == 1.0e-4
+    assert rows[3].reject_reason == "bad_prev_transaction_location"
+    assert rows[4].reject_reason is None and rows[4].prev_transaction_id == good["prev_transaction_id"]
