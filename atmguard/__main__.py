@@ -8,6 +8,7 @@ Examples (with ``spark-submit`` or plain ``python -m`` on a machine with PySpark
         --start 2026-09-10T00:00:00+00:00 --end 2026-09-20T00:00:00+00:00
     python -m atmguard late     --tables /data/atm --out /data/atm/late --delay-hours 24
     python -m atmguard stream   --landing /data/atm/landing --out /data/atm/stream
+    python -m atmguard explain  --tables /data/atm --job alerts
 
 ``--tables`` is the folder holding ``atm_messages.parquet``, ``atm_history.parquet`` and
 ``alert_messages.parquet``. Outputs are written as Parquet (log lines as text); a folder that
@@ -58,6 +59,10 @@ def main(argv: list[str] | None = None) -> None:
     late.add_argument("--out", required=True)
     late.add_argument("--delay-hours", type=float, default=24.0)
 
+    explain = sub.add_parser("explain", help="print the physical plan of a batch job without running it")
+    explain.add_argument("--tables", required=True)
+    explain.add_argument("--job", choices=["alerts", "ingest", "late", "pairs"], default="alerts")
+
     stream = sub.add_parser("stream", help="run the continuous job over landed message files")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
@@ -80,6 +85,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "late":
         valid = batch.decoded_feed(spark, args.tables).filter("reject_reason IS NULL")
         lateness.late_records(valid, int(args.delay_hours * 3600)).write.parquet(args.out)
+    elif args.command == "explain":
+        plans = {
+            "alerts": lambda: pairs.fraud_alerts(tables.read_history(spark, args.tables), hot_cell_rows=None),
+            "ingest": lambda: batch.ingest_transactions(spark, args.tables),
+            "late": lambda: lateness.late_records(batch.decoded_feed(spark, args.tables).filter("reject_reason IS NULL")),
+            "pairs": lambda: batch.interval_self_join(spark, args.tables),
+        }
+        plans[args.job]().explain("formatted")
     elif args.command == "stream":
         available_now = args.trigger == "available-now"
         hot = None
