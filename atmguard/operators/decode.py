@@ -37,17 +37,17 @@ def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFram
     ``location`` as text: if that succeeds, the payload is JSON whose location is not an
     object, and ``_wire`` carries its other fields with a null location.
 
-    Each read is the output of its own generator (``inline(array(...))``) and is referenced
-    once: the optimizer does not copy a generator's expression into later filters, and a
-    generator's expression is not shared between references, so a reference made twice would
-    parse twice.
+    The first read is the output of a generator (``inline(array(...))``), which the optimizer
+    does not copy into later filters, and is referenced once (a generator's expression is not
+    shared between references). The second read is a projected column used several times,
+    which the optimizer therefore keeps as one column instead of inlining it.
     """
     payload = F.col(payload_col)
     first = F.from_json(payload, schemas.transaction_wire_ddl(), schemas.JSON_READ_OPTIONS)
     second = F.from_json(payload, schemas.transaction_wire_ddl(schemas.LOCATION_AS_TEXT), schemas.JSON_READ_OPTIONS)
     read = messages.select("*", F.inline(F.array(F.struct(first.alias(_FIRST)))))
     failed = F.col(_FIRST)[schemas.CORRUPT_COLUMN].isNotNull()
-    read = read.select("*", F.inline(F.array(F.struct(F.when(failed, second).alias(_SECOND)))))
+    read = read.select("*", F.when(failed, second).alias(_SECOND))
     no_location = F.lit(None).cast(schemas.LOCATION_AS_OBJECT)
     retried = F.struct(
         *[
