@@ -4,23 +4,35 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from atmguard.__main__ import main
 from atmguard.session import SCALE_CONF
 
 
-def test_alerts_and_feed_job_commands(spark, data_root, work_dir):
+@pytest.fixture
+def restored_conf(spark):
+    # The command applies the scale settings to the session; put the test session back.
     saved = {key: spark.conf.get(key, None) for key in SCALE_CONF}
+    yield
+    for key, value in saved.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def test_alerts_and_feed_job_commands(spark, data_root, work_dir, restored_conf):
     base = os.path.join(data_root, "sf0.001")
-    try:
-        main(["alerts", "--tables", base, "--out", os.path.join(work_dir, "alerts")])
-        main(["feed-job", "--tables", base, "--out", os.path.join(work_dir, "job")])
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    main(["alerts", "--tables", base, "--out", os.path.join(work_dir, "alerts")])
+    main(["feed-job", "--tables", base, "--out", os.path.join(work_dir, "job")])
     alerts = spark.read.parquet(os.path.join(work_dir, "alerts"))
     assert alerts.count() > 0
     job_alerts = spark.read.parquet(os.path.join(work_dir, "job", "alerts")).count()
     assert spark.read.text(os.path.join(work_dir, "job", "alert_log")).count() == job_alerts
+
+
+def test_explain_prints_the_plan_without_running(spark, data_root, capsys, restored_conf):
+    main(["explain", "--tables", os.path.join(data_root, "sf0.001"), "--job", "pairs"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "_bucket" in out
