@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmguard.llm.textbytes import by_word, small_texts
+from atmguard.llm.textbytes import WordIds, small_texts
 from atmguard.session import run_folder
 
 CHUNK_CHARS = 20_000
@@ -32,6 +32,11 @@ NONE = -(1 << 60)
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 
 
+def _word_begins(data: np.ndarray) -> np.ndarray:
+    before = np.concatenate([[0], data[:-1]])
+    return (data == 10) | (before == 10) | ((data == 32) & (before != 32))
+
+
 class Pieces:
     """The pieces of a SentencePiece model. Spaces stand for the model's space mark, so the mark itself is
     an ordinary character; characters without a piece are spelled in bytes.
@@ -40,8 +45,6 @@ class Pieces:
     get probabilities that fall with the rank, as word frequencies do.
     """
 
-    MAX_WORDS = 1_000_000  # kept from one batch to the next
-
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
@@ -63,7 +66,7 @@ class Pieces:
         texts = dict(zip(self.bytes.values(), (bytes([b]) for b in self.bytes), strict=True))
         texts.update((i, p.encode()) for p, (i, _) in self.table.items())
         self.spelled = pa.array([texts.get(i, b"") for i in ids], pa.large_binary())
-        self.words: dict[str, tuple[int, list[int]]] = {}
+        self.texts = WordIds(_word_begins, lambda words: [self.best(w)[1] for w in words])
 
     def _steps(self, text: str, start: int) -> Iterator[tuple[int, int, list[int]]]:
         """Pieces that may begin at ``start``: (characters, score, ids)."""
@@ -76,29 +79,20 @@ class Pieces:
 
     def best(self, text: str) -> tuple[int, list[int]]:
         """Score and ids of the best pieces of one word."""
-        if text not in self.words:
-            if len(self.words) > self.MAX_WORDS:
-                self.words.clear()
-            score, last = [0] + [NONE] * len(text), [None] * (len(text) + 1)
-            for i in range(len(text)):
-                for n, s, ids in self._steps(text, i):
-                    if score[i] + s > score[i + n]:
-                        score[i + n], last[i + n] = score[i] + s, (i, ids)
-            ids, i = [], len(text)
-            while i:
-                i, own = last[i]
-                ids.append(own)
-            self.words[text] = score[-1], [i for own in reversed(ids) for i in own]
-        return self.words[text]
+        score, last = [0] + [NONE] * len(text), [None] * (len(text) + 1)
+        for i in range(len(text)):
+            for n, s, ids in self._steps(text, i):
+                if score[i] + s > score[i + n]:
+                    score[i + n], last[i + n] = score[i] + s, (i, ids)
+        ids, i = [], len(text)
+        while i:
+            i, own = last[i]
+            ids.append(own)
+        return score[-1], [i for own in reversed(ids) for i in own]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the end at last."""
-
-        def cut(data: np.ndarray) -> np.ndarray:
-            before = np.concatenate([[0], data[:-1]])
-            return (data == 10) | (before == 10) | ((data == 32) & (before != 32))
-
-        return by_word(texts, cut, lambda words: [self.best(w)[1] for w in words])
+        return self.texts.of_texts(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of ids spell."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +32,49 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def by_word(
-    texts: pa.Array, cut: Callable[[np.ndarray], np.ndarray], ids_of: Callable[[list[str]], list[list[int]]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and where each text's begin, with the end at last, where a text's ids
-    are those of its words. ``cut`` tells for each byte whether a word begins there; ``ids_of`` is asked once
-    for each distinct word."""
-    data, offsets = text_bytes(texts)
-    begins = np.ones(len(data) + 1, bool)
-    begins[:-1] = cut(data)
-    begins[offsets] = True
-    word_at = np.flatnonzero(begins)
-    buffers = [None, pa.py_buffer(word_at), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(word_at) - 1, buffers).dictionary_encode()
-    ids = ids_of(words.dictionary.to_pylist())
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for one in ids for i in one), np.uint32, lengths.sum())
-    codes = words.indices.to_numpy()
-    upto = np.concatenate([[0], lengths[codes].cumsum()])
-    places = np.repeat((lengths.cumsum() - lengths)[codes] - upto[:-1], lengths[codes])
-    return flat[places + np.arange(len(places))], upto[np.searchsorted(word_at, offsets)]
+class WordIds:
+    """The ids of texts whose ids are those of their words: each word is encoded once and kept for the texts
+    that follow. ``cut`` tells for each byte whether a word begins there, and ``encode`` gives the ids of new
+    words."""
+
+    MAX_WORDS = 1_500_000
+
+    def __init__(self, cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[list[int]]]):
+        self.cut, self.encode = cut, encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > self.MAX_WORDS:
+            self._forget()
+            new = words
+        found = self.encode(new)
+        ends = self.at[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.at = np.concatenate([self.at, ends])
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin, with the end at last."""
+        data, offsets = text_bytes(texts)
+        begins = np.ones(len(data) + 1, bool)
+        begins[:-1] = self.cut(data)
+        begins[offsets] = True
+        word_at = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(word_at), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(word_at) - 1, buffers).dictionary_encode()
+        place, word = self._places(words.dictionary.to_pylist()), words.indices.to_numpy()
+        lengths = (self.at[place + 1] - self.at[place]).astype(np.int32)[word]
+        upto = np.zeros(len(word) + 1, np.int64)
+        lengths.cumsum(out=upto[1:])
+        places = np.repeat(self.at[place][word] - upto[:-1], lengths)
+        places += np.arange(len(places))
+        return self.ids[places], upto[np.searchsorted(word_at, offsets)]
 
 
 # Lower case for A to Z, every other byte as it is.

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema as to_spark_schema
 
 from atmguard.llm import rans
-from atmguard.llm.textbytes import by_word, small_texts
+from atmguard.llm.textbytes import WordIds, small_texts
 
 # A segment ends with the document that fills it.
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 DOCUMENTS_AT_ONCE = 1_000
+_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 _BLOCK = pa.struct([("symbols", pa.int32()), ("checkpoints", pa.binary()), ("words", pa.binary()), ("crc32", pa.int64())])
 _SEGMENT = pa.schema(
     [
@@ -43,25 +44,22 @@ _SEGMENT = pa.schema(
 _DOCUMENT = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary())])
 
 
-_SPACES = " \t\n\v\f\r"
-
-
-def _after_space(data: np.ndarray) -> np.ndarray:
+def _word_begins(data: np.ndarray) -> np.ndarray:
+    """Words begin behind white space and with the marks behind a Latin letter."""
     begins = np.zeros(len(data), bool)
-    begins[1:] = (data[:-1] == 32) | ((data[:-1] >= 9) & (data[:-1] <= 13))
+    if len(data):
+        before, second = data[:-1], np.concatenate([[0], data[:-2]])
+        accented = (second == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+        letter = ((before | 32) >= ord("a")) & ((before | 32) <= ord("z")) | accented
+        begins[1:] = (before == 32) | ((before >= 9) & (before <= 13)) | letter & _MARKS[data[1:]]
     return begins
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and treats letters and marks apart, so
-    that each word can be encoded once and looked up afterwards.
+    """Encodes texts with a tokenizer that drops white space and never joins letters with the marks behind
+    them, so that each word can be encoded once. Words of Latin letters skip the search for such borders."""
 
-    Words of Latin letters, with marks behind them or none, share the ids of their lower-case
-    letters; all others go through the tokenizer as they are.
-    """
-
-    MAX_WORDS = 1_000_000  # kept from one batch to the next
-    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -70,24 +68,19 @@ class WordEncoder:
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.normalizer = normalizers.Lowercase()
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, list[int]] = {}
-
-    def _learn(self, tokenizer, words: list[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        self.words = WordIds(_word_begins, self._encode_words)
 
-    def _ids_of(self, words: list[str]) -> list[list[int]]:
-        if len(self.known) > self.MAX_WORDS:
-            self.known.clear()
-        cut = [self._PLAIN.fullmatch(w) for w in words]
-        self._learn(self.letters, [m[1].lower() for m in cut if m])
-        self._learn(self.tokenizer, [m[2] if m else w for m, w in zip(cut, words, strict=True)])
-        known = self.known
-        return [(known[m[1].lower()] + known[m[2]] if m[2] else known[m[1].lower()]) if m else known[w] for m, w in zip(cut, words, strict=True)]
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        bare = [w.rstrip(" \n").lower() for w in words]
+        plain = list({w for w in bare if self._LETTERS.fullmatch(w)})
+        found = {w: e.ids for w, e in zip(plain, self.letters.encode_batch_fast(plain, add_special_tokens=False), strict=True)}
+        other = [w for w, b in zip(words, bare, strict=True) if b not in found]
+        rest = iter(self.tokenizer.encode_batch_fast(other, add_special_tokens=False))
+        return [found[b] if b in found else next(rest).ids for b in bare]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, each followed by ``end_id``, and the number of each."""
-        found, at = by_word(texts, _after_space, lambda words: self._ids_of([w.strip(_SPACES) for w in words]))
+        found, at = self.words.of_texts(texts)
         return np.insert(found, at[1:], end_id), np.diff(at) + 1
 
 
