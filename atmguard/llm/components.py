@@ -15,6 +15,12 @@ def _linked_to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "node")
 
 
+def _each(edges: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """A row for each of the pairs of columns of every row."""
+    ends = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a, b in pairs])
+    return edges.select(F.inline(ends))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with over any number of ``edges``
     (``a``, ``b``; integers, in any direction). Nodes without a link to another one, and links with
@@ -28,8 +34,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if found == state:
             return edges.select("node", F.col("near").alias("component"))
         state = found
-        both_ways = edges.union(edges.select(F.col("near"), F.col("node")))
-        large = _linked_to_least(both_ways).filter("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
-        small = _linked_to_least(large.distinct())
-        rest = small.filter("near > least").select(F.col("near").alias("node"), F.col("least").alias("near"))
-        edges = small.select("node", F.col("least").alias("near")).union(rest).distinct().checkpoint()
+        large = _linked_to_least(_each(edges, ("node", "near"), ("near", "node"))).filter("near > node")
+        small = _linked_to_least(_each(large, ("near", "least")).distinct())
+        edges = _each(small, ("node", "least"), ("near", "least")).filter("node > near").distinct().checkpoint()

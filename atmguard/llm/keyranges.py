@@ -45,6 +45,10 @@ def sample_bounds(df: DataFrame, key: str, weight: str, tie: str, ranges: int) -
     return [drawn[bisect_left(reached, so_far * i / ranges)][0] for i in range(1, ranges)] if drawn else []
 
 
+def _longs(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
+
+
 def _count_below(values: Column, key: Column) -> Column:
     return F.size(F.filter(values, lambda bound: bound < key))
 
@@ -57,11 +61,11 @@ def range_of(key: Column, tie: Column, bounds: list[int]) -> Column:
         return F.lit(0)
     width = isqrt(len(bounds)) + 1
     blocks = [bounds[i : i + width] for i in range(0, len(bounds), width)]
-    block = _count_below(F.lit([b[-1] for b in blocks]), key)
-    inside = F.coalesce(F.get(F.array(*[F.lit(b) for b in blocks]), block), F.array().cast("array<bigint>"))
+    block = _count_below(_longs([b[-1] for b in blocks]), key)
+    inside = F.coalesce(F.get(F.array(*[_longs(b) for b in blocks]), block), _longs([]))
     place = block * width + _count_below(inside, key)
     repeated = {b: n for b, n in Counter(bounds).items() if n > 1}
     if repeated:
-        copies = F.create_map(*[F.lit(x) for item in repeated.items() for x in item])
+        copies = F.create_map(*[F.lit(x).cast("long") for item in repeated.items() for x in item])
         place = place + F.pmod(F.xxhash64(tie), F.coalesce(copies[key], F.lit(1)))
     return F.coalesce(place, F.lit(0)).cast("int")

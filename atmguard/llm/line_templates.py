@@ -37,7 +37,7 @@ def template_keys(documents: DataFrame) -> DataFrame:
     rows = documents.filter("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), _surroundings(lines).alias("surroundings"), F.posexplode(lines).alias("place", "line")
     )
-    rows = rows.withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " "))).filter("line != ''")
+    rows = rows.withColumn("line", F.trim("line")).filter("line != ''")
     masked = F.when(F.col("line").rlike(r"\d"), F.regexp_replace("line", _VARIABLE, "*")).otherwise(F.col("line"))
     rows = rows.withColumn("words", F.split(masked, " ")).withColumn("n", F.size("words"))
     half = F.ceil(F.greatest(F.lit(0), F.col("n") - LEADING_WORDS) / 2).cast("int")

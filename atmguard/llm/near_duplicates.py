@@ -156,8 +156,9 @@ def _links_across(members: DataFrame, movers: DataFrame, words: int, percent: in
     columns = [*keys, "node", "component", "text", "signature"]
     return (
         left.select(columns)
+        .toDF(*columns)
         .groupBy(keys)
-        .cogroup(right.select(columns).groupBy(keys))
+        .cogroup(right.select(columns).toDF(*columns).groupBy(keys))
         .applyInArrow(lambda a, b: _as_links(_link_across(a, b, words, percent)), "a long, b long")
     )
 
