@@ -20,11 +20,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from atmguard.operators import lateness, pairs
 from atmguard.plans import backfill, batch, feed_job
-from atmguard.session import apply_scale_conf
+from atmguard.session import apply_scale_conf, run_folder
 from atmguard.sources import tables
 from atmguard.streaming import detector
 
@@ -34,6 +34,18 @@ def _instant(text: str) -> dt.datetime:
     return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
 
 
+def message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The messages that the ``stream`` command reads."""
+    if args.topic:
+        return detector.read_topic_stream(spark, args.servers, args.topic, max_offsets_per_trigger=args.max_per_batch)
+    return detector.read_landed_stream(spark, args.landing, max_files_per_trigger=args.max_per_batch)
+
+
+def alert_topic_options(args: argparse.Namespace) -> dict[str, str] | None:
+    """Options of Spark's Kafka writer, if alerts go to a topic."""
+    return {"kafka.bootstrap.servers": args.servers, "topic": args.alert_topic} if args.alert_topic else None
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="atmguard", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -63,15 +75,20 @@ def main(argv: list[str] | None = None) -> None:
     explain.add_argument("--tables", required=True)
     explain.add_argument("--job", choices=["alerts", "ingest", "late", "pairs"], default="alerts")
 
-    stream = sub.add_parser("stream", help="run the continuous job over landed message files")
-    stream.add_argument("--landing", required=True)
+    stream = sub.add_parser("stream", help="run the continuous job over a Kafka topic or landed message files")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="folder of landed message files")
+    source.add_argument("--topic", help="Kafka topic of transactions")
+    stream.add_argument("--servers", help="Kafka bootstrap servers")
+    stream.add_argument("--alert-topic", help="publish alerts to this Kafka topic instead of a folder")
+    stream.add_argument("--max-per-batch", type=int, help="files or Kafka offsets that a micro-batch reads at most")
     stream.add_argument("--out", required=True)
     stream.add_argument("--delay", default=detector.DEFAULT_WATERMARK_DELAY)
     stream.add_argument("--trigger", default="10 seconds", help="processing-time trigger, or 'available-now'")
-    stream.add_argument("--hot-from-tables", help="folder of the archive whose busy accounts get their state spread")
-    stream.add_argument("--hot-cell-rows", type=int, default=pairs.HOT_CELL_ROWS)
 
     args = parser.parse_args(argv)
+    if args.command == "stream" and (args.topic or args.alert_topic) and not args.servers:
+        parser.error("--topic and --alert-topic need --servers")
     spark = SparkSession.builder.appName(f"atmguard-{args.command}").getOrCreate()
     apply_scale_conf(spark)
 
@@ -83,7 +100,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         backfill.backfill(spark, tables.read_history(spark, args.tables), args.table, args.start, args.end)
     elif args.command == "late":
-        valid = batch.decoded_feed(spark, args.tables).filter("reject_reason IS NULL")
+        staged = run_folder(spark, "late")
+        batch.decoded_feed(spark, args.tables).filter("reject_reason IS NULL").select(*lateness.INPUT_COLUMNS).write.parquet(staged)
+        valid = spark.read.parquet(staged)
         lateness.late_records(valid, int(args.delay_hours * 3600)).write.parquet(args.out)
     elif args.command == "explain":
         plans = {
@@ -95,11 +114,8 @@ def main(argv: list[str] | None = None) -> None:
         plans[args.job]().explain("formatted")
     elif args.command == "stream":
         available_now = args.trigger == "available-now"
-        hot = None
-        if args.hot_from_tables:
-            hot = pairs.hot_accounts(tables.read_history(spark, args.hot_from_tables), args.hot_cell_rows)
         queries = detector.start_detector(
-            detector.read_landed_stream(spark, args.landing),
+            message_stream(spark, args),
             f"{args.out}/alert_records",
             f"{args.out}/alert_log",
             f"{args.out}/decoded",
@@ -107,10 +123,13 @@ def main(argv: list[str] | None = None) -> None:
             delay=args.delay,
             available_now=available_now,
             processing_time=None if available_now else args.trigger,
-            hot=hot,
+            kafka_options=alert_topic_options(args),
         )
-        for query in queries:
-            query.awaitTermination()
+        if available_now:
+            for query in queries:
+                detector.run_to_end(query)
+        else:
+            detector.run_until_one_ends(queries)
 
 
 if __name__ == "__main__":

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 # Excludes NaN, Infinity, thousands separators, currency signs and empty text.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A UUID written as 8-4-4-4-12 hexadecimal digits, in either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def is_json_string(v: Column) -> Column:
@@ -45,7 +45,7 @@ def finite_double_of_text(text: Column) -> Column:
 
 
 # Text that a JSON number, boolean, object or array could also have produced.
-_NOT_ONLY_STRING_PATTERN = r"^(-?[0-9].*|true|false|[\[{].*)$"
+_NOT_ONLY_STRING_PATTERN = r"(?s)^(-?[0-9].*|true|false|[\[{].*)\z"
 
 
 def string_member(payload: Column, text: Column, name: str) -> Column:
@@ -66,13 +66,21 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+def _elements(opening: str, payload: Column, closing: str) -> Column:
+    """How many elements the array has that the brackets make of the payload; 0 if it is none."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit(opening), payload, F.lit(closing))), F.lit(0))
+
+
 def is_one_object(payload: Column, corrupt: Column) -> Column:
-    """The payload is one JSON object: it parsed, and its text, without surrounding
-    whitespace, opens with ``{`` and closes with ``}``."""
+    """The payload is one JSON object: it parsed, its text, without surrounding whitespace,
+    opens with ``{`` and closes with ``}``, and nothing else stands beside it. The parser stops
+    after the first object, so the payload is also read as the only element of an array."""
     trimmed = F.btrim(payload, F.lit(" \t\r\n"))
     return (
         payload.isNotNull()
         & corrupt.isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
+        & (_elements("[", payload, "]") == 1)
+        & (_elements("[[", payload, "]]") == 1)
     )

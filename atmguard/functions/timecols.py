@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atmguard.schemas import WIRE_TIME_FORMAT
 
 # Text form of a wire time: date, time to the second, a space and a four-digit offset.
-WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 
 
 def parse_wire_time(text: Column) -> Column:

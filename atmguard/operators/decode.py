@@ -59,6 +59,17 @@ def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFram
     return read.select(*[F.col(c) for c in messages.columns], wire.alias(_WIRE))
 
 
+# Text of a number that a double may have rounded on its way here.
+_LONG_NUMBER = 16
+
+
+def _amount(payload: Column, text: Column) -> Column:
+    """The amount, exact also for long bare numbers: those are read again as decimals."""
+    exact = F.from_json(payload, "amount decimal(38,18)")["amount"].try_cast(schemas.AMOUNT)
+    plain = jf.number_text(text).try_cast(schemas.AMOUNT)
+    return F.when(plain.isNotNull() & (F.length(text) >= _LONG_NUMBER), F.coalesce(exact, plain)).otherwise(plain)
+
+
 def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
     w = F.col(_WIRE)
     payload = F.col(payload_col)
@@ -76,7 +87,7 @@ def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
         "event_time": parse_wire_time(w["timestamp"]),
         "atm": w["atm"],
         "amount_given": w["amount"].isNotNull(),
-        "amount": jf.number_text(w["amount"]).try_cast(schemas.AMOUNT),
+        "amount": _amount(payload, w["amount"]),
         "location": F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon"))),
         "transaction_id": txn,
     }

@@ -54,12 +54,12 @@ def seen_event_time(valid: DataFrame) -> DataFrame:
     seconds = seconds.withColumn(
         "prev_in_day",
         F.max("at_second").over(Window.partitionBy("day").orderBy("sec").rowsBetween(before, -1)),
-    ).select("sec", "prev_in_day")
+    ).select("day", "sec", "prev_in_day")
     days = per_instant.groupBy("day").agg(F.max("at_instant").alias("at_day"))
     days = days.withColumn(
         "prev_days", F.max("at_day").over(Window.orderBy("day").rowsBetween(before, -1))
     ).select("day", "prev_days")
-    joined = in_second.join(seconds, "sec").join(days, "day")
+    joined = in_second.join(seconds.join(days, "day").drop("day"), "sec")
     return joined.select(
         "broker_time",
         F.greatest("prev_in_second", "prev_in_day", "prev_days").alias("max_seen"),

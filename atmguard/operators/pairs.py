@@ -16,9 +16,8 @@ execution's skew-join handling (``session.SCALE_CONF``) covers whatever the thre
 through.
 
 Streaming plan: the same condition on watermarked event times, which Spark turns into a
-symmetric stream-stream join whose state is evicted once the watermark passes. Accounts
-known to be busy (:func:`hot_accounts`) can have their state spread over the same kind of
-grid.
+symmetric stream-stream join whose state is evicted once the watermark passes, under the same
+key of account and time bucket.
 """
 
 from __future__ import annotations
@@ -159,11 +158,11 @@ def candidate_pairs(
     later = tx.select("*", bucket.alias(_BUCKET))
     keys = [_BUCKET]
     if hot_cell_rows is not None:
-        hot = _hot_cells(later, hot_cell_rows)
+        # A cell also meets the earlier rows of the cell before it, so those count.
+        checkpoint_root(tx.sparkSession)
+        hot = _hot_cells(earlier, hot_cell_rows).checkpoint(eager=True)
         hot_count = hot.count()
         if hot_count > 0:
-            checkpoint_root(tx.sparkSession)
-            hot = hot.checkpoint(eager=True)
             earlier, later = _split_hot_cells(earlier, later, hot, hot_count <= HOT_CELLS_BROADCAST_LIMIT)
             keys = [_BUCKET, _P_SALT, _L_SALT]
     earlier, later = earlier.alias(_P), later.alias(_L)
@@ -177,30 +176,10 @@ def candidate_pairs(
     return joined.select(*_pair_select(_P, _L, list(fields)))
 
 
-def hot_accounts(transactions: DataFrame, hot_cell_rows: int = HOT_CELL_ROWS, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Accounts whose busiest window-wide cell in ``transactions`` (typically the archive)
-    holds more than ``hot_cell_rows`` rows, with the number of splits that cell needs. Used to
-    spread the streaming join state of such accounts; at most rows / ``hot_cell_rows`` rows."""
-    tx = transactions.select(*schemas.TRANSACTION_COLUMNS)
-    cells = _hot_cells(tx.select("*", time_bucket(F.col("event_time"), window_seconds).alias(_BUCKET)), hot_cell_rows)
-    return cells.groupBy("account_id").agg(F.max(_SPLITS).alias(_SPLITS))
-
-
-def _stream_salted(tx: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both join sides of a stream with the rows of hot accounts dealt over a grid: a row's
-    own salt comes from a hash of its content (a stream has no stable row position), and it is
-    copied to every salt of the other side."""
-    with_splits = tx.join(F.broadcast(hot.select("account_id", _SPLITS)), "account_id", "left")
-    with_splits = with_splits.withColumn(_SPLITS, F.coalesce(F.col(_SPLITS), F.lit(1)))
-    salt = F.pmod(
-        F.xxhash64(F.col("event_time"), F.col("transaction_id"), F.col("location.lat"), F.col("location.lon")),
-        F.col(_SPLITS),
-    ).cast("int")
-    cols = [F.col(c) for c in schemas.TRANSACTION_COLUMNS]
-    copies = F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
-    earlier = with_splits.withColumn(_P_SALT, salt).select(*cols, F.col(_P_SALT), copies.alias(_L_SALT))
-    later = with_splits.withColumn(_L_SALT, salt).select(*cols, copies.alias(_P_SALT), F.col(_L_SALT))
-    return earlier, later
+# Rows of join state for each transaction of a stream: one as the later member, two as the earlier.
+STREAM_COPIES = 3
+# Each side of the join reads the stream for itself.
+STREAM_READS = 2
 
 
 def stream_candidate_pairs(
@@ -208,27 +187,20 @@ def stream_candidate_pairs(
     window_seconds: int = WINDOW_SECONDS,
     fields: tuple[str, ...] = ("event_time", "transaction_id", "atm", "amount", "location"),
     condition: Column | None = None,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Streaming form of :func:`candidate_pairs`: a stream-stream self-join on the account
-    with the window on the watermarked ``event_time`` columns, so that Spark can bound and
+    """Streaming form of :func:`candidate_pairs`: a stream-stream self-join on account and time
+    bucket with the window on the watermarked ``event_time`` columns, so that Spark can bound and
     evict the join state. ``transactions`` must already carry a watermark on ``event_time``.
 
-    Without ``hot`` both sides are the same stream, so Spark shuffles it once and reuses the
-    exchange. With ``hot`` (from :func:`hot_accounts`, of a size the caller has checked), the
-    rows and join state of those accounts are spread over a grid of keys.
+    The key is the same for every account and every run, so a busy account's state is spread
+    over its time buckets and a restart always finds the state it left.
     """
     tx = transactions.select(*schemas.TRANSACTION_COLUMNS)
-    keys = []
-    if hot is None:
-        earlier, later = tx, tx
-    else:
-        earlier, later = _stream_salted(tx, hot)
-        keys = [_P_SALT, _L_SALT]
-    earlier, later = earlier.alias(_P), later.alias(_L)
+    bucket = time_bucket(F.col("event_time"), window_seconds)
+    earlier = tx.select("*", F.explode(F.array(bucket, bucket + 1)).alias(_BUCKET)).alias(_P)
+    later = tx.select("*", bucket.alias(_BUCKET)).alias(_L)
     cond = F.col(f"{_P}.account_id") == F.col(f"{_L}.account_id")
-    for key in keys:
-        cond = cond & (F.col(f"{_P}.{key}") == F.col(f"{_L}.{key}"))
+    cond = cond & (F.col(f"{_P}.{_BUCKET}") == F.col(f"{_L}.{_BUCKET}"))
     cond = cond & _window_condition(F.col(f"{_P}.event_time"), F.col(f"{_L}.event_time"), window_seconds)
     if condition is not None:
         cond = cond & condition
@@ -381,8 +353,7 @@ def stream_fraud_alerts(
     transactions: DataFrame,
     window_seconds: int = WINDOW_SECONDS,
     radius_km: float = EARTH_RADIUS_KM,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """The detection rule over a watermarked streaming transaction table."""
-    pairs = stream_candidate_pairs(transactions, window_seconds, _ALERT_FIELDS, alert_condition(), hot)
+    pairs = stream_candidate_pairs(transactions, window_seconds, _ALERT_FIELDS, alert_condition())
     return to_alerts(pairs, radius_km)

@@ -74,7 +74,7 @@ def alert_log(alerts: DataFrame) -> DataFrame:
 # --- decoding a published alert topic -------------------------------------------------------
 
 _MEASURE_WORDS = ["Infinity", "-Infinity", "NaN"]
-_INTEGER_PATTERN = r"^-?[0-9]+$"
+_INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _measure(v: Column) -> Column:

@@ -17,7 +17,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from atmguard import schemas
 from atmguard.operators import pairs
@@ -57,10 +56,10 @@ def alerts_for_range(
 
 
 def _read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
+    """The table as it is, or None if there is none yet. A table that can't be read is an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    there = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.parquet(table_dir) if there else None
 
 
 def backfill(
@@ -72,7 +71,7 @@ def backfill(
     window_seconds: int = pairs.WINDOW_SECONDS,
 ) -> DataFrame:
     """Replaces the alerts of [start, end) in the table at ``table_dir`` and returns them as
-    now stored."""
+    now stored. A date that has no alerts any more is emptied."""
     fresh = alerts_for_range(history, start, end, window_seconds).withColumn(
         PARTITION_COLUMN, _utc_date(F.col("later_timestamp"))
     )
@@ -87,6 +86,12 @@ def backfill(
         fresh = fresh.unionByName(kept)
     checkpoint_root(spark)
     staged = fresh.checkpoint(eager=True)
+    if current is not None:
+        stored_days = current.filter(F.col(PARTITION_COLUMN).between(F.lit(first_day), F.lit(last_day)))
+        days = stored_days.select(PARTITION_COLUMN).distinct().join(staged, PARTITION_COLUMN, "left_anti")
+        # Overwriting by partition leaves out dates without new rows.
+        for (day,) in days.collect():
+            staged.limit(0).drop(PARTITION_COLUMN).write.mode("overwrite").parquet(f"{table_dir}/{PARTITION_COLUMN}={day}")
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -30,10 +30,6 @@ SCALE_CONF = {
 
 # Target bytes of input per task and per shuffle partition.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound for the shuffle partition count derived from the input size. Beyond it (inputs
-# of tens of terabytes) partitions grow past the target instead; the sort-merge join sorts
-# them with bounded memory, spilling to disk, rather than holding them whole.
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def partition_conf(input_bytes: int, expansion: float = 3.0) -> dict[str, str]:
@@ -45,7 +41,7 @@ def partition_conf(input_bytes: int, expansion: float = 3.0) -> dict[str, str]:
     is what keeps each one within an executor's memory. For a streaming job this count is
     fixed by its checkpoint at the first start, so size it for the largest expected volume.
     """
-    shuffle = max(1, min(MAX_SHUFFLE_PARTITIONS, int(input_bytes * expansion // TARGET_PARTITION_BYTES) + 1))
+    shuffle = int(input_bytes * expansion // TARGET_PARTITION_BYTES) + 1
     return {
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),

@@ -17,6 +17,7 @@ The transforms are the batch ones; only the source, the watermark and the sinks
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from atmguard.operators import decode, pairs, wire
 from atmguard.sources.tables import from_kafka_records
 
 DEFAULT_WATERMARK_DELAY = "24 hours"
+POLL_SECONDS = 1.0
 
 # --- sources --------------------------------------------------------------------------------
 
@@ -85,43 +87,29 @@ def watermarked(transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -
     return transactions.withWatermark("event_time", delay)
 
 
-# Hot accounts are broadcast to the stream only up to this many, as counted before use.
-HOT_ACCOUNTS_BROADCAST_LIMIT = 100_000
-
-
-def checked_hot_accounts(hot: DataFrame | None) -> DataFrame | None:
-    """``hot`` if it holds any accounts and no more than :data:`HOT_ACCOUNTS_BROADCAST_LIMIT`;
-    otherwise ``None`` (the stream then keeps one key per account)."""
-    if hot is None:
-        return None
-    n = hot.count()
-    return hot if 0 < n <= HOT_ACCOUNTS_BROADCAST_LIMIT else None
-
-
 def alerts_from_transactions(
-    transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, hot: DataFrame | None = None
+    transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY
 ) -> DataFrame:
     """Alerts of a typed transaction stream; a pair is emitted when its second member
-    arrives, whichever it is. ``hot`` (see :func:`atmguard.operators.pairs.hot_accounts`)
-    spreads the state of busy accounts over several keys."""
-    return pairs.stream_fraud_alerts(watermarked(transactions, delay), hot=checked_hot_accounts(hot))
+    arrives, whichever it is."""
+    return pairs.stream_fraud_alerts(watermarked(transactions, delay))
 
 
 def alerts_from_messages(
-    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, strict_ids: bool = True, hot: DataFrame | None = None
+    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, strict_ids: bool = True
 ) -> DataFrame:
     """Alerts of a raw message stream: decode, drop undecodable messages, detect."""
     valid = decode.valid_transactions(decode.decode_transactions(messages, strict_ids=strict_ids))
-    return alerts_from_transactions(valid, delay, hot)
+    return alerts_from_transactions(valid, delay)
 
 
 def pair_verdicts_from_messages(
-    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, hot: DataFrame | None = None
+    messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY
 ) -> DataFrame:
     """Every candidate pair of a raw message stream with its verdict."""
     valid = decode.valid_transactions(decode.decode_transactions(messages))
     cands = pairs.stream_candidate_pairs(
-        watermarked(valid, delay), fields=("event_time", "transaction_id", "location"), hot=checked_hot_accounts(hot)
+        watermarked(valid, delay), fields=("event_time", "transaction_id", "location")
     )
     return pairs.pair_verdicts(cands)
 
@@ -158,6 +146,17 @@ def start_file_sink(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def run_until_one_ends(queries: tuple[StreamingQuery, ...]) -> None:
+    """Waits until any of the queries ends, stops the others, and raises the error if one failed."""
+    while all(query.isActive for query in queries):
+        time.sleep(POLL_SECONDS)
+    errors = [query.exception() for query in queries]
+    for query in queries:
+        query.stop()
+    if error := next(filter(None, errors), None):
+        raise error
+
+
 def run_to_end(query: StreamingQuery) -> list[dict]:
     """Waits for an ``availableNow`` query to finish and returns its progress reports."""
     query.awaitTermination()
@@ -177,12 +176,14 @@ def publish_alerts_per_batch(
     instead, at least once, as Spark's Kafka sink allows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # else the join would run once for each output
         records = wire.export_alerts(batch)
         if kafka_options:
             records.write.format("kafka").options(**kafka_options).save()
         else:
             records.write.mode("overwrite").parquet(f"{records_dir}/batch_id={batch_id}")
         wire.alert_log(batch).select("line").write.mode("overwrite").text(f"{log_dir}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
@@ -233,7 +234,6 @@ def start_detector(
     available_now: bool = True,
     processing_time: str | None = None,
     kafka_options: dict[str, str] | None = None,
-    hot: DataFrame | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The whole continuous job in two stages.
 
@@ -249,7 +249,7 @@ def start_detector(
         run_to_end(landing)
     spark = messages.sparkSession
     typed = read_landed_decoded(spark, decoded_dir).select(*schemas.TRANSACTION_COLUMNS)
-    alerts = alerts_from_transactions(typed, delay, hot)
+    alerts = alerts_from_transactions(typed, delay)
     writer = (
         alerts.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/alerts")
@@ -270,8 +270,8 @@ def read_published(spark: SparkSession, records_dir: str) -> DataFrame:
 
 
 def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:
-    """Per micro-batch: rows read, rows held in join state, rows dropped as too late by the
-    join, and the watermark in force. Built from the query's own progress reports (one small
+    """Per micro-batch: rows read, rows held in join state, records dropped as too late by the
+    join (each counted once, though it is dropped from every part of the state), and the watermark in force. Built from the query's own progress reports (one small
     row per batch). File sinks do not report the rows they write, so that is not included."""
     rows = []
     for item in progress:
@@ -280,9 +280,9 @@ def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:
         rows.append(
             (
                 int(p.get("batchId", -1)),
-                int(p.get("numInputRows", 0)),
+                int(p.get("numInputRows", 0)) // pairs.STREAM_READS,
                 int(sum(int(o.get("numRowsTotal", 0)) for o in ops)),
-                int(sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)),
+                int(sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)) // pairs.STREAM_COPIES,
                 (p.get("eventTime") or {}).get("watermark"),
             )
         )

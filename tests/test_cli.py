@@ -36,3 +36,21 @@ def test_explain_prints_the_plan_without_running(spark, data_root, capsys, resto
     main(["explain", "--tables", os.path.join(data_root, "sf0.001"), "--job", "pairs"])
     out = capsys.readouterr().out
     assert "Physical Plan" in out and "_bucket" in out
+
+
+def test_stream_command_reads_and_writes_topics(monkeypatch, spark):
+    from argparse import Namespace
+
+    from atmguard import __main__ as cli
+
+    asked = {}
+    monkeypatch.setattr(cli.detector, "read_topic_stream", lambda _, servers, topic, **more: asked.update(servers=servers, topic=topic, **more))
+    args = Namespace(topic="withdrawals", servers="broker:9092", alert_topic="alerts", max_per_batch=1000, landing=None)
+    cli.message_stream(spark, args)
+    assert asked == {"servers": "broker:9092", "topic": "withdrawals", "max_offsets_per_trigger": 1000}
+    assert cli.alert_topic_options(args) == {"kafka.bootstrap.servers": "broker:9092", "topic": "alerts"}
+
+
+def test_stream_command_needs_servers_for_topics():
+    with pytest.raises(SystemExit):
+        main(["stream", "--topic", "withdrawals", "--out", "unused"])

@@ -31,6 +31,14 @@ CASES = [
     ("json_array", "[" + BASE + "]", "malformed_json"),
     ("log_line", "2026-10-07 ERROR relay timeout", "malformed_json"),
     ("trailing_text", BASE + " trailing", "malformed_json"),
+    ("two_objects", BASE + BASE, "malformed_json"),
+    ("two_elements", BASE + "," + BASE, "malformed_json"),
+    ("text_with_brace_behind", BASE + " oops }", "malformed_json"),
+    ("closed_brackets_between", BASE + "],[" + BASE, "malformed_json"),
+    ("line_break_after_id", payload(transaction_id="00000000-0000-4000-8000-00000000000a\n"), "bad_transaction_id"),
+    ("line_break_after_lat", payload(location={"lat": "50.0\n", "lon": "-2.0"}), "bad_location"),
+    ("line_break_after_amount", payload(amount="60\n"), "bad_amount"),
+    ("line_break_after_time", payload(timestamp="2024-03-01 10:00:00 +0000\n"), "bad_timestamp"),
     ("no_account", payload(account_id=None), "missing_account"),
     ("null_account", BASE.replace('"acct-1"', "null"), "missing_account"),
     ("numeric_account", BASE.replace('"acct-1"', "123"), "missing_account"),
@@ -134,3 +142,10 @@ def test_parse_is_not_copied_into_filters(spark):
     plan = d._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     assert filters and not any("from_json" in line for line in filters)
+
+
+def test_long_amounts_are_exact(spark):
+    bare = BASE.replace('"amount": 60', '"amount": 1234567890123456.78')
+    quoted = payload(amount="-1234567890123456.785")
+    found = [r.amount for r in decode.decode_transactions(messages(spark, [bare, quoted])).orderBy("kafka_offset").collect()]
+    assert found == [decimal.Decimal("1234567890123456.78"), decimal.Decimal("-1234567890123456.79")]

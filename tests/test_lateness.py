@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from atmguard import schemas
 from atmguard.operators import lateness
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -62,4 +61,3 @@ def test_late_records_spread_over_many_days_and_seconds(spark):
     rows = [tuple(r) for r in df.collect()]
     got = {r.kafka_offset: r.lateness_seconds for r in lateness.late_records(df, 3600).collect()}
     assert got == _brute(rows, 3600)
-    assert schemas is not None

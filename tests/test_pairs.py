@@ -145,3 +145,13 @@ def test_sampled_hot_cell_search_finds_a_hot_cell(spark):
     split = pairs.fraud_alerts(tx, hot_cell_rows=1000).count()
     plain = pairs.fraud_alerts(tx, hot_cell_rows=None).count()
     assert split == plain
+
+
+def test_the_cell_after_a_burst_is_split_too(spark):
+    from atmguard.operators import pairs
+
+    burst = [("a", n, "10:09:59", (float(n % 80), 1.0)) for n in range(60)]
+    tx = transactions(spark, burst + [("a", 99, "10:10:00", "A")])
+    assert pairs.fraud_alerts(tx, hot_cell_rows=10).count() == pairs.fraud_alerts(tx, hot_cell_rows=None).count()
+    bucketed = tx.select("account_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("_bucket"))
+    assert {r._splits for r in pairs._hot_cells(bucketed, 10).collect()} == {7}

@@ -34,10 +34,10 @@ def test_alert_join_reads_only_the_columns_it_uses(spark, data_root):
 
 
 def test_partition_sizing_grows_with_the_input():
-    from atmguard.session import MAX_SHUFFLE_PARTITIONS, partition_conf
+    from atmguard.session import partition_conf
 
     small = int(partition_conf(10 * 2**20)["spark.sql.shuffle.partitions"])
     large = int(partition_conf(100 * 2**40)["spark.sql.shuffle.partitions"])
     assert small == 1
-    assert large == MAX_SHUFFLE_PARTITIONS
+    assert large == 1228801
     assert int(partition_conf(2**40)["spark.sql.shuffle.partitions"]) == 12289

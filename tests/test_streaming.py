@@ -8,9 +8,9 @@ import time
 
 import pytest
 from builders import at, txn_id
-from pyspark.sql import functions as F
 
 from atmguard import schemas
+from atmguard.operators import pairs
 from atmguard.plans import batch, feed_job
 from atmguard.streaming import detector
 
@@ -53,14 +53,14 @@ def _state_and_drops(progress):
         ops = p.stateOperators
         states.append(sum(o.numRowsTotal for o in ops))
         dropped += sum(o.numRowsDroppedByWatermark for o in ops)
-    return states, dropped
+    return states, dropped // pairs.STREAM_COPIES
 
 
 @pytest.mark.parametrize(
     "delay,expected,states,dropped",
     [
-        ("24 hours", [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5)], [6, 12, 14, 16], 0),
-        ("10 minutes", [(1, 2), (2, 3), (5, 6), (6, 5)], [6, 12, 4, 4], 2),
+        ("24 hours", [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5)], [9, 18, 21, 24], 0),
+        ("10 minutes", [(1, 2), (2, 3), (5, 6), (6, 5)], [9, 18, 6, 6], 1),
     ],
 )
 def test_watermark_decides_what_late_rows_can_match(spark, work_dir, delay, expected, states, dropped):
@@ -115,18 +115,13 @@ def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
     assert decoded.filter("status = 'valid'").count() == sum(len(b) for b in BATCHES)
 
 
-@pytest.mark.parametrize("split_hot", [False, True])
-def test_stream_equals_batch_on_the_odd_tables(spark, data_root, work_dir, split_hot):
-    from atmguard.operators import pairs
-    from atmguard.sources import tables
-
+def test_stream_equals_batch_on_the_odd_tables(spark, data_root, work_dir):
     base = os.path.join(data_root, "odd")
     landing = os.path.join(work_dir, "landing")
     batch.decoded_feed(spark, base).select(*schemas.RAW_MESSAGE.fieldNames()).coalesce(2).write.parquet(landing)
     source = detector.read_landed_stream(spark, landing)
-    hot = pairs.hot_accounts(tables.read_history(spark, base), hot_cell_rows=1) if split_hot else None
     query = detector.start_file_sink(
-        detector.alerts_from_messages(source, hot=hot), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
+        detector.alerts_from_messages(source), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
     )
     detector.run_to_end(query)
     streamed = spark.read.parquet(os.path.join(work_dir, "sink"))
@@ -145,7 +140,6 @@ def test_archive_replayed_as_stream(spark, work_dir):
     alerts = detector.alerts_from_transactions(detector.read_transaction_stream(spark, landing))
     detector.run_to_end(detector.start_file_sink(alerts, os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")))
     assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(1, 2)]
-    assert F is not None
 
 
 def test_rocksdb_state_store_gives_the_same_alerts(spark, work_dir):
@@ -170,39 +164,30 @@ def test_rocksdb_state_store_gives_the_same_alerts(spark, work_dir):
     assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(1, 2), (2, 3), (5, 6), (6, 5)]
 
 
-def test_hot_accounts_spread_their_state_without_changing_alerts(spark, work_dir):
-    from atmguard.operators import pairs
-
-    # Made-up split counts for two of the invented accounts.
-    hot = spark.createDataFrame([("x", 3), ("y", 2)], "account_id string, _splits int")
+def test_progress_summary_counts_reads_and_drops(spark, work_dir):
     landing = os.path.join(work_dir, "landing")
     _land_batches(spark, landing, BATCHES)
     source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
     query = detector.start_file_sink(
-        detector.alerts_from_messages(source, "24 hours", hot=hot), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
+        detector.alerts_from_messages(source, "10 minutes"), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
     )
-    detector.run_to_end(query)
-    assert _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink"))) == [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5)]
-    assert pairs.hot_accounts is not None
-
+    summary = detector.progress_summary(spark, detector.run_to_end(query)).collect()
+    assert sum(r.input_rows for r in summary) == sum(len(b) for b in BATCHES)
+    assert sum(r.rows_dropped_by_watermark for r in summary) == 1
 
-def test_hot_accounts_from_an_archive(spark):
-    from builders import transactions
 
-    from atmguard.operators import pairs
+def test_a_failed_query_stops_the_others_and_raises(spark, work_dir):
+    from pyspark.errors import StreamingQueryException
 
-    rows = [("busy", n, f"10:0{n}:00", "A") for n in range(5)] + [("calm", 9, "10:00:00", "B")]
-    hot = pairs.hot_accounts(transactions(spark, rows), hot_cell_rows=2).collect()
-    assert [(r.account_id, r._splits) for r in hot] == [("busy", 3)]
+    landing = os.path.join(work_dir, "landing")
+    _land_batches(spark, landing, BATCHES[:1])
 
+    def fail(batch, number):
+        raise ValueError("made up for the test")
 
-def test_progress_summary_counts_reads_and_drops(spark, work_dir):
-    landing = os.path.join(work_dir, "landing")
-    _land_batches(spark, landing, BATCHES)
-    source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
-    query = detector.start_file_sink(
-        detector.alerts_from_messages(source, "10 minutes"), os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
-    )
-    summary = detector.progress_summary(spark, detector.run_to_end(query)).collect()
-    assert sum(r.input_rows for r in summary) == sum(len(b) for b in BATCHES)
-    assert sum(r.rows_dropped_by_watermark for r in summary) == 2
+    source = detector.read_landed_stream(spark, landing)
+    healthy = source.writeStream.format("noop").option("checkpointLocation", os.path.join(work_dir, "a")).start()
+    failing = source.writeStream.foreachBatch(fail).option("checkpointLocation", os.path.join(work_dir, "b")).start()
+    with pytest.raises(StreamingQueryException):
+        detector.run_until_one_ends((healthy, failing))
+    assert not healthy.isActive
