@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from atmguard.llm.textbytes import WordIds, small_texts
 from atmguard.session import run_folder
 
-CHUNK_CHARS = 20_000
+# Texts up to this length are searched in one go; cutting a text costs about as much as searching it.
+CHUNK_CHARS = 50_000
 # Scores are integers, so sums do not depend on the order of addition.
 SCALE = 1_000_000
 NONE = -(1 << 60)
@@ -61,6 +62,10 @@ class Pieces:
                 given[k] = -log(rank + 2) - log(log(len(plain) + 2))
         self.table = {p: (i, round(SCALE * s)) for p, i, s in zip(pieces, plain, given, strict=True) if "\n" not in p and " " not in p.lstrip(" ")}
         self.longest = max(map(len, self.table))
+        # Every beginning of a piece; those that are no pieces themselves never win.
+        self.begun = {p[:n]: ([], 2 * NONE) for p in self.table for n in range(1, len(p))}
+        self.begun.update((p, ([i], s)) for p, (i, s) in self.table.items())
+        self.scores: dict[str, int] = {}
         self.bytes = {int(coder.id_to_piece(i)[1:-1], 16): i for i in ids if coder.is_byte(i)}
         self.byte_score = 2 * min(score for _, score in self.table.values())
         texts = dict(zip(self.bytes.values(), (bytes([b]) for b in self.bytes), strict=True))
@@ -68,28 +73,39 @@ class Pieces:
         self.spelled = pa.array([texts.get(i, b"") for i in ids], pa.large_binary())
         self.texts = WordIds(_word_begins, lambda words: [self.best(w)[1] for w in words])
 
-    def _steps(self, text: str, start: int) -> Iterator[tuple[int, int, list[int]]]:
-        """Pieces that may begin at ``start``: (characters, score, ids)."""
-        for n in range(1, min(self.longest, len(text) - start) + 1):
-            if found := self.table.get(text[start : start + n]):
-                yield n, found[1], [found[0]]
-            elif n == 1:
-                spelled = [self.bytes[b] for b in text[start].encode()]
-                yield 1, self.byte_score * len(spelled), spelled
+    def _spelled(self, character: str) -> tuple[int, list[int]]:
+        """Score and ids of a character that has no piece."""
+        ids = [self.bytes[b] for b in character.encode()]
+        return self.byte_score * len(ids), ids
 
     def best(self, text: str) -> tuple[int, list[int]]:
         """Score and ids of the best pieces of one word."""
-        score, last = [0] + [NONE] * len(text), [None] * (len(text) + 1)
-        for i in range(len(text)):
-            for n, s, ids in self._steps(text, i):
-                if score[i] + s > score[i + n]:
-                    score[i + n], last[i + n] = score[i] + s, (i, ids)
-        ids, i = [], len(text)
+        begun, end = self.begun, len(text)
+        score, last = [0] + [NONE] * end, [(0, [])] * (end + 1)
+        for i in range(end):
+            if text[i] not in self.table:
+                one, ids = self._spelled(text[i])
+                if score[i] + one > score[i + 1]:
+                    score[i + 1], last[i + 1] = score[i] + one, (i, ids)
+            for j in range(i + 1, end + 1):
+                found = begun.get(text[i:j])
+                if found is None:
+                    break
+                if score[i] + found[1] > score[j]:
+                    score[j], last[j] = score[i] + found[1], (i, found[0])
+        ids, i = [], end
         while i:
             i, own = last[i]
             ids.append(own)
         return score[-1], [i for own in reversed(ids) for i in own]
 
+    def _score(self, word: str) -> int:
+        if word not in self.scores:
+            if len(self.scores) > WordIds.MAX_WORDS:
+                self.scores.clear()
+            self.scores[word] = self.best(word)[0]
+        return self.scores[word]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the end at last."""
         return self.texts.of_texts(texts)
@@ -108,8 +124,13 @@ class Pieces:
         score[start] = 0
         for i in range(start, border):
             if score[i] > NONE:
-                for n, s, _ in self._steps(text, i):
-                    score[i + n] = max(score[i + n], score[i] + s)
+                if text[i] not in self.table:
+                    score[i + 1] = max(score[i + 1], score[i] + self._spelled(text[i])[0])
+                for j in range(i + 1, len(text) + 1):
+                    found = self.begun.get(text[i:j])
+                    if found is None:
+                        break
+                    score[j] = max(score[j], score[i] + found[1])
         return np.array(score[border:])
 
     def transfer(self, text: str, border: int) -> np.ndarray:
@@ -122,7 +143,7 @@ class Pieces:
         starts = [m.start() for m in _WORD.finditer(text) if 0 < m.start() < border and (text[m.start()] in " \n" or text[m.start() - 1] == "\n")]
         if not starts:
             return np.array([self._over_border(text, a, border) for a in range(self.longest)])
-        between = sum(self.best(text[a:b])[0] for a, b in zip(starts, starts[1:], strict=False))
+        between = sum(self._score(text[a:b]) for a, b in zip(starts, starts[1:], strict=False))
         enter = [self.best(text[a : starts[0]])[0] if a <= starts[0] else NONE for a in range(self.longest)]
         return np.maximum(np.add.outer(enter, self._over_border(text, starts[-1], border)) + between, NONE)
 
