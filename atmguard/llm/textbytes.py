@@ -37,7 +37,7 @@ class WordIds:
     that follow. ``cut`` tells for each byte whether a word begins there, and ``encode`` gives the ids of new
     words."""
 
-    MAX_WORDS = 1_500_000
+    MAX_WORDS = 400_000
 
     def __init__(self, cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[list[int]]]):
         self.cut, self.encode = cut, encode
