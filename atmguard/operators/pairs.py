@@ -64,8 +64,8 @@ def _pair_select(p: str, l: str, fields: list[str]) -> list[Column]:
 
 # A ten-minute cell of one account with more rows than this is split over a grid of tasks.
 HOT_CELL_ROWS = 100_000
-# Hot cells are broadcast to the join's inputs only up to this many, as counted before use.
-HOT_CELLS_BROADCAST_LIMIT = 200_000
+# Larger inputs raise that threshold, so that no more than about this many cells are looked up.
+MAX_HOT_CELLS = 200_000
 
 _SPLITS = "_splits"
 _P_SALT = "_p_salt"
@@ -103,28 +103,25 @@ def _instance_hash() -> Column:
     return F.xxhash64(F.col("event_time"), F.col("transaction_id"), F.monotonically_increasing_id())
 
 
-def _with_splits(df: DataFrame, hot: DataFrame, broadcast_hot: bool) -> DataFrame:
-    lookup = F.broadcast(hot) if broadcast_hot else hot
-    joined = df.join(lookup, ["account_id", _BUCKET], "left")
+def _with_splits(df: DataFrame, hot: DataFrame) -> DataFrame:
+    joined = df.join(F.broadcast(hot), ["account_id", _BUCKET], "left")  # see MAX_HOT_CELLS
     return joined.withColumn(_SPLITS, F.coalesce(F.col(_SPLITS), F.lit(1)))
 
 
-def _split_hot_cells(
-    earlier: DataFrame, later: DataFrame, hot: DataFrame, broadcast_hot: bool
-) -> tuple[DataFrame, DataFrame]:
+def _split_hot_cells(earlier: DataFrame, later: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deals every row of a hot cell to one salt on its own side and copies it to every salt of
     the other side: a cell split s ways becomes s x s tasks, and each (earlier, later) pair
     meets in exactly one of them. Cells that are not hot keep one split and salt 0. The salt
     is computed in its own projection, before the copies are made, so all copies of a row
     carry the same salt."""
-    earlier = _with_splits(earlier, hot, broadcast_hot).withColumn(
+    earlier = _with_splits(earlier, hot).withColumn(
         _P_SALT, F.pmod(_instance_hash(), F.col(_SPLITS)).cast("int")
     )
     earlier = earlier.select(
         *[F.col(c) for c in earlier.columns if c != _SPLITS],
         F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1)).alias(_L_SALT),
     )
-    later = _with_splits(later, hot, broadcast_hot).withColumn(
+    later = _with_splits(later, hot).withColumn(
         _L_SALT, F.pmod(_instance_hash(), F.col(_SPLITS)).cast("int")
     )
     later = later.select(
@@ -160,10 +157,10 @@ def candidate_pairs(
     if hot_cell_rows is not None:
         # A cell also meets the earlier rows of the cell before it, so those count.
         checkpoint_root(tx.sparkSession)
+        hot_cell_rows = max(hot_cell_rows, 2 * tx.count() // MAX_HOT_CELLS)
         hot = _hot_cells(earlier, hot_cell_rows).checkpoint(eager=True)
-        hot_count = hot.count()
-        if hot_count > 0:
-            earlier, later = _split_hot_cells(earlier, later, hot, hot_count <= HOT_CELLS_BROADCAST_LIMIT)
+        if not hot.isEmpty():
+            earlier, later = _split_hot_cells(earlier, later, hot)
             keys = [_BUCKET, _P_SALT, _L_SALT]
     earlier, later = earlier.alias(_P), later.alias(_L)
     cond = F.col(f"{_P}.account_id") == F.col(f"{_L}.account_id")

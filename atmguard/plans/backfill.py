@@ -55,13 +55,6 @@ def alerts_for_range(
     return alerts.filter(_in_range(F.col("later_timestamp"), start, end))
 
 
-def _read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The table as it is, or None if there is none yet. A table that can't be read is an error."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    there = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-    return spark.read.parquet(table_dir) if there else None
-
-
 def backfill(
     spark: SparkSession,
     history: DataFrame,
@@ -75,7 +68,7 @@ def backfill(
     fresh = alerts_for_range(history, start, end, window_seconds).withColumn(
         PARTITION_COLUMN, _utc_date(F.col("later_timestamp"))
     )
-    current = _read_table(spark, table_dir)
+    current = tables.read_if_there(spark, table_dir)
     if current is not None:
         first_day = start.astimezone(dt.timezone.utc).date()
         last_day = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()

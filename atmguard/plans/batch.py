@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atmguard import schemas
-from atmguard.operators import decode, lateness, pairs, wire
+from atmguard.operators import decode, investigation, lateness, pairs, wire
 from atmguard.session import run_folder
 from atmguard.sources import tables
 
@@ -33,6 +33,16 @@ def fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.fraud_alerts(tables.read_history(spark, base_dir))
 
 
+def fraud_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts of the archive gathered into cases."""
+    return investigation.fraud_cases(tables.read_history(spark, base_dir))
+
+
+def compromise_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of the archive that accounts used before their first alert."""
+    return investigation.compromise_points(tables.read_history(spark, base_dir))
+
+
 # --- candidate pairs and their audit views --------------------------------------------------
 
 

@@ -141,6 +141,48 @@ _KEYS = "account_id, prev_timestamp, later_timestamp, prev_transaction_id, later
 
 FRAUD_ALERTS = "WITH " + _pairs("atm_history", _DIFFERENT) + _ALERT_SELECT
 
+_PLACED = "placed AS (SELECT {what} FROM atm_history WHERE location.lat IS NOT NULL AND location.lon IS NOT NULL),"
+
+FRAUD_CASES = (
+    "WITH "
+    + _PLACED.format(what="DISTINCT *")
+    + _pairs("placed", _DIFFERENT)
+    + """, members AS (
+    SELECT account_id, prev_timestamp AS event_time, prev_transaction_id AS transaction_id, prev_atm AS atm,
+           prev_amount AS amount, prev_transaction_location AS location, 1 AS first, distance_between_trxns_KM AS km
+    FROM alerts_src
+    UNION ALL
+    SELECT account_id, later_timestamp, later_transaction_id, later_atm,
+           later_amount, later_transaction_location, 0, distance_between_trxns_KM
+    FROM alerts_src
+), suspicious AS (
+    SELECT account_id, event_time, transaction_id, atm, amount, location, sum(first) AS alerts, max(km) AS km
+    FROM members GROUP BY ALL
+), marked AS (
+    SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 10 MINUTE, true)::INT AS begins
+    FROM suspicious WINDOW w AS (PARTITION BY account_id ORDER BY event_time)
+), numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY account_id ORDER BY event_time) AS number FROM marked
+)
+SELECT account_id, min(event_time) AS case_start, max(event_time) AS case_end, count(*) AS transactions,
+       count(DISTINCT (location.lat + 0.0, location.lon + 0.0)) AS places, sum(alerts)::BIGINT AS alerts,
+       max(km) AS max_distance_km, sum(amount) AS total_amount
+FROM numbered GROUP BY account_id, number"""
+)
+
+COMPROMISE_POINTS = (
+    "WITH "
+    + _PLACED.format(what="*")
+    + _pairs("placed", _DIFFERENT)
+    + """, onsets AS (
+    SELECT account_id, min(prev_timestamp) AS onset FROM alerts_src GROUP BY account_id
+)
+SELECT location.lat + 0.0 AS lat, location.lon + 0.0 AS lon, count(DISTINCT account_id) AS accounts,
+       count(DISTINCT account_id) FILTER (event_time < onset) AS hit_accounts, hit_accounts / accounts AS hit_share
+FROM placed LEFT JOIN onsets USING (account_id)
+GROUP BY 1, 2 HAVING hit_accounts > 0"""
+)
+
 INTERVAL_SELF_JOIN = "WITH " + _pairs("atm_history") + _PAIR_SELECT
 
 EXCLUDE_SAME_TRANSACTION = "WITH " + _pairs("atm_history", "p.transaction_id <> l.transaction_id") + _PAIR_SELECT

@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet. A table that can't be read is an error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    there = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(path) if there else None
+
+
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed transaction topic: partition, offset, key, raw payload, broker time."""
     return spread_for_decoding(read_table(spark, base_dir, TRANSACTION_TOPIC_TABLE))
@@ -58,7 +65,7 @@ def spread_for_decoding(df: DataFrame) -> DataFrame:
     Decoding JSON is CPU-bound and runs where the rows are read, so an input stored as a few
     large row groups would be decoded by a few tasks. Only then is it dealt out round-robin
     (Spark sorts before such a repartition, so a retried task gets the same rows); an input
-    with enough splits, as at any real scale, is left as it is and costs no shuffle.
+    with enough splits is left as it is and costs no shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:

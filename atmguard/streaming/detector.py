@@ -30,7 +30,7 @@ from atmguard.operators import decode, pairs, wire
 from atmguard.sources.tables import from_kafka_records
 
 DEFAULT_WATERMARK_DELAY = "24 hours"
-POLL_SECONDS = 1.0
+POLL_SECONDS = 1
 
 # --- sources --------------------------------------------------------------------------------
 
@@ -84,32 +84,44 @@ def read_transaction_stream(
 
 
 def watermarked(transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
-    return transactions.withWatermark("event_time", delay)
+    """Transactions with a watermark on ``event_time``. If they carry the ``broker_time`` of their message, the
+    watermark moves with the earlier of the two times: a transaction stamped years ahead is paired like any
+    other but doesn't make all that follow late."""
+    if "broker_time" not in transactions.columns:
+        return transactions.withWatermark("event_time", delay)
+    clocked = transactions.withColumn("_clock", F.least("event_time", "broker_time")).withWatermark("_clock", delay)
+    # The join drops state by event time, so that column takes over the mark of the clock.
+    event_time = F.col("event_time").alias("event_time", metadata=clocked.schema["_clock"].metadata)
+    return clocked.select(*[event_time if c == "event_time" else F.col(c) for c in schemas.TRANSACTION_COLUMNS])
+
+
+def _valid_with_arrival(messages: DataFrame, strict_ids: bool = True) -> DataFrame:
+    decoded = decode.decode_transactions(messages, strict_ids=strict_ids).filter("reject_reason IS NULL")
+    return decoded.select(*schemas.TRANSACTION_COLUMNS, "broker_time")
 
 
 def alerts_from_transactions(
     transactions: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY
 ) -> DataFrame:
     """Alerts of a typed transaction stream; a pair is emitted when its second member
-    arrives, whichever it is."""
-    return pairs.stream_fraud_alerts(watermarked(transactions, delay))
+    arrives, whichever it is. Progress reports carry their number (see :func:`progress_summary`)."""
+    alerts = pairs.stream_fraud_alerts(watermarked(transactions, delay))
+    return alerts.observe("alerts", F.count(F.lit(1)).alias("n"))
 
 
 def alerts_from_messages(
     messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, strict_ids: bool = True
 ) -> DataFrame:
     """Alerts of a raw message stream: decode, drop undecodable messages, detect."""
-    valid = decode.valid_transactions(decode.decode_transactions(messages, strict_ids=strict_ids))
-    return alerts_from_transactions(valid, delay)
+    return alerts_from_transactions(_valid_with_arrival(messages, strict_ids), delay)
 
 
 def pair_verdicts_from_messages(
     messages: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY
 ) -> DataFrame:
     """Every candidate pair of a raw message stream with its verdict."""
-    valid = decode.valid_transactions(decode.decode_transactions(messages))
     cands = pairs.stream_candidate_pairs(
-        watermarked(valid, delay), fields=("event_time", "transaction_id", "location")
+        watermarked(_valid_with_arrival(messages), delay), fields=("event_time", "transaction_id", "location")
     )
     return pairs.pair_verdicts(cands)
 
@@ -158,12 +170,14 @@ def run_until_one_ends(queries: tuple[StreamingQuery, ...]) -> None:
 
 
 def run_to_end(query: StreamingQuery) -> list[dict]:
-    """Waits for an ``availableNow`` query to finish and returns its progress reports."""
-    query.awaitTermination()
-    exc = query.exception()
-    if exc is not None:
-        raise exc
-    return [p for p in query.recentProgress]
+    """Waits for an ``availableNow`` query to finish and returns its progress reports, one for each
+    micro-batch. They are gathered while it runs, since Spark keeps only the latest of them."""
+    reports = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(POLL_SECONDS)
+        reports |= {p["batchId"]: p for p in query.recentProgress}
+    return [reports[number] for number in sorted(reports)]
 
 
 def publish_alerts_per_batch(
@@ -248,7 +262,7 @@ def start_detector(
     if available_now:
         run_to_end(landing)
     spark = messages.sparkSession
-    typed = read_landed_decoded(spark, decoded_dir).select(*schemas.TRANSACTION_COLUMNS)
+    typed = read_landed_decoded(spark, decoded_dir).select(*schemas.TRANSACTION_COLUMNS, "broker_time")
     alerts = alerts_from_transactions(typed, delay)
     writer = (
         alerts.writeStream.outputMode("append")
@@ -271,8 +285,8 @@ def read_published(spark: SparkSession, records_dir: str) -> DataFrame:
 
 def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:
     """Per micro-batch: rows read, rows held in join state, records dropped as too late by the
-    join (each counted once, though it is dropped from every part of the state), and the watermark in force. Built from the query's own progress reports (one small
-    row per batch). File sinks do not report the rows they write, so that is not included."""
+    join (each counted once, though it is dropped from every part of the state), alerts found, and the
+    watermark in force. Built from the query's own progress reports (one small row per batch)."""
     rows = []
     for item in progress:
         p = item if isinstance(item, dict) else json.loads(item.json)
@@ -283,17 +297,19 @@ def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:
                 int(p.get("numInputRows", 0)) // pairs.STREAM_READS,
                 int(sum(int(o.get("numRowsTotal", 0)) for o in ops)),
                 int(sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)) // pairs.STREAM_COPIES,
+                int(((p.get("observedMetrics") or {}).get("alerts") or {"n": 0})["n"]),
                 (p.get("eventTime") or {}).get("watermark"),
             )
         )
     schema = (
         "batch_id bigint, input_rows bigint, state_rows bigint, "
-        "rows_dropped_by_watermark bigint, watermark string"
+        "rows_dropped_by_watermark bigint, alerts bigint, watermark string"
     )
     return spark.createDataFrame(rows, schema).select(
         "batch_id",
         "input_rows",
         "state_rows",
         "rows_dropped_by_watermark",
+        "alerts",
         F.to_timestamp("watermark").alias("watermark"),
     )

@@ -15,6 +15,8 @@ QUERIES = {
     "fraud_alerts_history_and_feed": (feed_job.fraud_alerts_history_and_feed, reference_sql.FRAUD_ALERTS_HISTORY_AND_FEED),
     "fraud_alerts_lenient_ids": (feed_job.fraud_alerts_lenient_ids, reference_sql.FRAUD_ALERTS_LENIENT_IDS),
     "backfill_alerts_for_range": (backfill.backfill_alerts_for_range, reference_sql.BACKFILL_ALERTS_FOR_RANGE),
+    "fraud_cases": (batch.fraud_cases, reference_sql.FRAUD_CASES),
+    "compromise_points": (batch.compromise_points, reference_sql.COMPROMISE_POINTS),
     "interval_self_join": (batch.interval_self_join, reference_sql.INTERVAL_SELF_JOIN),
     "exclude_same_transaction": (batch.exclude_same_transaction, reference_sql.EXCLUDE_SAME_TRANSACTION),
     "exclude_same_location": (batch.exclude_same_location, reference_sql.EXCLUDE_SAME_LOCATION),

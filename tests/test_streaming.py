@@ -10,8 +10,8 @@ import pytest
 from builders import at, txn_id
 
 from atmguard import schemas
-from atmguard.operators import pairs
-from atmguard.plans import batch, feed_job
+from atmguard.operators import decode, pairs
+from atmguard.plans import batch, feed_job, repair
 from atmguard.streaming import detector
 
 # Invented rows: (id number, account, "HH:MM:SS"); every row is at a different place.
@@ -38,7 +38,7 @@ def _payload(n, account, clock):
 
 def _land_batches(spark, folder, batches, offset=0):
     for i, rows in enumerate(batches):
-        data = [(0, offset + 10 * i + j, None, _payload(*r), at("12:00:00")) for j, r in enumerate(rows)]
+        data = [(0, offset + 10 * i + j, None, _payload(*r), at(r[2])) for j, r in enumerate(rows)]
         spark.createDataFrame(data, schemas.RAW_MESSAGE).coalesce(1).write.mode("append").parquet(folder)
         time.sleep(0.05)
 
@@ -77,6 +77,38 @@ def test_watermark_decides_what_late_rows_can_match(spark, work_dir, delay, expe
     assert got_dropped == dropped
 
 
+def test_a_transaction_stamped_far_ahead_makes_nothing_late(spark, work_dir):
+    """Two messages that claim to be of another year (made up for the test) are paired with each other,
+    and so are all that come after them."""
+    landing = os.path.join(work_dir, "landing")
+    ahead = [
+        (0, n, None, _payload(n, "x", clock).replace("2024-", "2031-"), at("09:00:00")) for n, clock in ((20, "10:00:00"), (21, "10:05:00"))
+    ]
+    spark.createDataFrame(ahead, schemas.RAW_MESSAGE).coalesce(1).write.parquet(landing)
+    time.sleep(0.05)
+    _land_batches(spark, landing, BATCHES, offset=100)
+    source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+    alerts = detector.alerts_from_messages(source)
+    progress = detector.run_to_end(detector.start_file_sink(alerts, os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")))
+    found = _pairs_of(spark.read.parquet(os.path.join(work_dir, "sink")))
+    assert found == [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5), (20, 21)]
+    assert sum(r.alerts for r in detector.progress_summary(spark, progress).collect()) == len(found)
+
+
+def test_repair_adds_the_alerts_of_late_transactions_once(spark, work_dir):
+    landing, table = os.path.join(work_dir, "landing"), os.path.join(work_dir, "table")
+    _land_batches(spark, landing, BATCHES)
+    source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+    alerts = detector.alerts_from_messages(source, "10 minutes")
+    detector.run_to_end(detector.start_file_sink(alerts, f"{table}/{repair.LIVE}", os.path.join(work_dir, "ck")))
+    landed = decode.valid_transactions(decode.decode_transactions(spark.read.parquet(landing)))
+    for _ in range(2):
+        repair.append_missing_alerts(landed, table)
+        found = repair.read_alert_table(spark, table)
+        assert _pairs_of(found.filter("found_by = 'live'")) == [(1, 2), (2, 3), (5, 6), (6, 5)]
+        assert _pairs_of(found.filter("found_by = 'repair'")) == [(0, 1)]
+
+
 def test_restart_on_same_checkpoint_neither_loses_nor_repeats(spark, work_dir):
     landing = os.path.join(work_dir, "landing")
     sink, ck = os.path.join(work_dir, "sink"), os.path.join(work_dir, "ck")
