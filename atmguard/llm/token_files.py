@@ -8,6 +8,7 @@ Segments are written and read by separate tasks, so a lost task costs its own se
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -91,6 +92,7 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder for each Python worker, so that later tasks find the words it knows."""
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and threads cost more than they save
         _encoders[key] = WordEncoder(tokenizer_json)
     return _encoders[key]
 
