@@ -19,25 +19,51 @@ LEADING_WORDS = 3
 # so many different texts that hold it.
 MIN_SURROUNDINGS = 5
 TEXTS_PER_SURROUNDING = 4
+# How often lines are drawn to stand for a document; an odd number.
+DRAWS = 7
+# Documents that share a line with more than this part of their characters are copies.
+MOST_OF_TEXT = 0.75
 
 # A word with a digit in it.
 _VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
-def _surroundings(lines: Column) -> Column:
-    """A value that near copies of a document mostly share and other documents don't: the least hash of
-    its lines' first words."""
-    return F.array_min(F.transform(lines, lambda line: F.xxhash64(F.substring_index(line, " ", LEADING_WORDS))))
+def _line_values(lines: Column) -> Column:
+    """The different lines that are not blank, each with a ``value``, the hash of its first words."""
+    lines = F.filter(F.array_distinct(F.transform(lines, lambda line: F.trim(line))), lambda line: line != "")
+    return F.transform(
+        lines,
+        lambda line: F.named_struct(
+            F.lit("line"), F.xxhash64(line), F.lit("value"), F.xxhash64(F.substring_index(line, " ", LEADING_WORDS)), F.lit("n"), F.char_length(line)
+        ),
+    )
+
+
+def _drawn(values: str, draw: int) -> Column:
+    """The two lines that stand for a document in one draw. Long lines are drawn more often, and near copies
+    mostly get the same ones."""
+
+    def rank(x: Column) -> Column:
+        even = (F.shiftrightunsigned(F.xxhash64(x["value"], F.lit(draw)), 11) + 0.5) / 2.0**53
+        return F.named_struct(F.lit("rank"), -F.log(even) / x["n"], F.lit("line"), x["line"], F.lit("value"), x["value"])
+
+    return F.slice(F.sort_array(F.transform(values, rank)), 1, 2)
 
 
 def template_keys(documents: DataFrame) -> DataFrame:
     """One row for each line that is not blank: ``doc_id, place`` (from 0), ``templates`` (the keys of its two
-    templates), ``text_key`` and ``surroundings`` of its document."""
-    lines = F.split("text", "\n")
-    rows = documents.filter("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_key"), _surroundings(lines).alias("surroundings"), F.posexplode(lines).alias("place", "line")
+    templates), ``text_key`` and ``surroundings``: for each draw, a value for the rest of its document. A line
+    that is most of its document stands for itself."""
+    texts = documents.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.char_length("text").alias("n_chars"), F.split("text", "\n").alias("lines")
     )
-    rows = rows.withColumn("line", F.trim("line")).filter("line != ''")
+    # Drawn before the lines become rows, so once for each document.
+    drawn = texts.withColumn("values", _line_values(F.col("lines"))).withColumn("drawn", F.array(*[_drawn("values", i) for i in range(DRAWS)]))
+    rows = drawn.select("doc_id", "text_key", "n_chars", "drawn", F.posexplode("lines").alias("place", "line"))
+    rows = rows.withColumn("line", F.trim("line")).filter("line != ''").withColumn("line_key", F.xxhash64("line"))
+    others = F.transform("drawn", lambda two: F.when(F.get(two, F.lit(0))["line"] != F.col("line_key"), F.get(two, F.lit(0))["value"]).otherwise(F.get(two, F.lit(1))["value"]))
+    alone = F.char_length("line") > MOST_OF_TEXT * F.col("n_chars")
+    surroundings = F.when(alone, F.array_repeat("line_key", DRAWS)).otherwise(F.transform(others, lambda x: F.coalesce(x, "line_key")))
     masked = F.when(F.col("line").rlike(r"\d"), F.regexp_replace("line", _VARIABLE, "*")).otherwise(F.col("line"))
     rows = rows.withColumn("words", F.split(masked, " ")).withColumn("n", F.size("words"))
     half = F.ceil(F.greatest(F.lit(0), F.col("n") - LEADING_WORDS) / 2).cast("int")
@@ -45,20 +71,25 @@ def template_keys(documents: DataFrame) -> DataFrame:
     front = F.slice("words", F.lit(LEADING_WORDS + 1), half)
     back = F.slice("words", half + LEADING_WORDS + 1, F.col("n"))
     keys = F.array(F.xxhash64(F.lit("front"), *path, front), F.xxhash64(F.lit("back"), *path, back))
-    return rows.select("doc_id", "place", keys.alias("templates"), "text_key", "surroundings")
+    return rows.select("doc_id", "place", keys.alias("templates"), "text_key", surroundings.alias("surroundings"))
 
 
 def recurring_templates(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
-    """``template`` keys that recur across documents, from the rows of :func:`template_keys`."""
+    """``template`` keys that recur across documents, from the rows of :func:`template_keys`. The middle one of
+    the draws' counts is taken, so a few draws that hit another recurring line, or an edited line of copies,
+    do not matter."""
     found = lines.select(F.explode("templates").alias("template"), "surroundings", "text_key")
     often = found.groupBy("template").count().filter(F.col("count") >= min_surroundings).select("template")
     return (
         found.join(often, "template")
         .distinct()
-        .groupBy("template", "surroundings")
+        .select("template", F.posexplode("surroundings").alias("draw", "value"))
+        .groupBy("template", "draw", "value")
         .agg(F.count(F.lit(1)).alias("texts"))
-        .groupBy("template")
+        .groupBy("template", "draw")
         .agg(F.count(F.lit(1)).alias("places"), F.sum("texts").alias("texts"))
+        .groupBy("template")
+        .agg(F.median("places").alias("places"), F.max("texts").alias("texts"))
         .filter((F.col("places") >= min_surroundings) & (F.col("places") * TEXTS_PER_SURROUNDING >= F.col("texts")))
         .select("template")
     )

@@ -100,6 +100,14 @@ def test_recurring_lines_go_and_copied_documents_stay(documents):
     assert found[3].component == 7 and found[3].slot == 3
 
 
+def test_recurring_lines_go_whatever_their_hash(documents):
+    bodies = _sentences(12, 96)
+    notices = [f"{w} or later, all rights reserved by the makers" for w in ("Today", "Monday", "Spring", "Noon", "Dawn", "Winter", "Easter", "Night")]
+    texts = [f"{notices[i // 12]}\n\n{body}" for i, body in enumerate(bodies)]
+    found = line_templates.drop_recurring_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["\n" + body for body in bodies]
+
+
 # --- benchmark passages -------------------------------------------------------------------------
 
 
