@@ -3,8 +3,8 @@ geometric merges.
 
 Comparing every suffix of a corpus is not affordable, so each document is cut into runs of neighbouring
 strings that share their least hashed part (a minimizer). Equal strings always share it, wherever they
-stand. A run is indexed by that part first and by its whole text second, and sorted arrays of such
-entries take the place of suffix arrays: a new batch is sorted, and arrays of equal size are merged, so
+stand. That part chooses a run's place in the index, a hash of its whole text is its entry, and sorted arrays
+of such entries take the place of suffix arrays: a new batch is sorted, and arrays of equal size are merged, so
 an entry moves only a logarithmic number of times. Runs that are known as a whole need no further look.
 Only where texts with the same part differ, at the borders of copied passages, are single strings compared.
 """
@@ -27,10 +27,9 @@ PART_BYTES = 18
 # Bytes of text behind each index partition.
 PARTITION_BYTES = 16 << 20
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
-_CONTEXT = np.uint64((1 << 36) - 1)  # the bits of an entry that stand for the run's whole text
 
 _SLICE = "slice long, doc_ids binary, ends binary, data binary"
-_ENTRIES = "partition long, slice long, entries binary, firsts binary"
+_ENTRIES = "partition long, slice long, entries binary, firsts binary, keys binary"
 _ANSWERS = "partition long, slice long, known binary, unclear binary"
 
 
@@ -52,7 +51,7 @@ def _bytes_hash(eight: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 class _Slice:
     """Some documents in a row: ``documents`` are their places in ``doc_ids``, runs have the places of their
-    first and last string, their document and their entry."""
+    first and last string, their document, their entry (a hash of the whole text) and their key (one of the part)."""
 
     def __init__(self, row: dict, length: int):
         self.doc_ids, self.ends = _unpacked(row["doc_ids"], np.int64), _unpacked(row["ends"], np.int64)
@@ -85,7 +84,8 @@ class _Slice:
         context = _bytes_hash(self.eight, a, length) + mixed(_bytes_hash(self.eight, b, length) + (b - a).astype(np.uint64))
         key = mixed(least[begin])
         self.partition = (key >> np.uint64(32)).astype(np.int64)
-        self.entry = (key << np.uint64(36)) | (mixed(context) & _CONTEXT)
+        self.key = key.astype(np.uint32)  # its other half
+        self.entry = mixed(context)
 
     def strings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``at`` of all strings of some runs, and their documents."""
@@ -95,9 +95,10 @@ class _Slice:
 
 
 class _Distinct:
-    """The distinct entries of a slice by partition, each with the least document that has it."""
+    """The distinct entries of a slice by partition, each with the least document that has it, and with its
+    key if there are any."""
 
-    def __init__(self, part: _Slice, entry: np.ndarray, partition: np.ndarray, document: np.ndarray, partitions: int):
+    def __init__(self, part: _Slice, entry: np.ndarray, partition: np.ndarray, document: np.ndarray, partitions: int, key: np.ndarray | None = None):
         self.partition = partition % partitions
         ids = part.doc_ids[document]
         order = np.lexsort((ids, entry, self.partition))
@@ -107,12 +108,14 @@ class _Distinct:
         self.place = np.empty(len(order), np.int64)  # of each entry among the distinct ones
         self.place[order] = np.cumsum(new) - 1
         self.entries, self.firsts, self.spread = entry[new], ids[order][new], spread[new]
+        self.keys = np.zeros(len(self.entries), np.uint32) if key is None else key[order][new]
         self.later = ids > self.firsts[self.place]  # an earlier document of the slice has the same
 
     def rows(self, number: int) -> Iterator[dict]:
         found, at = np.unique(self.spread, return_index=True)
         for partition, a, b in zip(found.tolist(), at, [*at[1:], len(self.spread)], strict=False):
-            yield {"partition": partition, "slice": number, "entries": _packed(self.entries[a:b]), "firsts": _packed(self.firsts[a:b])}
+            columns = {"entries": self.entries, "firsts": self.firsts, "keys": self.keys}
+            yield {"partition": partition, "slice": number} | {name: _packed(values[a:b]) for name, values in columns.items()}
 
     def answered(self, answers: list[dict], what: str) -> np.ndarray:
         """What the index says of each entry of the slice."""
@@ -124,37 +127,40 @@ class _Distinct:
 
 
 class SuffixIndex:
-    """Sorted arrays of entries with the first document of each, the smallest array last."""
+    """Sorted arrays of entries with the first document and the key of each, the smallest array last."""
 
     def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.shared: np.ndarray | None = None  # which entries share their key, once that is asked
 
-    def add(self, entries: np.ndarray, firsts: np.ndarray) -> None:
+    def add(self, entries: np.ndarray, firsts: np.ndarray, keys: np.ndarray) -> None:
         """Adds a sorted batch and merges levels until each is more than twice as large as the next."""
-        self.levels.append((entries, firsts))
+        self.levels.append((entries, firsts, keys))
+        self.shared = None
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             self._merge_last()
 
     def _merge_last(self) -> None:
-        (a, a_first), (b, b_first) = self.levels.pop(), self.levels.pop()
-        entries, firsts = np.concatenate([a, b]), np.concatenate([a_first, b_first])
+        entries, firsts, keys = (np.concatenate(both) for both in zip(self.levels.pop(), self.levels.pop(), strict=True))
         order = np.argsort(entries, kind="stable")  # both halves are sorted
         entries, firsts = entries[order], firsts[order]
         new = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
-        self.levels.append((entries[new], np.minimum.reduceat(firsts, new)))
+        self.levels.append((entries[new], np.minimum.reduceat(firsts, new), keys[order[new]]))
 
     def scan(self, entries: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a sorted batch, which entries an earlier document has, and which of the others share their key
         with another text."""
         while len(self.levels) > 1:
             self._merge_last()
-        every, first = self.levels[0]
+        every, first, keys = self.levels[0]
+        if self.shared is None:
+            order = np.argsort(keys, kind="stable")
+            same = np.append(np.diff(keys[order]) == 0, False)
+            self.shared = np.empty(len(keys), bool)
+            self.shared[order] = same | np.append(False, same[:-1])
         at = np.searchsorted(every, entries)
         known = first[at] < firsts
-        key = every >> np.uint64(36)
-        same = np.append(key[1:] == key[:-1], False)
-        shared = same | np.append(False, same[:-1])
-        return known, shared[at] & ~known
+        return known, self.shared[at] & ~known
 
 
 def _look_up(entries: DataFrame) -> DataFrame:
@@ -164,7 +170,7 @@ def _look_up(entries: DataFrame) -> DataFrame:
         index, batches = SuffixIndex(), []
         for row in table.to_pylist():
             batches.append((row["slice"], _unpacked(row["entries"], np.uint64), _unpacked(row["firsts"], np.int64)))
-            index.add(*batches[-1][1:])
+            index.add(*batches[-1][1:], _unpacked(row["keys"], np.uint32))
         found = [(number, *index.scan(own, firsts)) for number, own, firsts in batches]
         return pa.table(
             {
@@ -208,13 +214,13 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 part = _Slice(row, length)
-                distinct = _Distinct(part, part.entry, part.partition, part.document, partitions)
+                distinct = _Distinct(part, part.entry, part.partition, part.document, partitions, part.key)
                 if len(part.entry):
                     yield pa.RecordBatch.from_pylist(list(distinct.rows(row["slice"])))
 
     def unclear_strings(part: _Slice, answers: list[dict]) -> tuple[np.ndarray, _Distinct, np.ndarray]:
         """Which runs an earlier document has, and the single strings of those that only it may settle."""
-        distinct = _Distinct(part, part.entry, part.partition, part.document, partitions)
+        distinct = _Distinct(part, part.entry, part.partition, part.document, partitions, part.key)
         known = distinct.later | distinct.answered(answers, "known")
         places, document = part.strings(np.flatnonzero(distinct.answered(answers, "unclear") & ~known))
         hashes = _bytes_hash(part.eight, part.at[places], length)

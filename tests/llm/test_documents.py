@@ -234,6 +234,13 @@ def test_repeated_spans_match_brute_force(documents):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == expected
 
 
+def test_texts_with_the_same_part_are_told_apart(documents):
+    # Made up for the test: two strings that begin alike and whose hashes agree in 36 bits.
+    texts = ["ejceabkmlorbriwqprdfhhklezqgsbjwwprybjzsnlwndtkqmj", "ejceabkmlorbriwqprmpcswvigdcaxwhfftyiqacqutflszqzz"]
+    found = repeated_spans.remove_repeats(documents(texts)).orderBy("doc_id").collect()
+    assert [bytes(r.kept).decode() for r in found] == texts
+
+
 # --- fingerprints -------------------------------------------------------------------------------
 
 
