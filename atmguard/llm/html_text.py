@@ -2,7 +2,8 @@
 
 Paragraphs give points for their length and commas to the elements that hold them, less with every
 level up, and an element loses what share of its text is links. The element with the most points
-is the article's container; its siblings that look like text of the same article are kept too.
+is the article's container, or the <article> or <main> around it; without these, its siblings that
+look like text of the same article are kept too.
 Menus, headers, footers, sidebars, notices, adverts, forms and comments never take part.
 """
 
@@ -31,6 +32,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 CONTAINERS = {"ul", "ol", "dl", "table", "body", "html"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CORE = {"article", "main", "h1"}
+WHOLE = {"article", "main"}
 # Never part of an article; a header inside an article is its title and stays.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 # Words in class names, ids and roles that mark the same things.
@@ -44,10 +46,10 @@ SIBLING_SHARE = 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "aside", "core", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "aside", "marked", "core", "prose", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: _Element | None, aside: bool):
-        self.tag, self.parent, self.aside, self.core = tag, parent, aside, False
+        self.tag, self.parent, self.aside, self.marked, self.core, self.prose = tag, parent, aside, aside, False, False
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def up(self) -> Iterator[_Element]:
@@ -61,7 +63,7 @@ def _is_aside(tag: str, attributes: str, inside: _Element) -> bool:
     if tag in ASIDE_TAGS:
         return True
     if tag == "header":
-        return not any(x.tag == "article" for x in inside.up())
+        return not any(x.tag in WHOLE for x in inside.up())
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
     return any(w in ASIDE_WORDS for m in _HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
@@ -139,9 +141,11 @@ def main_text(page: str | None) -> str:
         return ""
     for node, text, links in blocks:
         holders = [x for x in node.up() if x.tag not in INLINE]
+        prose = holders[0].tag in HEADINGS | {"p"}
         for x in holders:
             x.chars += len(text)
             x.link_chars += links
+            x.prose |= prose
         if holders[0].tag in ("p", "pre", "blockquote", "li", "td") and len(holders) > 1:
             holders = holders[1:]
         if node.tag not in HEADINGS:
@@ -151,13 +155,16 @@ def main_text(page: str | None) -> str:
     for x in elements:
         x.points *= 1 - x.link_chars / max(x.chars, 1)
     best = max((x for x in elements if x.chars), key=lambda x: x.points)
-    best = next((x for x in best.up() if x.tag == "article"), best)
+    best = next((x for x in best.up() if x.tag in WHOLE), best)
+    while best.tag not in WHOLE and best.parent and best.parent.chars == best.chars:  # nothing else in there
+        best = best.parent
 
     def same_article(x: _Element) -> bool:
-        """A sibling of the container that holds a heading, a paragraph or many points itself."""
-        return x.tag in HEADINGS | {"p"} and x.link_chars * 2 < x.chars or x.points >= SIBLING_SHARE * best.points > 0
+        """A sibling of the container that holds a heading or a paragraph with few links, or has many points
+        itself. The site's own header is none."""
+        return x.prose and not x.marked and x.link_chars * 2 < x.chars or x.points >= SIBLING_SHARE * best.points > 0
 
-    kept = {id(x) for x in elements if x is best or best.tag != "article" and x.parent is best.parent and same_article(x)}
+    kept = {id(x) for x in elements if x is best or best.tag not in WHOLE and x.parent is best.parent and same_article(x)}
     return "\n\n".join(text for node, text, _ in blocks if any(id(x) in kept for x in node.up()))
 
 

@@ -148,6 +148,14 @@ def test_main_text_of_a_page():
         assert html_text.main_text(page) == text
 
 
+def test_all_sections_of_an_article_are_kept():
+    body = "".join(f"<p>Paragraph {i}, with some text, and more of it.</p>" for i in range(20))
+    sections = f"<div><h1>Title</h1></div><div>{body}</div><div><p>Short last section.</p></div>"
+    for page in (f"<main>{sections}</main>", f"<body><header><h1>Site</h1></header><div>{sections}</div><div><a href=/>Next</a></div></body>"):
+        blocks = html_text.main_text(page).split("\n\n")
+        assert (len(blocks), blocks[0], blocks[-1]) == (22, "Title", "Short last section.")
+
+
 # --- near duplicates ----------------------------------------------------------------------------
 
 
