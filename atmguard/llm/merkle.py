@@ -1,7 +1,7 @@
 """Merkle-tree fingerprints of documents: equal roots mean equal texts, and the branches that
 differ show where two versions of a text were edited.
 
-The leaves are the clauses of a paragraph (a line), a paragraph's node is the digest of its leaves,
+The leaves are the clauses of a paragraph (a line), long ones in pieces, a paragraph's node is the digest of its leaves,
 a section is a run of paragraphs, and the root is the digest of the sections. The paragraphs set
 the section borders themselves (one in eight ends a section), so an insertion changes the section
 around it and leaves the others as they are.
@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from atmguard.llm.keyranges import range_of, sample_bounds
 
 PARAGRAPH_END = r"(?<=\n)"
-CLAUSE_END = r"(?<=[.,;:!?|] )"
+CLAUSE_END = r"(?<=[.,;:!?|।،؛؟] |[。，、；：！？])"
+# Longer clauses are cut behind one in so many different words, and what is still longer at this length.
+LEAF_CHARS = 100
+WORDS_PER_CUT = 8
 # A paragraph whose digest ends in one of these two of sixteen digits ends its section.
 SECTION_END_DIGITS = ["0", "8"]
 # Hex digits of each leaf that a fingerprint keeps; likeness compares leaves of two texts only.
@@ -26,6 +29,16 @@ def _node(children: Column) -> Column:
     return F.sha2(F.array_join(children, ","), 256)
 
 
+def _pieces(clause: Column) -> Column:
+    """The leaves of a clause. The words themselves set the cuts in a long one, so an edit moves only those
+    around it. A line break marks a cut; a clause has none but at its end."""
+    words = F.split(clause, r"(?<= )(?=\S)")
+    marked = F.transform(words, lambda word: F.when(F.pmod(F.xxhash64(word), F.lit(WORDS_PER_CUT)) == 0, F.concat(F.lit("\n"), word)).otherwise(word))
+    cut = F.split(F.array_join(marked, ""), r"(?<=.)(?=\n.)")
+    short = F.transform(cut, lambda piece: F.regexp_extract_all(piece, F.lit(f"(?s).{{1,{LEAF_CHARS}}}"), F.lit(0)))
+    return F.when(F.char_length(clause) > LEAF_CHARS, F.flatten(short)).otherwise(F.array(clause))
+
+
 def _section_ends(paragraphs: Column) -> Column:
     """Places (from 1) of the paragraphs that end a section; the last one always does."""
     places = F.sequence(F.lit(1), F.size(paragraphs))
@@ -42,7 +55,7 @@ def with_merkle_tree(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
     leaves, paragraphs, sections = f"{prefix}leaves", f"{prefix}paragraphs", f"{prefix}sections"
     by_paragraph = F.transform(
         F.split(F.coalesce(F.col(text), F.lit("")), PARAGRAPH_END),
-        lambda p: F.transform(F.split(p, CLAUSE_END), lambda clause: F.sha2(clause, 256)),
+        lambda p: F.transform(F.flatten(F.transform(F.split(p, CLAUSE_END), _pieces)), lambda piece: F.sha2(piece, 256)),
     )
     ends = F.col("_ends")
     return (

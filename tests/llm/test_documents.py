@@ -264,6 +264,19 @@ def test_fingerprints_follow_edits(documents):
     assert found[10].fingerprint == found[11].fingerprint and found[11].near_next == 1.0
 
 
+def test_texts_without_marks_stay_like_their_edited_versions(documents):
+    texts = [*_sentences(13, 4), "again " * 100, "字" * 300 + "符" * 300, "第一句话。" * 9 + "第二句话。" * 30]
+    found = merkle.fingerprints_after_edit(documents(texts)).collect()
+    assert all(r.near_edited > 0.2 for r in found)
+
+
+def test_an_insertion_leaves_other_leaves_alone(spark):
+    words = " ".join(_sentences(14, 6))
+    trees = merkle.with_merkle_tree(spark.createDataFrame([(words,), ("New words " + words,)], "text string"), "text")
+    one, other = (set(r.leaves) for r in trees.collect())
+    assert len(one) > 20 and len(one - other) <= 2
+
+
 def test_edited_paragraphs_are_located(spark):
     before = spark.createDataFrame([("a.\nb.\nc.\n", "a.\nB.\nc.\n")], "old string, new string")
     trees = merkle.with_merkle_tree(merkle.with_merkle_tree(before, "old", "old_"), "new", "new_")
