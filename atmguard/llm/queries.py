@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmguard.llm import decontamination, html_text, language_id, line_templates, merkle, near_duplicates, piece_scan, repeated_spans, sharding, token_files
+from atmguard.llm import (
+    centroids,
+    collocations,
+    decontamination,
+    html_text,
+    language_id,
+    line_templates,
+    merkle,
+    near_duplicates,
+    piece_scan,
+    quality_rules,
+    repeated_spans,
+    sharding,
+    token_files,
+)
 from atmguard.session import run_folder
 
 SHARDS = 8
@@ -89,3 +103,19 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from four fifths of them."""
     return language_id.predict_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality counts of all documents and whether they are kept, with cutoffs learned from the labels."""
+    judged = quality_rules.judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language in all documents."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in forty clusters, after five rounds."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
