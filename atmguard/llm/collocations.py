@@ -9,7 +9,8 @@ chunk in which it begins, so none counts twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -17,16 +18,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from atmguard.llm.textbytes import small_texts
+from atmguard.llm.textbytes import mixed, shingle_hashes, small_texts
 from atmguard.session import run_folder
 
 LONGEST = 3
 MIN_COUNT = 10
 # One word in so many begins a chunk.
-CHUNK_WORDS = 16
+CHUNK_WORDS = 32
 # Chunks whose phrases are counted together.
-DICTIONARY_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+# Size of the table of frequent pairs that every task gets: 16 MB whatever the corpus holds. If it fills up, more
+# rare phrases are counted, and the result is the same.
+PAIR_MARKS = 1 << 27
 UNKNOWN = "und"
 
 _BREAK = b"."
@@ -59,59 +64,111 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([langs, own, chunks], ["lang", "own", "chunk"])
 
 
-def count_phrases(lang: pa.Array, own: np.ndarray, chunk: pa.Array, times: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``lang, words, phrase, times`` of all phrases of up to :data:`LONGEST` words that begin among the own
-    words of the chunks, in a batch for each length. The empty phrase begins at every word."""
-    split = pc.split_pattern(chunk, " ")
-    ends = np.cumsum(pc.list_value_length(split).to_numpy())
-    words = split.flatten().dictionary_encode()
-    spelled, word = words.dictionary, words.indices.to_numpy()
-    stop = pc.index(spelled, pa.scalar(_BREAK.decode())).as_py()
-    mine = np.repeat(np.arange(len(own)), own)
-    at = np.arange(len(mine)) - np.repeat(np.cumsum(own) - own, own) + np.concatenate([[0], ends[:-1]])[mine]
-    inside = word[at] != stop
-    key = lang.dictionary_encode().indices.to_numpy().astype(np.int64)[mine]
-    for n in range(LONGEST + 1):
-        at, mine, key = at[inside], mine[inside], key[inside]
-        if n:
-            key = key * len(spelled) + word[at + n - 1]
-        _, one, key = np.unique(key, return_index=True, return_inverse=True)
-        total = np.zeros(len(one), np.int64)
-        np.add.at(total, key, times[mine])
-        parts = [spelled.take(pa.array(word[at[one] + i])) for i in range(n)]
-        phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(one))
-        columns = [lang.take(pa.array(mine[one])), pa.array(np.full(len(one), n, np.int32)), phrase, pa.array(total)]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "times"])
-        inside = at + n < ends[mine]
-        inside[inside] = word[at[inside] + n] != stop
-
-
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        held.clear()
-        yield from count_phrases(rows.column("lang"), rows.column("own").to_numpy(), rows.column("chunk"), rows.column("times").to_numpy())
-
-    for batch in batches:
-        if len(batch):
-            held.append(batch)
-        if sum(b.nbytes for b in held) > DICTIONARY_BYTES:
-            yield from counted()
-    if held:
-        yield from counted()
-
-
-def count_frequent(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+class _Dictionary:
+    """Chunks laid out word by word, and the places where phrases begin: each chunk's own words."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        split = pc.split_pattern(rows.column("chunk"), " ")
+        sizes = pc.list_value_length(split).to_numpy()
+        words = split.flatten().dictionary_encode()
+        own, lang = rows.column("own").to_numpy(), rows.column("lang").dictionary_encode()
+        self.langs, self.times = rows.column("lang"), rows.column("times").to_numpy()
+        self.lang = lang.indices.to_numpy().astype(np.int64)
+        self.spelled, self.word = words.dictionary, words.indices.to_numpy()
+        self.stop = pc.index(self.spelled, pa.scalar(_BREAK.decode())).as_py()
+        self.chunk = np.repeat(np.arange(len(own)), own)
+        self.ends = np.cumsum(sizes)
+        self.at = np.arange(len(self.chunk)) - np.repeat(np.cumsum(own) - own, own) + (self.ends - sizes)[self.chunk]
+        hashed = [np.fromiter(map(xxh3_64_intdigest, d.to_pylist()), np.uint64, len(d)) for d in (self.spelled, lang.dictionary)]
+        self.pairs = shingle_hashes(hashed[0][self.word] ^ mixed(hashed[1][np.repeat(self.lang, sizes)]), 2)
+
+    def goes_on(self, at: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+        """Whether there is another word of the same piece at each place."""
+        found = at < self.ends[chunk]
+        found[found] = self.word[at[found]] != self.stop
+        return found
+
+    def count_pairs(self) -> pa.RecordBatch:
+        """``pair`` (a hash of two words and their language) and ``times``."""
+        two = self.goes_on(self.at, self.chunk) & self.goes_on(self.at + 1, self.chunk)
+        pair, which = np.unique(self.pairs[self.at[two]].view(np.int64), return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(_sums(which, self.times[self.chunk[two]]))], ["pair", "times"])
+
+    def count_phrases(self, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``lang, words, phrase, times`` of the phrases of up to :data:`LONGEST` words all of whose pairs are in
+        ``frequent``, in a batch for each length. The empty phrase begins at every word."""
+        inside = self.goes_on(self.at, self.chunk)
+        at, chunk = self.at[inside], self.chunk[inside]
+        key = self.lang[chunk]
+        for n in range(LONGEST + 1):
+            if n:
+                key = key * len(self.spelled) + self.word[at + n - 1]
+            _, one, key = np.unique(key, return_index=True, return_inverse=True)
+            parts = [self.spelled.take(pa.array(self.word[at[one] + i])) for i in range(n)]
+            phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(one))
+            columns = [self.langs.take(pa.array(chunk[one])), pa.array(np.full(len(one), n, np.int32)), phrase, pa.array(_sums(key, self.times[chunk]))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "times"])
+            inside = self.goes_on(at + n, chunk)
+            if n:
+                inside[inside] = _holds(frequent, self.pairs[at[inside] + n - 1].view(np.int64))
+            at, chunk, key = at[inside], chunk[inside], key[inside]
+
+
+def _sums(which: np.ndarray, times: np.ndarray) -> np.ndarray:
+    total = np.zeros(which.max(initial=-1) + 1, np.int64)
+    np.add.at(total, which, times)
+    return total
+
+
+def _holds(marks: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    place = pairs & (PAIR_MARKS - 1)
+    return (marks[place >> 6] >> (place & 63) & 1).astype(bool)
+
+
+def _in_parts(count: Callable[[_Dictionary], Iterable[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Applies ``count`` to parts of the dictionary of about :data:`PART_BYTES`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch:
+                held.append(batch)
+            if held and (batch is None or sum(b.nbytes for b in held) > PART_BYTES):
+                rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held.clear()
+                yield from count(_Dictionary(rows))
+
+    return run
+
+
+def _frequent_pairs(dictionary: DataFrame, min_count: int) -> np.ndarray:
+    """A mark for each pair of words that occurs ``min_count`` times or more. Other pairs may share a mark."""
+    pairs = dictionary.mapInArrow(_in_parts(lambda d: [d.count_pairs()]), "pair long, times long")
+    place = F.col("pair").bitwiseAND(F.lit(PAIR_MARKS - 1))
+    often = pairs.groupBy("pair").agg(F.sum("times").alias("times")).filter(F.col("times") >= min_count)
+    marks = often.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, int(pair & 63))").alias("mark"))
+    found = marks.groupBy("word").agg(F.bit_or("mark").alias("mark")).toArrow()  # at most PAIR_MARKS / 64 rows
+    out = np.zeros(PAIR_MARKS // 64, np.int64)
+    out[found.column("word").to_numpy()] = found.column("mark").to_numpy()
+    return out
+
+
+def write_frequent(documents: DataFrame, folder: str, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang, words, phrase, times`` of the phrases of one to three words that occur ``min_count`` times or more
-    in the ``documents`` of a language (``text, lang``), and of the empty phrase, which stands for every word."""
+    in the ``documents`` of a language (``text, lang``), and of the empty phrase, which stands for every word.
+
+    Phrases with a rare pair of words in them are rare too, and most are. So pairs are counted by their hashes
+    first, and only phrases made of frequent pairs are spelled out and counted."""
+    spark = documents.sparkSession
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     chunks = texts.mapInArrow(_chunks, "lang string, own int, chunk string")
-    dictionary = chunks.groupBy("lang", "own", "chunk").agg(F.count(F.lit(1)).alias("times"))
-    phrases = dictionary.mapInArrow(_phrases, "lang string, words int, phrase string, times long")
+    chunks.groupBy("lang", "own", "chunk").agg(F.count(F.lit(1)).alias("times")).write.parquet(f"{folder}/dictionary")
+    dictionary = spark.read.parquet(f"{folder}/dictionary")
+    frequent = _frequent_pairs(dictionary, min_count)
+    phrases = dictionary.mapInArrow(_in_parts(lambda d: d.count_phrases(frequent)), "lang string, words int, phrase string, times long")
     counts = phrases.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
-    return counts.filter((F.col("times") >= min_count) | (F.col("words") == 0))
+    counts.filter((F.col("times") >= min_count) | (F.col("words") == 0)).write.parquet(f"{folder}/counts")
+    return spark.read.parquet(f"{folder}/counts")
 
 
 def _words(begin: int, n: int) -> Column:
@@ -147,10 +204,7 @@ def collocations(documents: DataFrame, top: int = 2_000, min_count: int = MIN_CO
     lower case, and phrases do not cross the marks ``.,;:!?`` or line ends. A null ``lang`` is ``und``; null and
     empty texts have no words. Equal scores go by count, then by the phrase's bytes.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "collocations")
-    count_frequent(documents, min_count).write.parquet(folder)
-    counts = spark.read.parquet(folder)
+    counts = write_frequent(documents, run_folder(documents.sparkSession, "collocations"), min_count)
     best = [F.desc("score"), F.desc("a"), "phrase"]
     found = _without_parts(_scored(counts)).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
     # Ranked in shares first, so that no task sorts all phrases of a language.

@@ -107,7 +107,7 @@ def test_collocations_equal_a_plain_count(spark, words, monkeypatch):
     texts = [*_texts(2, 60, words), *_texts(3, 5, words) * 4, *ODD]
     rows = [(t, ["en", "fr", None][i % 3]) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(t, lang, "x", 1) for t, lang in rows], "text string, lang string, phrase string, words int")
-    monkeypatch.setattr(collocations, "DICTIONARY_BYTES", 2000)
+    monkeypatch.setattr(collocations, "PART_BYTES", 2000)
     found = sorted(map(tuple, collocations.collocations(docs, 25, 3).collect()))
     assert found == _plain_collocations(rows, 25, 3) and found
     assert collocations.collocations(docs.limit(0)).count() == 0
