@@ -26,8 +26,10 @@ MAX_FALSE_REJECTION = 0.05
 MAX_FAILURE = 0.05
 # Share of the labelled documents that proposes cutoffs; the rest is the holdout.
 PROPOSING = 1 / 3
-# Cutoffs are proposed that so large a share of the good documents exceeds, for each signal alone.
-TAILS = [0.0005, 0.001, 0.002, 0.005, 0.01, 0.02]
+# Cutoffs are proposed so many times as far from the median of the good documents as their last percent begins.
+REACHES = [4, 3, 2, 1.5, 1.2, 1]
+# That distance is no less than this, so that a signal which few of the documents at hand show at all has some play.
+LEAST_REACH = 0.02
 
 UNKNOWN = "und"
 SYMBOLS = b"#*$%&|<>"
@@ -127,13 +129,14 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
         .write.parquet(f"{folder}/labelled")
     )
     labelled = spark.read.parquet(f"{folder}/labelled")
-    quantiles = [F.percentile_approx(F.col("signals")[i], [1 - t for t in TAILS], 10_000).alias(f"q{i}") for i in range(N_SIGNALS)]
-    by_tail = F.array(*[F.array(*[F.col(f"q{i}")[t] for i in range(N_SIGNALS)]) for t in range(len(TAILS))])
+    quantiles = [F.percentile_approx(F.col("signals")[i], [0.5, 0.99], 10_000).alias(f"q{i}") for i in range(N_SIGNALS)]
+    cutoff = lambda q, reach: q[0] + reach * F.greatest(q[1] - q[0], F.lit(LEAST_REACH))
+    by_reach = F.array(*[F.array(*[cutoff(F.col(f"q{i}"), reach) for i in range(N_SIGNALS)]) for reach in REACHES])
     (
         labelled.filter("proposes AND good")
         .groupBy("stratum")
         .agg(*quantiles)
-        .select("stratum", F.posexplode(by_tail).alias("step", "cutoffs"))
+        .select("stratum", F.posexplode(by_reach).alias("step", "cutoffs"))
         .write.parquet(f"{folder}/proposed")
     )
     proposed = spark.read.parquet(f"{folder}/proposed")
@@ -157,7 +160,7 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
     passed = tried.withColumn("passed", chance("k", "n") <= MAX_FAILURE / strata)
     steps = passed.groupBy("stratum").agg(
         F.min(F.when(~F.col("passed"), F.col("step"))).alias("failed"),
-        F.collect_list(F.struct("gain", (-F.col("step")).alias("order"), "cutoffs")).alias("steps"),  # one for each tail
+        F.collect_list(F.struct("gain", (-F.col("step")).alias("order"), "cutoffs")).alias("steps"),  # one for each reach
     )
     usable = F.filter("steps", lambda s: F.col("failed").isNull() | (-s["order"] < F.col("failed")))
     return steps.select("stratum", F.array_max(usable)["cutoffs"].alias("cutoffs")).filter("cutoffs IS NOT NULL")
