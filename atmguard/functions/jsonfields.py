@@ -66,21 +66,23 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _elements(opening: str, payload: Column, closing: str) -> Column:
-    """How many elements the array has that the brackets make of the payload; 0 if it is none."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit(opening), payload, F.lit(closing))), F.lit(0))
+def _elements(payload: Column, rest: str) -> Column:
+    """How many elements the array ``[payload rest]`` has; 0 if it is none."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit(f"{rest}]"))), F.lit(0))
 
 
 def is_one_object(payload: Column, corrupt: Column) -> Column:
     """The payload is one JSON object: it parsed, its text, without surrounding whitespace,
-    opens with ``{`` and closes with ``}``, and nothing else stands beside it. The parser stops
-    after the first object, so the payload is also read as the only element of an array."""
+    opens with ``{`` and closes with ``}``, and nothing else stands beside it.
+
+    The parser stops after the first object, so the payload is also read as the only element of an array, and
+    as the first of two. A payload that closes the array itself hides the second one."""
     trimmed = F.btrim(payload, F.lit(" \t\r\n"))
     return (
         payload.isNotNull()
         & corrupt.isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
-        & (_elements("[", payload, "]") == 1)
-        & (_elements("[[", payload, "]]") == 1)
+        & (_elements(payload, "") == 1)
+        & (_elements(payload, ",0") == 2)
     )

@@ -59,15 +59,19 @@ def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFram
     return read.select(*[F.col(c) for c in messages.columns], wire.alias(_WIRE))
 
 
-# Text of a number that a double may have rounded on its way here.
-_LONG_NUMBER = 16
+# Text of an amount that is right to the cent, although a bare number may have been rounded to a double before
+# it became text.
+_EXACT_AMOUNT = r"^-?([0-9]+|[0-9]{1,7}[.][0-9]{1,2})\z"
+_BARE_AMOUNT = r'"amount"\s*:\s*(-?[0-9.eE+-]+)'
 
 
 def _amount(payload: Column, text: Column) -> Column:
-    """The amount, exact also for long bare numbers: those are read again as decimals."""
-    exact = F.from_json(payload, "amount decimal(38,18)")["amount"].try_cast(schemas.AMOUNT)
-    plain = jf.number_text(text).try_cast(schemas.AMOUNT)
-    return F.when(plain.isNotNull() & (F.length(text) >= _LONG_NUMBER), F.coalesce(exact, plain)).otherwise(plain)
+    """The amount, rounded to cents from its own digits. Where the text may hide some, they are looked up in the
+    payload: the last bare amount with the value that was read."""
+    number = jf.number_text(text)
+    written = F.filter(F.regexp_extract_all(payload, F.lit(_BARE_AMOUNT), F.lit(1)), lambda x: x.try_cast("double") == number.try_cast("double"))
+    digits = F.when(number.rlike(_EXACT_AMOUNT), number).otherwise(F.coalesce(F.try_element_at(written, F.lit(-1)), number))
+    return digits.try_cast(schemas.AMOUNT)
 
 
 def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:

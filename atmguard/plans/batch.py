@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atmguard import schemas
-from atmguard.operators import decode, investigation, lateness, pairs, wire
+from atmguard.operators import areas, decode, investigation, lateness, machines, pairs, rings, wire
 from atmguard.session import run_folder
 from atmguard.sources import tables
 
@@ -43,6 +43,29 @@ def compromise_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return investigation.compromise_points(tables.read_history(spark, base_dir))
 
 
+def fraud_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts of the archive in rings that used the same machines at the same time."""
+    return rings.fraud_rings(tables.read_history(spark, base_dir))
+
+
+# --- accounts and machines ------------------------------------------------------------------
+
+
+def home_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usual areas of each account of the archive, and the places outside them."""
+    return areas.home_areas(tables.read_history(spark, base_dir))
+
+
+def machine_rate_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the rate of withdrawals of each machine of the archive changed most."""
+    return machines.rate_jumps(tables.read_history(spark, base_dir))
+
+
+def alerts_near_machines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts and victims around each machine of the archive."""
+    return machines.alerts_near_machines(tables.read_history(spark, base_dir))
+
+
 # --- candidate pairs and their audit views --------------------------------------------------
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmguard import schemas
-from atmguard.operators import decode, pairs, wire
+from atmguard.operators import decode, last_place, pairs, wire
 from atmguard.session import run_folder
 from atmguard.sources import tables
 
@@ -147,3 +147,24 @@ def valid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the transaction topic and returns its quarantine."""
     return read_quarantine(spark, land_transaction_topic(spark, base_dir))
+
+
+def last_known_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid message of the topic with the account's last transaction before it, in the archive or the topic."""
+    live = _read_status(spark, land_transaction_topic(spark, base_dir), VALID)
+    live = live.select("kafka_partition", "kafka_offset", *schemas.TRANSACTION_COLUMNS)
+    found = last_place.last_known_places(live, tables.read_history(spark, base_dir))
+    return found.select(
+        "kafka_partition",
+        "kafka_offset",
+        "account_id",
+        "prev_timestamp",
+        F.col("event_time").alias("later_timestamp"),
+        "distance_between_trxns_KM",
+        "minutes_difference",
+        "KMH_required",
+        "prev_transaction_id",
+        F.col("transaction_id").alias("later_transaction_id"),
+        "prev_transaction_location",
+        F.col("location").alias("later_transaction_location"),
+    )

@@ -34,6 +34,8 @@ CASES = [
     ("two_objects", BASE + BASE, "malformed_json"),
     ("two_elements", BASE + "," + BASE, "malformed_json"),
     ("text_with_brace_behind", BASE + " oops }", "malformed_json"),
+    ("closes_the_array", BASE + "]]}", "malformed_json"),
+    ("closes_the_array_with_text", BASE + "]] oops }", "malformed_json"),
     ("closed_brackets_between", BASE + "],[" + BASE, "malformed_json"),
     ("line_break_after_id", payload(transaction_id="00000000-0000-4000-8000-00000000000a\n"), "bad_transaction_id"),
     ("line_break_after_lat", payload(location={"lat": "50.0\n", "lon": "-2.0"}), "bad_location"),
@@ -149,3 +151,24 @@ def test_long_amounts_are_exact(spark):
     quoted = payload(amount="-1234567890123456.785")
     found = [r.amount for r in decode.decode_transactions(messages(spark, [bare, quoted])).orderBy("kafka_offset").collect()]
     assert found == [decimal.Decimal("1234567890123456.78"), decimal.Decimal("-1234567890123456.79")]
+
+
+@pytest.mark.parametrize("quote", ["", '"'])
+def test_amounts_are_rounded_from_their_own_digits(spark, quote):
+    amounts = {
+        "999999999999999.99": "999999999999999.99",
+        "9999999999999999.99": "9999999999999999.99",
+        "9999999999999999.994": "9999999999999999.99",
+        "9999999999999999.995": None,
+        "0.00499999999999999999999": "0.00",
+        "0.005": "0.01",
+        "-1.005": "-1.01",
+        "5e-3": "0.01",
+        "1e400": None,
+        "123456789.125": "123456789.13",
+        "12345678901234567": None,
+    }
+    texts = [BASE.replace('"amount": 60', f'"x": {{"amount": 7}}, "amount": {quote}{a}{quote}') for a in amounts]
+    rows = decode.decode_transactions(messages(spark, texts)).orderBy("kafka_offset").collect()
+    assert [r.amount for r in rows] == [a and decimal.Decimal(a) for a in amounts.values()]
+    assert [r.reject_reason for r in rows] == [None if a else "bad_amount" for a in amounts.values()]

@@ -100,13 +100,13 @@ def test_alert_decoder_rejects_bad_messages(spark):
     quoted_number = json.dumps({**obj, "distance_between_trxns_KM": "12.5"})
     fractional_gap = json.dumps({**obj, "millisecond_difference": 12.5})
     extra = json.dumps({**obj, "kmhrequired": 1.0})
-    rows = [good, bad_time, quoted_number, fractional_gap, extra, None, "", good[:30]]
+    rows = [good, bad_time, quoted_number, fractional_gap, extra, None, "", good[:30], good + "]]}", good + "]] oops }"]
     msgs = spark.createDataFrame(
         [(0, i, None, p, dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)) for i, p in enumerate(rows)],
         schemas.RAW_MESSAGE,
     )
     d = wire.decode_alerts(msgs).orderBy("kafka_offset").collect()
-    assert [r.reject_reason is None for r in d] == [True, False, False, False, True, False, False, False]
+    assert [r.reject_reason is None for r in d] == [True, False, False, False, True, False, False, False, False, False]
 
 
 def test_alert_decoder_reads_special_numbers_and_rejects_quoted_places(spark):
