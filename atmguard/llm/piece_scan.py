@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmguard.llm.textbytes import WordIds, small_texts
+from atmguard.llm.textbytes import WordIds, in_a_row, small_texts
 from atmguard.session import run_folder
 
 # Texts up to this length are searched in one go; cutting a text costs about as much as searching it.
@@ -71,7 +71,7 @@ class Pieces:
         texts = dict(zip(self.bytes.values(), (bytes([b]) for b in self.bytes), strict=True))
         texts.update((i, p.encode()) for p, (i, _) in self.table.items())
         self.spelled = pa.array([texts.get(i, b"") for i in ids], pa.large_binary())
-        self.texts = WordIds(_word_begins, lambda words: [self.best(w)[1] for w in words])
+        self.texts = WordIds(_word_begins, lambda words: in_a_row([self.best(w)[1] for w in words]))
 
     def _spelled(self, character: str) -> tuple[int, list[int]]:
         """Score and ids of a character that has no piece."""
@@ -234,7 +234,9 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
     own = F.expr("substring(text, enter + 1, border + leave - enter)").alias("text")
     traced = chunks.join(borders, ["doc_id", "chunk"]).select("doc_id", "chunk", own).mapInArrow(trace, "doc_id long, chunk long, ids array<int>")
     joined = traced.groupBy("doc_id").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
-    return texts.filter(~long_text).mapInArrow(encode, "doc_id long, ids array<int>").union(joined)
+    # Kept, because encoding is the costly step, and so that no task needs a second Python process for what follows.
+    texts.filter(~long_text).mapInArrow(encode, "doc_id long, ids array<int>").union(joined).write.parquet(f"{folder}/ids")
+    return spark.read.parquet(f"{folder}/ids")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:

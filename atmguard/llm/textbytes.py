@@ -32,32 +32,56 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def spans(ids: np.ndarray, at: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen spans of ``ids`` in a row, and where each begins, with the end at last. Span i reaches from
+    ``at[i]`` to ``at[i + 1]``."""
+    lengths = (at[which + 1] - at[which]).astype(np.int32)
+    upto = np.zeros(len(which) + 1, np.int64)
+    lengths.cumsum(out=upto[1:])
+    places = np.repeat(at[which] - upto[:-1], lengths)
+    places += np.arange(len(places))
+    return ids[places], upto
+
+
+def in_a_row(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists, and where each list's begin, with the end at last."""
+    at = np.zeros(len(lists) + 1, np.int64)
+    np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)), out=at[1:])
+    return np.fromiter(chain.from_iterable(lists), np.uint32, at[-1]), at
+
+
 class WordIds:
     """The ids of texts whose ids are those of their words: each word is encoded once and kept for the texts
     that follow. ``cut`` tells for each byte whether a word begins there, and ``encode`` gives the ids of new
-    words."""
+    words, as :func:`in_a_row` does. When too many words are known, those that came only once are forgotten."""
 
-    MAX_WORDS = 400_000
+    MAX_WORDS = 250_000
 
-    def __init__(self, cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.cut, self.encode = cut, encode
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.at, self.seen = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        keep = np.flatnonzero(self.seen > 1)
+        if len(keep) > self.MAX_WORDS // 2:
+            keep = np.sort(np.argsort(-self.seen, kind="stable")[: self.MAX_WORDS // 2])
+        words = list(self.known)
+        self.known = {words[place]: i for i, place in enumerate(keep.tolist())}
+        self.ids, self.at = spans(self.ids, self.at, keep)
+        self.seen = self.seen[keep] // 2
 
     def _places(self, words: list[str]) -> np.ndarray:
+        if len(self.known) > self.MAX_WORDS:
+            self._forget_rare()
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.MAX_WORDS:
-            self._forget()
-            new = words
-        found = self.encode(new)
-        ends = self.at[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.at = np.concatenate([self.at, ends])
+        ids, at = self.encode(new)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.ids, self.at = np.concatenate([self.ids, ids]), np.concatenate([self.at, self.at[-1] + at[1:]])
+        self.seen = np.concatenate([self.seen, np.zeros(len(new), np.int32)])
+        places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.seen[places] += 1
+        return places
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the end at last."""
@@ -68,13 +92,9 @@ class WordIds:
         word_at = np.flatnonzero(begins)
         buffers = [None, pa.py_buffer(word_at), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(word_at) - 1, buffers).dictionary_encode()
-        place, word = self._places(words.dictionary.to_pylist()), words.indices.to_numpy()
-        lengths = (self.at[place + 1] - self.at[place]).astype(np.int32)[word]
-        upto = np.zeros(len(word) + 1, np.int64)
-        lengths.cumsum(out=upto[1:])
-        places = np.repeat(self.at[place][word] - upto[:-1], lengths)
-        places += np.arange(len(places))
-        return self.ids[places], upto[np.searchsorted(word_at, offsets)]
+        place = self._places(words.dictionary.to_pylist())
+        ids, upto = spans(self.ids, self.at, place[words.indices.to_numpy()])
+        return ids, upto[np.searchsorted(word_at, offsets)]
 
 
 # Lower case for A to Z, every other byte as it is.

@@ -9,12 +9,12 @@ Segments are written and read by separate tasks, so a lost task costs its own se
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema as to_spark_schema
 
 from atmguard.llm import rans
-from atmguard.llm.textbytes import WordIds, small_texts
+from atmguard.llm.textbytes import WordIds, in_a_row, small_texts, spans
 
 # A segment ends with the document that fills it.
 SEGMENT_IDS = 1 << 21
@@ -58,26 +58,39 @@ def _word_begins(data: np.ndarray) -> np.ndarray:
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins letters with the marks behind
-    them, so that each word can be encoded once. Words of Latin letters skip the search for such borders."""
+    them, so that each word can be encoded once. Words of Latin letters skip the search for such borders, and
+    many of them are encoded at once: each ends with a token that ends words."""
 
-    _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    _LETTERS = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+    WORDS_AT_ONCE = 64
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.normalizer = normalizers.Lowercase()
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_only])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.words = WordIds(_word_begins, self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        bare = [w.rstrip(" \n").lower() for w in words]
-        plain = list({w for w in bare if self._LETTERS.fullmatch(w)})
-        found = {w: e.ids for w, e in zip(plain, self.letters.encode_batch_fast(plain, add_special_tokens=False), strict=True)}
-        other = [w for w, b in zip(words, bare, strict=True) if b not in found]
-        rest = iter(self.tokenizer.encode_batch_fast(other, add_special_tokens=False))
-        return [found[b] if b in found else next(rest).ids for b in bare]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        bare = pc.utf8_rtrim(pa.array(words, pa.large_string()), " \n")
+        plain = pc.match_substring_regex(bare, self._LETTERS)
+        letters, other = pc.utf8_lower(bare.filter(plain)).dictionary_encode(), bare.filter(pc.invert(plain))
+        count = len(letters.dictionary)
+        names = letters.dictionary.to_pylist()
+        joined = [" ".join(names[i : i + self.WORDS_AT_ONCE]) for i in range(0, count, self.WORDS_AT_ONCE)]
+        ids, _ = in_a_row([e.ids for e in self.letters.encode_batch_fast(joined, add_special_tokens=False)])
+        more, at = in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(other.to_pylist(), add_special_tokens=False)])
+        at = np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1, len(ids) + at[1:]])
+        which, is_plain = np.empty(len(words), np.int64), plain.to_numpy(zero_copy_only=False)
+        which[is_plain] = letters.indices.to_numpy()
+        which[~is_plain] = count + np.arange(len(other))
+        return spans(np.concatenate([ids, more]), at, which)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, each followed by ``end_id``, and the number of each."""
