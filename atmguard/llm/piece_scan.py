@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmguard.llm.textbytes import WordIds, in_a_row, small_texts
+from atmguard.llm.textbytes import WordIds, give_back_memory, in_a_row, small_texts
 from atmguard.session import run_folder
 
 # Texts up to this length are searched in one go; cutting a text costs about as much as searching it.
@@ -196,6 +196,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
         for batch in batches:
             for some in small_texts(batch, "text"):
                 yield _with_ids([some.column("doc_id")], ["doc_id"], *_pieces(model).encode(some.column("text")))
+        give_back_memory()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = _pieces(model).longest - 1
@@ -210,6 +211,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
         for batch in batches:
             found = [_pieces(model).transfer(t.as_py(), b.as_py()).tobytes() for t, b in zip(batch.column("text"), batch.column("border"), strict=True)]
             yield batch.append_column("transfer", pa.array(found, pa.binary()))
+        give_back_memory()
 
     def scan(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
@@ -222,6 +224,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
         for batch in batches:
             keys = [batch.column("doc_id"), batch.column("chunk")]
             yield _with_ids(keys, ["doc_id", "chunk"], *_pieces(model).encode(batch.column("text")))
+        give_back_memory()
 
     folder = run_folder(spark, "pieces")
     chunks = texts.filter(long_text).mapInArrow(cut, "doc_id long, chunk long, border long, text string")
@@ -246,5 +249,6 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             texts = pc.utf8_slice_codeunits(_pieces(model).decode(batch.column("ids")), 1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts.cast(pa.string())], ["doc_id", "ids", "text"])
+        give_back_memory()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

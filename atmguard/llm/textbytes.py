@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -13,6 +14,15 @@ import pyarrow.compute as pc
 GROUP_BYTES = 4 << 20
 
 
+def give_back_memory() -> None:
+    """Returns what this process no longer uses to the system. Python workers wait for further tasks for a while,
+    also for those of stages that need the memory elsewhere."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Linux only
+    if trim:
+        trim(0)
+
+
 def small_texts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in order, in slices of about :data:`GROUP_BYTES` of text."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema as to_spark_schema
 
 from atmguard.llm import rans
-from atmguard.llm.textbytes import WordIds, in_a_row, small_texts, spans
+from atmguard.llm.textbytes import WordIds, give_back_memory, in_a_row, small_texts, spans
 
 # A segment ends with the document that fills it.
 SEGMENT_IDS = 1 << 21
@@ -154,6 +154,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
                     ids, doc_ids, lengths = [], [], []
         if ids:
             yield segment()
+        give_back_memory()
 
     (
         documents.select("doc_id", "text")
