@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)""", re.S)
 _HINTS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 # Elements whose content is not markup, or not shown.
@@ -42,6 +42,12 @@ ASIDE_WORDS = set(
     "pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside those. Inside an article, a name with any other word is taken for the article's own, such
+# as "share-price".
+NEUTRAL_WORDS = set(
+    "area article bar block body bottom box button buttons card container content entry form group header icons inline inner item items "
+    "left link links list main page panel post posts right row section site slot stories thread title top unit wrap wrapper".split()
+)
 SIBLING_SHARE = 0.2
 
 
@@ -66,7 +72,10 @@ def _is_aside(tag: str, attributes: str, inside: _Element) -> bool:
         return not any(x.tag in WHOLE for x in inside.up())
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    return any(w in ASIDE_WORDS for m in _HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
+    names = [re.findall(r"[a-z]+", name) for m in _HINTS.finditer(attributes) for name in m[1].lower().split()]
+    if any(x.tag in WHOLE for x in inside.up()):
+        names = [words for words in names if ASIDE_WORDS | NEUTRAL_WORDS >= set(words)]
+    return any(w in ASIDE_WORDS for words in names for w in words)
 
 
 def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
