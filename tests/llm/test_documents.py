@@ -305,9 +305,9 @@ def test_texts_without_letters_have_no_language(spark):
 # --- odd and empty tables -----------------------------------------------------------------------
 
 
-@pytest.mark.parametrize("name", [n for n in dir(queries) if n.startswith(("document", "page", "benchmark")) and callable(getattr(queries, n))])
+@pytest.mark.parametrize("name", [n for n in dir(queries) if n.startswith(("document", "page", "benchmark", "phrase", "vector")) and callable(getattr(queries, n))])
 def test_queries_take_empty_tables(spark, data_root, work_dir, name):
-    for table in ("documents", "pages", "benchmark"):
+    for table in ("documents", "pages", "benchmark", "labels", "embeddings"):
         spark.read.parquet(os.path.join(data_root, "odd", f"{table}.parquet")).limit(0).write.parquet(f"{work_dir}/{table}.parquet")
     assert getattr(queries, name)(spark, work_dir).count() == 0
 
