@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -50,23 +51,32 @@ def _matches(item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free:
     return found
 
 
+def _free_parts(free: np.ndarray) -> list[tuple[int, int]]:
+    """Where each stretch of free words begins and ends."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8))).tolist()
+    return list(zip(edges[::2], edges[1::2], strict=True))
+
+
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, shortest: int = SHORTEST_TILE) -> list[tuple[int, int, int]]:
     """Tiles of at least ``shortest`` equal words as (place in the item, place in the document, words), in
-    the order of the item. Longer matches are marked first, of equal ones the first in the item and then
-    in the document."""
+    the order of the item. The longest match of free words is always marked next, of equal ones the first in
+    the item and then in the document."""
     item_free, doc_free, tiles = np.ones(len(item), bool), np.ones(len(doc), bool), []
     length = max(shortest, min(LONGEST_START, len(item)))
-    while length <= len(item):
-        marked = False
-        for n, i, d in sorted(_matches(item, item_free, doc, doc_free, length), key=lambda m: (-m[0], m[1], m[2])):
-            if item_free[i : i + n].all() and doc_free[d : d + n].all():
-                item_free[i : i + n] = doc_free[d : d + n] = False
-                tiles.append((i, d, n))
-                marked = True
-        if not marked:  # else what is left of matches that overlapped a tile may still be long enough
-            if length == shortest:
-                break
-            length = max(shortest, length // 2)
+    while len(item) >= length >= shortest:
+        waiting = [(-n, i, d) for n, i, d in _matches(item, item_free, doc, doc_free, length)]
+        heapify(waiting)
+        while waiting:
+            n, i, d = heappop(waiting)
+            free = item_free[i : i - n] & doc_free[d : d - n]
+            if free.all():
+                item_free[i : i - n] = doc_free[d : d - n] = False
+                tiles.append((i, d, -n))
+                continue
+            for a, b in _free_parts(free):  # what a tile left of this match waits for its turn
+                if b - a >= length:
+                    heappush(waiting, (a - b, i + a, d + a))
+        length = max(shortest, length // 2) if length > shortest else 0
     return sorted(tiles)
 
 

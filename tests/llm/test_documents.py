@@ -123,15 +123,31 @@ def test_benchmark_passages_are_found_whole_and_rearranged(spark, documents):
     assert decontamination.find_leaks(documents(texts), benchmark.limit(0)).count() == 0
 
 
-def test_tiles_do_not_overlap():
+def _tiles_by_force(item, doc, shortest):
+    item, doc, tiles = list(item), list(doc), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while i + n < len(item) and d + n < len(doc) and item[i + n] is not None and item[i + n] == doc[d + n]:
+                    n += 1
+                best = min(best, (-n, i, d))
+        n, i, d = -best[0], best[1], best[2]
+        if n < shortest:
+            return sorted(tiles)
+        tiles.append((i, d, n))
+        item[i : i + n] = doc[d : d + n] = [None] * n
+
+
+def test_tiles_equal_plain_greedy_ones():
     rng = np.random.default_rng(4)
-    for _ in range(30):
-        item, doc = (rng.integers(0, 3, n).astype(np.uint64) for n in rng.integers(1, 60, 2))
-        tiles = decontamination.greedy_tiles(item, doc, 3)
-        for side in (0, 1):
-            covered = [k for t in tiles for k in range(t[side], t[side] + t[2])]
-            assert len(covered) == len(set(covered))
-        assert all(n >= 3 and (item[i : i + n] == doc[d : d + n]).all() for i, d, n in tiles)
+    for case in range(150):
+        item, doc = (rng.integers(0, 2 + case % 4, n).astype(np.uint64) for n in rng.integers(1, 45, 2))
+        if case % 3 == 0:  # the document repeats parts of the item, so matches are long and overlap
+            cuts = rng.integers(0, len(item), 6)
+            doc = np.concatenate([item[min(a, b) : max(a, b) + 1] for a, b in zip(cuts[::2], cuts[1::2], strict=True)])
+        assert decontamination.greedy_tiles(item, doc, 3) == _tiles_by_force(item.tolist(), doc.tolist(), 3)
 
 
 # --- page text ----------------------------------------------------------------------------------
