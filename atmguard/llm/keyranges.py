@@ -6,12 +6,19 @@ from bisect import bisect_left
 from collections import Counter
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Expected sample rows behind each boundary. The sample's size depends on the number of ranges
-# only, so it stays small whatever the table holds.
+# Expected sample rows behind each boundary, and the most ranges. Together they limit what is sent to the
+# driver, whatever the table holds.
 SAMPLES_PER_RANGE = 64
+MAX_RANGES = 1024
+
+
+def default_ranges(spark: SparkSession) -> int:
+    """One range for each shuffle partition, up to :data:`MAX_RANGES`. Beyond that, ranges grow with the
+    table; a task sorts its range's narrow rows on disk if need be."""
+    return min(MAX_RANGES, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def hashed_fraction(*cols: Column) -> Column:
@@ -22,12 +29,14 @@ def hashed_fraction(*cols: Column) -> Column:
 
 def sample_bounds(df: DataFrame, key: str, weight: str, tie: str, ranges: int) -> list[int]:
     """``ranges - 1`` ascending boundaries of the integer column ``key`` that cut the table into
-    ranges of near equal total ``weight``.
+    ranges of near equal total ``weight``. More than :data:`MAX_RANGES` ranges are an error.
 
     A row is drawn with a probability proportional to its weight, and stands for the weight of
     the rows that were not drawn. A key that holds more than one range's share comes out as a
     boundary more than once; :func:`range_of` deals its rows over all of those ranges.
     """
+    if ranges > MAX_RANGES:
+        raise ValueError(f"no more than {MAX_RANGES} ranges")
     total = df.agg(F.sum(weight)).first()[0]
     if not total or ranges < 2:
         return []

@@ -1,10 +1,11 @@
 """Dropping lines that recur across documents, by a log-template tree of fixed depth.
 
-A line's path in the tree is its number of words, its leading words, and one half of the words after
-them; the other half is the template's variable part. Words with digits are variable everywhere. Each
-line so belongs to two templates, and a line that comes back with other names, dates or counts in it
-shares one of them. A template is boilerplate when it turns up in many documents that have little else
-in common; lines that recur because whole documents were copied are left for near-duplicate detection.
+A line's path in the tree is its number of words and its leading words; words with digits are variable
+everywhere. Different lines at the end of one path are compared place by place: a word that few of them have
+there, while they agree elsewhere, is a variable field. So a notice that comes back with other names, dates or
+counts in it, wherever they stand, is one template. A template is boilerplate when it turns up in many documents
+that have little else in common; lines that recur because whole documents were copied are left for
+near-duplicate detection.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from atmguard.session import run_folder
 
 LEADING_WORDS = 3
+# A word is variable if so many times more lines agree with its line in another place. At least half of the words
+# behind the leading ones are never variable.
+FIELD_RATIO = 4
 # A recurring template is found in at least so many different surroundings, and in one for every
 # so many different texts that hold it.
 MIN_SURROUNDINGS = 5
@@ -50,38 +54,54 @@ def _drawn(values: str, draw: int) -> Column:
     return F.slice(F.sort_array(F.transform(values, rank)), 1, 2)
 
 
-def template_keys(documents: DataFrame) -> DataFrame:
-    """One row for each line that is not blank: ``doc_id, place`` (from 0), ``templates`` (the keys of its two
-    templates), ``text_key`` and ``surroundings``: for each draw, a value for the rest of its document. A line
-    that is most of its document stands for itself."""
+def _on_path(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``line`` that is not blank, and its ``words`` without variable ones, ``path`` and ``line_key``."""
+    rows = rows.withColumn("line", F.trim("line")).filter("line != ''")
+    masked = F.when(F.col("line").rlike(r"\d"), F.regexp_replace("line", _VARIABLE, "*")).otherwise(F.col("line"))
+    rows = rows.withColumn("words", F.split(masked, " "))
+    path = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
+    return rows.withColumn("path", path).withColumn("line_key", F.xxhash64("words"))
+
+
+def document_lines(documents: DataFrame) -> DataFrame:
+    """One row for each line that is not blank: ``doc_id, place`` (from 0), ``path`` and ``line_key`` (equal for
+    equal lines but for words with digits), ``text_key`` and ``surroundings``: for each draw, a value for the rest
+    of its document. A line that is most of its document stands for itself."""
     texts = documents.filter("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.char_length("text").alias("n_chars"), F.split("text", "\n").alias("lines")
     )
     # Drawn before the lines become rows, so once for each document.
     drawn = texts.withColumn("values", _line_values(F.col("lines"))).withColumn("drawn", F.array(*[_drawn("values", i) for i in range(DRAWS)]))
-    rows = drawn.select("doc_id", "text_key", "n_chars", "drawn", F.posexplode("lines").alias("place", "line"))
-    rows = rows.withColumn("line", F.trim("line")).filter("line != ''").withColumn("line_key", F.xxhash64("line"))
-    others = F.transform("drawn", lambda two: F.when(F.get(two, F.lit(0))["line"] != F.col("line_key"), F.get(two, F.lit(0))["value"]).otherwise(F.get(two, F.lit(1))["value"]))
+    rows = _on_path(drawn.select("doc_id", "text_key", "n_chars", "drawn", F.posexplode("lines").alias("place", "line")))
+    own = F.xxhash64("line")
+    others = F.transform("drawn", lambda two: F.when(F.get(two, F.lit(0))["line"] != own, F.get(two, F.lit(0))["value"]).otherwise(F.get(two, F.lit(1))["value"]))
     alone = F.char_length("line") > MOST_OF_TEXT * F.col("n_chars")
-    surroundings = F.when(alone, F.array_repeat("line_key", DRAWS)).otherwise(F.transform(others, lambda x: F.coalesce(x, "line_key")))
-    masked = F.when(F.col("line").rlike(r"\d"), F.regexp_replace("line", _VARIABLE, "*")).otherwise(F.col("line"))
-    rows = rows.withColumn("words", F.split(masked, " ")).withColumn("n", F.size("words"))
-    half = F.ceil(F.greatest(F.lit(0), F.col("n") - LEADING_WORDS) / 2).cast("int")
-    path = [F.col("n"), F.slice("words", 1, LEADING_WORDS)]
-    front = F.slice("words", F.lit(LEADING_WORDS + 1), half)
-    back = F.slice("words", half + LEADING_WORDS + 1, F.col("n"))
-    keys = F.array(F.xxhash64(F.lit("front"), *path, front), F.xxhash64(F.lit("back"), *path, back))
-    return rows.select("doc_id", "place", keys.alias("templates"), "text_key", surroundings.alias("surroundings"))
+    surroundings = F.when(alone, F.array_repeat(own, DRAWS)).otherwise(F.transform(others, lambda x: F.coalesce(x, own)))
+    return rows.select("doc_id", "place", "path", "line_key", "text_key", surroundings.alias("surroundings"))
+
+
+def merge_similar(lines: DataFrame) -> DataFrame:
+    """``line_key`` and ``template`` of different lines (``path, line_key, words``), the latter equal for lines
+    that differ in variable fields only."""
+    placed = lines.select("path", "line_key", F.posexplode("words").alias("at", "word"))
+    agreeing = placed.groupBy("path", "at", "word").count().filter("count > 1")
+    counted = placed.join(agreeing, ["path", "at", "word"], "left").filter(F.col("at") >= LEADING_WORDS)
+    word = F.struct("at", "word", F.coalesce("count", F.lit(1)).alias("lines"))
+    whole = counted.groupBy("path", "line_key").agg(F.sort_array(F.collect_list(word)).alias("words"))  # one line's words
+    counts = F.sort_array("words.lines", asc=False)
+    least = F.least(F.get(counts, F.ceil(F.size("words") / 2).cast("int") - 1), F.ceil(F.get(counts, F.lit(0)) / FIELD_RATIO))
+    fixed = F.filter("words", lambda w: w["lines"] >= F.col("least"))
+    return whole.withColumn("least", least).select(
+        "line_key", F.xxhash64("path", F.transform(fixed, lambda w: F.struct(w["at"], w["word"]))).alias("template")
+    )
 
 
 def recurring_templates(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
-    """``template`` keys that recur across documents, from the rows of :func:`template_keys`. The middle one of
-    the draws' counts is taken, so a few draws that hit another recurring line, or an edited line of copies,
-    do not matter."""
-    found = lines.select(F.explode("templates").alias("template"), "surroundings", "text_key")
-    often = found.groupBy("template").count().filter(F.col("count") >= min_surroundings).select("template")
+    """``template`` keys that recur across documents, from lines with ``template, text_key, surroundings``. The
+    middle one of the draws' counts is taken, so a few draws that hit another recurring line, or an edited line of
+    copies, do not matter."""
     return (
-        found.join(often, "template")
+        lines.select("template", "surroundings", "text_key")
         .distinct()
         .select("template", F.posexplode("surroundings").alias("draw", "value"))
         .groupBy("template", "draw", "value")
@@ -100,23 +120,35 @@ def drop_recurring_lines(documents: DataFrame, min_surroundings: int = MIN_SURRO
     ``n_lines_dropped``. All other lines stay as they are, in their order; a text of recurring lines only
     becomes empty, and a null text stays null. ``doc_id`` is unique; a document without one is kept whole.
     A column ``n_lines_dropped`` is replaced.
+
+    Small tables between the steps are written to the shared folder, so their size is known when they are
+    joined: Spark broadcasts them up to its threshold and splits hot keys of larger ones.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "line-templates")
-    template_keys(documents).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-    recurring_templates(lines, min_surroundings).write.parquet(f"{folder}/recurring")
-    recurring = spark.read.parquet(f"{folder}/recurring")
-    dropped = (
-        lines.select("doc_id", "place", F.explode("templates").alias("template"))
-        .join(recurring, "template")
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.collect_set("place").alias("_places"))  # no more than a document's lines
-    )
-    documents = documents.drop("n_lines_dropped")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_places", place)), "\n")
-    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(kept)
-    joined = documents.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
-        F.coalesce(F.size("_places"), F.lit(0)).alias("n_lines_dropped"),
+
+    def kept_as(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    lines = kept_as("lines", document_lines(documents))
+    found = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("line_key").alias("one"), F.max("line_key").alias("other"))
+    found = found.filter(F.col("n") >= min_surroundings)
+    paths = kept_as("paths", found.select("path", (F.col("one") != F.col("other")).alias("differ")))
+    every = _on_path(documents.select(F.explode(F.split("text", "\n")).alias("line")))
+    different = every.join(paths.filter("differ"), "path").select("path", "line_key", "words").distinct()
+    merged = kept_as("merged", merge_similar(kept_as("different", different)))
+    often = lines.join(paths.select("path"), "path").join(merged, "line_key", "left")
+    often = kept_as("often", often.withColumn("template", F.coalesce("template", "line_key")).drop("path", "line_key"))
+    counts = kept_as("counts", often.groupBy("template").count().filter(F.col("count") >= min_surroundings).select("template"))
+    recurring = kept_as("recurring", recurring_templates(often.join(counts, "template"), min_surroundings))
+    dropped = often.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("place").alias("places"))  # no more than a document's lines
+
+    # The caller's other columns travel in one, so that none can clash with a working name.
+    columns = [c for c in documents.columns if c != "n_lines_dropped"]
+    rows = documents.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("others"))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place)), "\n")
+    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(kept)
+    return rows.join(dropped, "doc_id", "left").select(
+        *[text.alias("text") if c == "text" else F.col(f"others.`{c}`") for c in columns],
+        F.coalesce(F.size("places"), F.lit(0)).alias("n_lines_dropped"),
     )

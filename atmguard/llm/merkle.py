@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atmguard.llm.keyranges import range_of, sample_bounds
+from atmguard.llm.keyranges import default_ranges, range_of, sample_bounds
+from atmguard.session import run_folder
 
 PARAGRAPH_END = r"(?<=\n)"
 CLAUSE_END = r"(?<=[.,;:!?|।،؛؟] |[。，、；：！？])"
@@ -51,34 +52,25 @@ def _section_ends(paragraphs: Column) -> Column:
 def with_merkle_tree(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
     """``df`` with the levels of each text's tree: ``leaves``, ``paragraphs`` and ``sections``
     (arrays of hex digests in reading order) and ``root`` (hex), their names after ``prefix``.
-    A null text has the tree of an empty one, which has one empty leaf."""
-    leaves, paragraphs, sections = f"{prefix}leaves", f"{prefix}paragraphs", f"{prefix}sections"
+    A null text has the tree of an empty one, which has one empty leaf. Columns of ``df`` with
+    these four names are replaced; all others stay."""
+    names = [f"{prefix}{level}" for level in ("paragraphs", "leaves", "sections", "root")]
     by_paragraph = F.transform(
         F.split(F.coalesce(F.col(text), F.lit("")), PARAGRAPH_END),
         lambda p: F.transform(F.flatten(F.transform(F.split(p, CLAUSE_END), _pieces)), lambda piece: F.sha2(piece, 256)),
     )
-    ends = F.col("_ends")
-    return (
-        df.withColumn("_by_paragraph", by_paragraph)
-        .withColumn(paragraphs, F.transform("_by_paragraph", _node))
-        .withColumn(leaves, F.flatten("_by_paragraph"))
-        .withColumn("_ends", _section_ends(F.col(paragraphs)))
-        .withColumn(
-            sections,
-            F.transform(
-                ends,
-                lambda end, i: _node(
-                    F.slice(
-                        F.col(paragraphs),
-                        F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1,
-                        end - F.coalesce(F.get(ends, i - 1), F.lit(0)),
-                    )
-                ),
-            ),
-        )
-        .withColumn(f"{prefix}root", _node(F.col(sections)))
-        .drop("_by_paragraph", "_ends")
-    )
+    # The caller's columns travel in one, so that none can clash with a working name.
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), by_paragraph.alias("by_paragraph"))
+    rows = rows.select("row", F.transform("by_paragraph", _node).alias("paragraphs"), F.flatten("by_paragraph").alias("leaves"))
+    rows = rows.withColumn("ends", _section_ends(F.col("paragraphs")))
+
+    def section(end: Column, i: Column) -> Column:
+        begin = F.coalesce(F.get("ends", i - 1), F.lit(0))
+        return _node(F.slice("paragraphs", begin + 1, end - begin))
+
+    rows = rows.withColumn("sections", F.transform("ends", section)).withColumn("root", _node(F.col("sections")))
+    kept = [F.col(f"row.`{c}`") for c in df.columns if c not in names]
+    return rows.select(*kept, *[F.col(name.removeprefix(prefix)).alias(name) for name in names])
 
 
 def fingerprint(prefix: str = "") -> Column:
@@ -111,8 +103,7 @@ def next_lower_id(ids: DataFrame, key: str) -> DataFrame:
     """``ids`` with ``next_id``: the next smaller ``key``, and after the smallest the largest one.
     Keys are unique and not null. The order is found within key ranges, and only each range's
     largest key crosses to its neighbour."""
-    ranges = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sample_bounds(ids.select(key, F.lit(1).alias("_weight")), key, "_weight", key, ranges)
+    bounds = sample_bounds(ids.select(key, F.lit(1).alias("_weight")), key, "_weight", key, default_ranges(ids.sparkSession))
     placed = ids.withColumn("_range", range_of(F.col(key), F.col(key), bounds))
     tops = placed.groupBy("_range").agg(F.max(key).alias("_top"))  # one row for each range
     links = tops.select(
@@ -138,26 +129,27 @@ def fingerprints_after_edit(documents: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited, near_next``; the last two are the likeness to the edited
     text and to the next document.
     """
+    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "fingerprints")
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Each text's own tree is built once, and read again where the text is the next one of another.
+    with_merkle_tree(docs, "text").select("doc_id", "text", fingerprint().alias("fingerprint")).write.parquet(folder)
+    docs = spark.read.parquet(folder)
     asked = next_lower_id(docs.select("doc_id", F.floor(F.char_length("text") / 3).cast("int").alias("taken")), "doc_id")
-    heads = with_merkle_tree(
-        docs.join(asked.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "taken"), "doc_id"), "text"
-    ).select(
-        F.col("for_id").alias("doc_id"), "taken", F.expr("left(text, taken)").alias("head"), fingerprint().alias("next_fingerprint")
+    following = docs.join(asked.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "taken"), "doc_id").select(
+        F.col("for_id").alias("doc_id"), "taken", F.expr("left(text, taken)").alias("head"), F.col("fingerprint").alias("next_fingerprint")
     )
-    edited = docs.join(heads, "doc_id").select(
+    edited = docs.join(following, "doc_id").select(
         "doc_id",
-        "text",
         F.char_length("text").cast("long").alias("n_chars"),
         F.concat(F.expr("left(text, char_length(text) - taken)"), F.col("head")).alias("edited"),
+        "fingerprint",
         "next_fingerprint",
     )
-    trees = with_merkle_tree(with_merkle_tree(edited, "text"), "edited", "edited_")
-    printed = trees.select(
+    printed = with_merkle_tree(edited, "edited", "edited_").select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint().alias("fingerprint"),
+        "fingerprint",
         fingerprint("edited_").alias("edited_fingerprint"),
         "next_fingerprint",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from atmguard.llm.keyranges import range_of, sample_bounds
+from atmguard.llm.keyranges import MAX_RANGES, default_ranges, range_of, sample_bounds
 from atmguard.session import checkpoint_root
 
 # Rows of one key stay in one shard while they hold no more than this share of a shard.
@@ -31,42 +31,40 @@ def shard_by_size(df: DataFrame, key: str, tie: str, size: str, shards: int, ran
     spark = df.sparkSession
     checkpoint_root(spark)
     df = df.drop("shard", "slot")
-    ranges = ranges or max(4 * shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds = sample_bounds(df, key, size, tie, ranges)
-    placed = df.select("*", range_of(F.col(key), F.col(tie), bounds).alias("_range"))
+    ranges = ranges or min(MAX_RANGES, max(4 * shards, default_ranges(spark)))
+    # The caller's columns travel in one, so that none can clash with a working name.
+    rows = df.select(F.col(key).alias("key"), F.col(tie).alias("tie"), F.col(size).alias("size"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    bounds = sample_bounds(rows, "key", "size", "tie", ranges)
+    placed = rows.withColumn("range", range_of(F.col("key"), F.col("tie"), bounds))
 
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = placed.groupBy("_range").agg(F.sum(size).alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
-    total = sums.agg(F.sum("_bytes")).first()[0] or 1
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    total = sums.agg(F.sum("bytes")).first()[0] or 1
     starts = sums.select(
-        "_range",
-        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_bytes_before"),
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        "range",
+        F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
     )
 
-    ordered = Window.partitionBy("_range").orderBy(F.col(key), F.col(tie))
+    ordered = Window.partitionBy("range").orderBy("key", "tie")
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    one_key = Window.partitionBy("_range", key)
+    one_key = Window.partitionBy("range", "key")
     numbered = (
-        placed.withColumn("_start", F.sum(size).over(upto) - F.col(size))
-        .withColumn("_row", F.row_number().over(ordered) - 1)
-        .withColumn("_key_start", F.min("_start").over(one_key))
-        .withColumn("_key_bytes", F.sum(size).over(one_key))
-        .join(F.broadcast(starts), "_range")  # one row for each range
-    )
-    whole = F.col("_key_bytes") <= F.lit(WHOLE_KEY_SHARE * total / shards)
-    place = F.col("_bytes_before") + F.when(whole, F.col("_key_start") + F.col("_key_bytes") / 2).otherwise(
-        F.col("_start") + F.col(size) / 2
+        placed.withColumn("start", F.sum("size").over(upto) - F.col("size"))
+        .withColumn("place", F.row_number().over(ordered) - 1)
+        .withColumn("key_start", F.min("start").over(one_key))
+        .withColumn("key_bytes", F.sum("size").over(one_key))
+        .join(F.broadcast(starts), "range")  # one row for each range
     )
+    whole = F.col("key_bytes") <= F.lit(WHOLE_KEY_SHARE * total / shards)
+    middle = F.col("bytes_before") + F.when(whole, F.col("key_start") + F.col("key_bytes") / 2).otherwise(F.col("start") + F.col("size") / 2)
     cut = numbered.select(
-        *df.columns,
-        F.least(F.lit(shards - 1), F.floor(place * shards / F.lit(total))).cast("int").alias("shard"),
-        (F.col("_rows_before") + F.col("_row")).alias("_place"),
+        "row",
+        F.least(F.lit(shards - 1), F.floor(middle * shards / F.lit(total))).cast("int").alias("shard"),
+        (F.col("rows_before") + F.col("place")).alias("place"),
     ).checkpoint()
-    firsts = cut.groupBy("shard").agg(F.min("_place").alias("_first"))  # one row for each shard
-    return cut.join(F.broadcast(firsts), "shard").select(
-        *df.columns, "shard", (F.col("_place") - F.col("_first")).cast("long").alias("slot")
-    )
+    firsts = cut.groupBy("shard").agg(F.min("place").alias("first"))  # one row for each shard
+    return cut.join(F.broadcast(firsts), "shard").select("row.*", "shard", (F.col("place") - F.col("first")).cast("long").alias("slot"))
 
 
 def write_shards(records: DataFrame, assigned: DataFrame, on: str, path: str) -> None:

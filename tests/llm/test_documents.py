@@ -108,6 +108,30 @@ def test_recurring_lines_go_whatever_their_hash(documents):
     assert [r.text for r in found] == ["\n" + body for body in bodies]
 
 
+def test_fields_anywhere_in_a_line_are_variable(documents):
+    rng, bodies, names = random.Random(15), _sentences(16, 200), _sentences(17, 1)[0].split()[:25]
+    notices = [f"This text was sent by {rng.choice(names)} to our office and read by {rng.choice(names)} before it was printed" for _ in bodies]
+    alike = [f"This text was {' '.join(rng.sample(body.split(), 15))}" for body in bodies]  # same length and beginning only
+    texts = [f"{notice}\n{other}\n{body}" for notice, other, body in zip(notices, alike, bodies, strict=True)]
+    copies = [bodies[0] + "\n" + bodies[1]] * 50
+    found = line_templates.drop_recurring_lines(documents([*texts, *copies])).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [f"{other}\n{body}" for other, body in zip(alike, bodies, strict=True)] + copies
+
+
+def test_working_names_do_not_clash_with_columns(documents):
+    names = ["places", "others", "_places", "_doc_id", "line", "template", "path"]
+    docs = documents(["One line\n" + body for body in _sentences(18, 8)]).select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    for row in line_templates.drop_recurring_lines(docs).collect():
+        assert row.n_lines_dropped == 1 and [row[name] for name in names] == list(range(7))
+    names = ["range", "row", "start", "_start", "place", "key", "bytes"]
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.lit(5).alias("weight"), *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    for row in sharding.shard_by_size(rows, "hash", "doc_id", "weight", 2).collect():
+        assert [row[name] for name in names] == list(range(7))
+    names = ["by_paragraph", "_by_paragraph", "ends", "_ends", "row"]
+    for row in merkle.with_merkle_tree(docs.select("text", *[F.lit(i).alias(name) for i, name in enumerate(names)]), "text").collect():
+        assert [row[name] for name in names] == list(range(5)) and row.root
+
+
 # --- benchmark passages -------------------------------------------------------------------------
 
 
