@@ -18,7 +18,7 @@ from atmguard.session import run_folder
 LEADING_WORDS = 3
 # A word is variable if so many times more lines agree with its line in another place. At least half of the words
 # behind the leading ones are never variable.
-FIELD_RATIO = 4
+FIELD_RATIO = 2
 # A recurring template is found in at least so many different surroundings, and in one for every
 # so many different texts that hold it.
 MIN_SURROUNDINGS = 5

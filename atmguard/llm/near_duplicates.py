@@ -3,7 +3,7 @@ decide it, and linked documents form components.
 
 Documents with equal shingle sets are one node from the start. Nodes that share a band are gathered
 into candidate groups, and every link lies within one group. A group is searched in blocks of
-bounded size. Blocks of one group are then joined by comparing only what is not yet linked, so even a
+bounded size, where only documents with a common band are compared. Blocks of one group are then joined by comparing only what is not yet linked, so even a
 group with a large share of all documents is never compared pair by pair.
 """
 
@@ -83,8 +83,16 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, _SIGNATURES)
 
 
+def _band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One row of keys for each signature, equal where a band is."""
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(signatures), BANDS))
+    for i in range(BAND_ROWS):
+        keys = mixed(keys * _FACTORS[i] + signatures[:, i::BAND_ROWS])
+    return keys
+
+
 class _Members:
-    """Documents of a block with their sets, to be compared with one of them at a time."""
+    """Documents of a block with their sets, to be compared with one document at a time."""
 
     def __init__(self, table: pa.Table, words: int, percent: int):
         self.ids = table.column("node").to_numpy()
@@ -92,6 +100,26 @@ class _Members:
         self.sets = shingle_sets(table.column("text").combine_chunks(), words)
         self.sizes = np.array([len(s) for s in self.sets])
         self.signatures = np.array([np.frombuffer(s, np.uint32) for s in table.column("signature").to_pylist()]).reshape(-1, HASHES)
+        keys = _band_keys(self.signatures).ravel()
+        order = np.argsort(keys, kind="stable")
+        self.keys, at, count = np.unique(keys[order], return_index=True, return_counts=True)
+        self.order, self.ends = order // BANDS, np.stack([at, at + count], axis=1)
+
+    def candidates(self, signature: np.ndarray, free: np.ndarray | None = None) -> np.ndarray:
+        """Places, ascending, of documents that have a band in common with ``signature``. With ``free``, only
+        places that are free, and the others are not looked at again: none may become free later."""
+        keys = _band_keys(signature.reshape(1, -1))[0]
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = []
+        for band in at[self.keys[at] == keys].tolist():
+            begin, end = self.ends[band]
+            places = self.order[begin:end]
+            if free is not None and len(places):
+                places = places[free[places]]
+                self.order[begin : begin + len(places)] = places
+                self.ends[band, 1] = begin + len(places)
+            found.append(places)
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
     def linked(self, own: np.ndarray, signature: np.ndarray, among: np.ndarray) -> np.ndarray:
         """Which of the places ``among`` hold a document linked with the one that has the set ``own``."""
@@ -106,18 +134,19 @@ class _Members:
 
 def _link_block(table: pa.Table, words: int, percent: int) -> list[tuple[int, int]]:
     """Links that join all linked documents of one block, one fewer than each component has nodes. A
-    document is compared with those that no component has taken yet."""
+    document is compared with those that share a band with it and that no component has taken yet."""
     members, links = _Members(table, words, percent), []
-    free = np.arange(len(members.ids))
-    while len(free):
-        reached, free = [free[0]], free[1:]
+    free = np.ones(len(members.ids), bool)
+    for first in range(len(free)):
+        if not free[first]:
+            continue
+        free[first] = False
+        reached = [first]
         for one in reached:  # grows as it is read
-            found = members.linked(members.sets[one], members.signatures[one], free)
+            found = members.linked(members.sets[one], members.signatures[one], members.candidates(members.signatures[one], free))
             links += [(members.ids[one], members.ids[i]) for i in found]
-            reached += list(found)
-            free = np.setdiff1d(free, found, assume_unique=True)
-            if not len(free):
-                break
+            free[found] = False
+            reached += found.tolist()
     return links
 
 
@@ -129,7 +158,8 @@ def _link_across(movers: pa.Table, others: pa.Table, words: int, percent: int) -
     component, own = others.column("component").to_numpy(), movers.column("component").to_numpy()
     links = []
     for i in range(len(moving.ids)):
-        found = members.linked(moving.sets[i], moving.signatures[i], np.flatnonzero(component != own[i]))
+        among = members.candidates(moving.signatures[i])
+        found = members.linked(moving.sets[i], moving.signatures[i], among[component[among] != own[i]])
         links += [(moving.ids[i], members.ids[found[k]]) for k in np.unique(component[found], return_index=True)[1]]
     return links
 

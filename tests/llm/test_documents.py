@@ -227,6 +227,16 @@ def test_near_duplicates_match_brute_force(documents, block_chars):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_unlinked_texts_are_compared_within_bands_only(monkeypatch):
+    compared, linked = [], near_duplicates._Members.linked
+    monkeypatch.setattr(near_duplicates._Members, "linked", lambda self, own, signature, among: compared.append(len(among)) or linked(self, own, signature, among))
+    texts = [*_sentences(19, 1500), *[_sentences(20, 1)[0] + f" {i}" for i in range(500)]]
+    sets = near_duplicates.shingle_sets(pa.array(texts), 3)
+    rows = {"node": range(len(texts)), "text": texts, "signature": [row.tobytes() for row in near_duplicates._minima(sets)]}
+    assert len(near_duplicates._link_block(pa.table({k: list(v) for k, v in rows.items()}), 3, 85)) == 499
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 901), (5, 5)], "a long, b long"))
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
