@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmguard.llm.keyranges import default_ranges, range_of, sample_bounds
-from atmguard.session import run_folder
 
 PARAGRAPH_END = r"(?<=\n)"
 CLAUSE_END = r"(?<=[.,;:!?|।،؛؟] |[。，、；：！？])"
@@ -129,12 +128,11 @@ def fingerprints_after_edit(documents: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited, near_next``; the last two are the likeness to the edited
     text and to the next document.
     """
-    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "fingerprints")
-    docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Each text's own tree is built once, and read again where the text is the next one of another.
-    with_merkle_tree(docs, "text").select("doc_id", "text", fingerprint().alias("fingerprint")).write.parquet(folder)
-    docs = spark.read.parquet(folder)
-    asked = next_lower_id(docs.select("doc_id", F.floor(F.char_length("text") / 3).cast("int").alias("taken")), "doc_id")
+    ids = documents.select("doc_id", F.floor(F.char_length(F.coalesce("text", F.lit(""))) / 3).cast("int").alias("taken"))
+    asked = next_lower_id(ids, "doc_id")
+    # Both joins below take the same columns of the same rows, so each text's own tree is built and shuffled once.
+    docs = with_merkle_tree(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text")
+    docs = docs.select("doc_id", "text", fingerprint().alias("fingerprint"))
     following = docs.join(asked.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "taken"), "doc_id").select(
         F.col("for_id").alias("doc_id"), "taken", F.expr("left(text, taken)").alias("head"), F.col("fingerprint").alias("next_fingerprint")
     )
