@@ -64,7 +64,7 @@ def _pair_select(p: str, l: str, fields: list[str]) -> list[Column]:
 
 # A ten-minute cell of one account with more rows than this is split over a grid of tasks.
 HOT_CELL_ROWS = 100_000
-# Larger inputs raise that threshold, so that no more than about this many cells are looked up.
+# If more cells than this are hot, only the largest are split, so that the table of them stays small.
 MAX_HOT_CELLS = 200_000
 
 _SPLITS = "_splits"
@@ -157,9 +157,11 @@ def candidate_pairs(
     if hot_cell_rows is not None:
         # A cell also meets the earlier rows of the cell before it, so those count.
         checkpoint_root(tx.sparkSession)
-        hot_cell_rows = max(hot_cell_rows, 2 * tx.count() // MAX_HOT_CELLS)
         hot = _hot_cells(earlier, hot_cell_rows).checkpoint(eager=True)
-        if not hot.isEmpty():
+        found = hot.count()
+        if found > MAX_HOT_CELLS:
+            hot = hot.orderBy(F.desc(_SPLITS), "account_id", _BUCKET).limit(MAX_HOT_CELLS)
+        if found:
             earlier, later = _split_hot_cells(earlier, later, hot)
             keys = [_BUCKET, _P_SALT, _L_SALT]
     earlier, later = earlier.alias(_P), later.alias(_L)

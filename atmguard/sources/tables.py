@@ -24,11 +24,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is none yet. A table that can't be read is an error."""
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet. A table that can't be read is an error.
+    Without a ``schema``, the files tell it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     there = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-    return spark.read.parquet(path) if there else None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path) if there else None
 
 
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:

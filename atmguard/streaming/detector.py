@@ -23,11 +23,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from atmguard import schemas
 from atmguard.operators import decode, pairs, wire
-from atmguard.sources.tables import from_kafka_records
+from atmguard.sources.tables import from_kafka_records, read_if_there
 
 DEFAULT_WATERMARK_DELAY = "24 hours"
 POLL_SECONDS = 1
@@ -277,10 +276,8 @@ def read_published(spark: SparkSession, records_dir: str) -> DataFrame:
     """The published alert records written by :func:`publish_alerts_per_batch` (none yet if
     no batch has produced an alert)."""
     schema = "key string, value string, batch_id bigint"
-    try:
-        return spark.read.schema(schema).parquet(records_dir).select("key", "value")
-    except AnalysisException:
-        return spark.createDataFrame([], schema).select("key", "value")
+    found = read_if_there(spark, records_dir, schema)
+    return (spark.createDataFrame([], schema) if found is None else found).select("key", "value")
 
 
 def progress_summary(spark: SparkSession, progress: list[dict]) -> DataFrame:

@@ -155,3 +155,11 @@ def test_the_cell_after_a_burst_is_split_too(spark):
     assert pairs.fraud_alerts(tx, hot_cell_rows=10).count() == pairs.fraud_alerts(tx, hot_cell_rows=None).count()
     bucketed = tx.select("account_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("_bucket"))
     assert {r._splits for r in pairs._hot_cells(bucketed, 10).collect()} == {7}
+
+
+def test_cells_beyond_the_limit_are_not_split_but_lose_no_pair(spark, monkeypatch):
+    bursts = [(account, n, "10:05:00", (float(n % 40), 1.0)) for account, size in (("a", 60), ("b", 40)) for n in range(size)]
+    tx = transactions(spark, bursts)
+    plain = pairs.fraud_alerts(tx, hot_cell_rows=None).count()
+    monkeypatch.setattr(pairs, "MAX_HOT_CELLS", 1)
+    assert pairs.fraud_alerts(tx, hot_cell_rows=10).count() == plain

@@ -223,3 +223,15 @@ def test_a_failed_query_stops_the_others_and_raises(spark, work_dir):
     with pytest.raises(StreamingQueryException):
         detector.run_until_one_ends((healthy, failing))
     assert not healthy.isActive
+
+
+def test_published_records_that_cannot_be_read_are_an_error(spark, work_dir):
+    missing = os.path.join(work_dir, "missing")
+    assert detector.read_published(spark, missing).count() == 0
+    # Made up for the test: a damaged file among the published records.
+    broken = os.path.join(work_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception, match="part-0"):
+        detector.read_published(spark, broken).count()
