@@ -9,7 +9,7 @@ from atmguard import schemas
 from atmguard.functions.geo import coordinate, has_place, haversine_km
 from atmguard.operators.components import first_linked
 from atmguard.operators.nearby import join_nearby
-from atmguard.session import run_folder
+from atmguard.session import not_broadcast, run_folder
 
 NEAR_KM = 25.0
 USUAL_TRANSACTIONS = 3
@@ -30,10 +30,10 @@ def home_areas(transactions: DataFrame, near_km: float = NEAR_KM, usual_transact
     rows = transactions.select(*schemas.TRANSACTION_COLUMNS).filter(has_place(F.col("location"))).distinct()
     place = [coordinate(F.col("location"), "lat"), coordinate(F.col("location"), "lon")]
     rows.select("account_id", *place).groupBy("account_id", "lat", "lon").agg(F.count(F.lit(1)).alias("transactions")).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
+    places = not_broadcast(spark.read.parquet(f"{folder}/places"))
     other = places.select("account_id", F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), F.col("transactions").alias("there"))
     join_nearby(places, other, near_km, ["account_id"]).write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
+    near = not_broadcast(spark.read.parquet(f"{folder}/near"))
 
     keys = ["account_id", "lat", "lon"]
     usual = near.groupBy(*keys).agg(F.sum("there").alias("near_transactions")).filter(F.col("near_transactions") >= usual_transactions).select(*keys)
@@ -41,11 +41,11 @@ def home_areas(transactions: DataFrame, near_km: float = NEAR_KM, usual_transact
     a, b = F.struct(*keys), F.struct("account_id", F.col("other_lat").alias("lat"), F.col("other_lon").alias("lon"))
     links = near.join(usual, keys, "left_semi").join(usual_other, ["account_id", "other_lat", "other_lon"], "left_semi")
     first = first_linked(links.select(a.alias("a"), b.alias("b"))).select("node.*", F.struct("first.lat", "first.lon").alias("south"))
-    usual = usual.join(first, keys, "left").withColumn("south", F.coalesce("south", F.struct("lat", "lon")))
+    usual = usual.join(not_broadcast(first), keys, "left").withColumn("south", F.coalesce("south", F.struct("lat", "lon")))
     numbered = usual.select("account_id", "south").distinct()
     numbered = numbered.withColumn("area", F.row_number().over(Window.partitionBy("account_id").orderBy("south")))
-    usual.join(numbered, ["account_id", "south"]).select(*keys, "area").write.parquet(f"{folder}/usual")
-    usual = spark.read.parquet(f"{folder}/usual")
+    usual.join(not_broadcast(numbered), ["account_id", "south"]).select(*keys, "area").write.parquet(f"{folder}/usual")
+    usual = not_broadcast(spark.read.parquet(f"{folder}/usual"))
     return _with_nearest(places, usual, near_km)
 
 

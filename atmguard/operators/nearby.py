@@ -16,12 +16,13 @@ def join_nearby(places: DataFrame, others: DataFrame, km: float, on: list[str] |
     """Pairs of ``places`` (``lat, lon``) and ``others`` (``other_lat, other_lon``) at most ``km`` apart, with
     equal values in the columns ``on``, and their distance ``km``.
 
-    Each place is looked up in its own cell of a grid and in those that touch it. So give the table with fewer
-    rows first. The work grows with the pairs in such neighbourhoods, not with all pairs."""
-    steps = F.array(*[F.struct(*[F.lit(d).alias(c) for c, d in zip(_CELL, step, strict=True)]) for step in product((-1, 0, 1), repeat=3)])
+    Cells are twice as wide as the distance, so what is near a place lies in two of them along each axis, and each
+    place is looked up in eight. So give the table with fewer rows first. The work grows with the pairs in such
+    neighbourhoods, not with all pairs."""
+    steps = F.array(*[F.struct(*[F.lit(d).alias(c) for c, d in zip(_CELL, step, strict=True)]) for step in product((-1, 1), repeat=3)])
     own = dict(zip(_CELL, globe_cell(F.col("lat"), F.col("lon"), km), strict=True))
-    theirs = dict(zip(_CELL, globe_cell(F.col("other_lat"), F.col("other_lon"), km), strict=True))
-    around = places.select("*", F.explode(steps).alias("_step")).withColumns({c: cell + F.col("_step")[c] for c, cell in own.items()}).drop("_step")
+    theirs = {c: F.shiftright(cell, 1) for c, cell in zip(_CELL, globe_cell(F.col("other_lat"), F.col("other_lon"), km), strict=True)}
+    around = places.select("*", F.explode(steps).alias("_step")).withColumns({c: F.shiftright(cell + F.col("_step")[c], 1) for c, cell in own.items()}).drop("_step")
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
     met = around.join(others.withColumns(theirs), [*(on or []), *_CELL]).withColumn("km", distance)
     return met.filter(F.col("km") <= km).drop(*_CELL)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions (a hot account or a
@@ -79,6 +79,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def not_broadcast(df: DataFrame) -> DataFrame:
+    """``df``, shuffled when it is joined, never sent whole to the driver and every executor.
+
+    Spark decides by the size of compressed files or shuffles, which says little about rows that are copied before
+    the join or repeat few values. For tables that grow with the input."""
+    return df.hint("merge")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/atmguard/{job}-{uuid.uuid4().hex[:12]}"

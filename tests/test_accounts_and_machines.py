@@ -94,6 +94,15 @@ def test_no_rows_give_no_rows(spark):
     assert last_place.last_known_places(none, none).count() == 0
 
 
+@pytest.mark.parametrize("view", [areas.home_areas])
+def test_no_table_is_sent_whole_to_the_driver(spark, view):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert view(_invented(spark)).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_long_chains_are_one_group(spark):
     links = spark.createDataFrame([(f"n{i:03}", f"n{i + 1:03}") for i in range(100)] + [("x", "y"), ("z", "z")], "a string, b string")
     found = {r.node: r.first for r in components.first_linked(links).collect()}
