@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from atmguard import schemas
 from atmguard.functions.timecols import time_bucket
 from atmguard.operators import pairs
-from atmguard.session import run_folder
+from atmguard.session import not_broadcast, run_folder
 
 _MEMBER_FIELDS = {
     "event_time": "timestamp",
@@ -37,7 +37,7 @@ def suspicious_transactions(transactions: DataFrame) -> DataFrame:
     The different rows are written to the shared folder, since the pair search reads them several times."""
     folder = run_folder(transactions.sparkSession, "suspicious")
     _with_place(transactions).distinct().write.parquet(folder)
-    rows = transactions.sparkSession.read.parquet(folder)
+    rows = not_broadcast(transactions.sparkSession.read.parquet(folder))
     alerts = pairs.with_distance(pairs.candidate_pairs(rows, condition=pairs.alert_condition()))
     members = [
         F.struct(*[F.col(f"{side}_{theirs}").alias(name) for name, theirs in _MEMBER_FIELDS.items()], F.lit(first).alias("first"))

@@ -94,7 +94,7 @@ def test_no_rows_give_no_rows(spark):
     assert last_place.last_known_places(none, none).count() == 0
 
 
-@pytest.mark.parametrize("view", [areas.home_areas])
+@pytest.mark.parametrize("view", [areas.home_areas, rings.fraud_rings])
 def test_no_table_is_sent_whole_to_the_driver(spark, view):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
     try:
