@@ -36,6 +36,9 @@ SAME_TRANSACTION = "same_transaction"
 SAME_LOCATION = "same_location"
 SUSPICIOUS = "suspicious"
 
+# If a table has this column, only pairs with a member for which it is true are looked for.
+IS_NEW = "is_new"
+
 _P = "p"
 _L = "l"
 _BUCKET = "_bucket"
@@ -149,7 +152,8 @@ def candidate_pairs(
     checkpointed to the shared folder and split over a grid of tasks. ``None`` leaves skew to
     adaptive execution alone.
     """
-    tx = transactions.select(*schemas.TRANSACTION_COLUMNS)
+    some_new = IS_NEW in transactions.columns
+    tx = transactions.select(*schemas.TRANSACTION_COLUMNS, *[IS_NEW] * some_new)
     bucket = time_bucket(F.col("event_time"), window_seconds)
     earlier = tx.select("*", F.explode(F.array(bucket, bucket + 1)).alias(_BUCKET))
     later = tx.select("*", bucket.alias(_BUCKET))
@@ -169,6 +173,8 @@ def candidate_pairs(
     for key in keys:
         cond = cond & (F.col(f"{_P}.{key}") == F.col(f"{_L}.{key}"))
     cond = cond & _window_condition(F.col(f"{_P}.event_time"), F.col(f"{_L}.event_time"), window_seconds)
+    if some_new:
+        cond = cond & (F.col(f"{_P}.{IS_NEW}") | F.col(f"{_L}.{IS_NEW}"))
     if condition is not None:
         cond = cond & condition
     joined = earlier.join(later, cond, "inner")

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from atmguard import schemas
 from atmguard.operators import decode, pairs, wire
 from atmguard.sources.tables import from_kafka_records, read_if_there
+from atmguard.streaming import catch_up
 
 DEFAULT_WATERMARK_DELAY = "24 hours"
 POLL_SECONDS = 1
@@ -125,6 +126,23 @@ def pair_verdicts_from_messages(
     return pairs.pair_verdicts(cands)
 
 
+def pair_verdicts_of(transactions: DataFrame) -> DataFrame:
+    """Every candidate pair of a batch of transactions with its verdict."""
+    return pairs.pair_verdicts(pairs.candidate_pairs(transactions, fields=("event_time", "transaction_id", "location")))
+
+
+def search_messages(
+    messages: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    delay: str = DEFAULT_WATERMARK_DELAY,
+    find: Callable[[DataFrame], DataFrame] = pairs.fraud_alerts,
+) -> StreamingQuery:
+    """Decodes all that a raw message stream has now, each message once, and hands ``write`` what ``find`` makes of
+    the valid transactions: alerts, or the verdicts of :func:`pair_verdicts_of`. See :mod:`atmguard.streaming.catch_up`."""
+    return catch_up.start_search(_valid_with_arrival(messages), write, checkpoint_dir, delay, find)
+
+
 # --- sinks ----------------------------------------------------------------------------------
 
 
@@ -255,21 +273,25 @@ def start_detector(
     table, pairs transactions in a watermarked stream-stream self-join, publishes
     account-keyed JSON alerts and logs one line per alert. Each stage keeps its offsets and
     state under ``checkpoint_dir``, so restarting with the same folders resumes both. With
-    ``available_now`` the landing is run to its end before the detector starts.
+    ``available_now`` the landing is run to its end before the detector starts, and the detector
+    works through the backlog with :mod:`atmguard.streaming.catch_up`. Its state is of another kind,
+    so go on in the way a checkpoint was begun.
     """
     landing = start_landing(messages, decoded_dir, f"{checkpoint_dir}/landing", available_now, processing_time)
     if available_now:
         run_to_end(landing)
     spark = messages.sparkSession
     typed = read_landed_decoded(spark, decoded_dir).select(*schemas.TRANSACTION_COLUMNS, "broker_time")
+    publish = publish_alerts_per_batch(records_dir, log_dir, kafka_options)
+    if available_now:
+        return landing, catch_up.start_search(typed, publish, f"{checkpoint_dir}/catch-up", delay)
     alerts = alerts_from_transactions(typed, delay)
     writer = (
         alerts.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/alerts")
-        .foreachBatch(publish_alerts_per_batch(records_dir, log_dir, kafka_options))
+        .foreachBatch(publish)
     )
-    detector = _trigger(writer, available_now, processing_time).start()
-    return landing, detector
+    return landing, _trigger(writer, available_now, processing_time).start()
 
 
 def read_published(spark: SparkSession, records_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from builders import at, txn_id
 from atmguard import schemas
 from atmguard.operators import decode, pairs
 from atmguard.plans import batch, feed_job, repair
-from atmguard.streaming import detector
+from atmguard.streaming import catch_up, detector
 
 # Invented rows: (id number, account, "HH:MM:SS"); every row is at a different place.
 BATCHES = [
@@ -121,6 +121,23 @@ def test_restart_on_same_checkpoint_neither_loses_nor_repeats(spark, work_dir):
     assert _pairs_of(spark.read.parquet(sink)) == [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5)]
 
 
+@pytest.mark.parametrize("delay,expected,late", [("24 hours", [(0, 1), (1, 2), (2, 3), (5, 6), (6, 5)], 0), ("10 minutes", [(1, 2), (2, 3), (5, 6), (6, 5)], 1)])
+def test_a_backlog_is_searched_without_state_in_memory(spark, work_dir, delay, expected, late):
+    """In four micro-batches, with a stop after the first two."""
+    landing, sink, ck = (os.path.join(work_dir, name) for name in ("landing", "sink", "ck"))
+    progress = []
+    for offset, batches in ((0, BATCHES[:2]), (100, BATCHES[2:])):
+        _land_batches(spark, landing, batches, offset)
+        source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+        progress += detector.run_to_end(detector.search_messages(source, catch_up.write_to(sink), ck, delay))
+    assert not any(p["stateOperators"] for p in progress)
+    assert _pairs_of(spark.read.parquet(sink)) == expected
+    summary = catch_up.summary(spark, progress, ck, spark.read.parquet(sink)).orderBy("batch_id").collect()
+    assert [r.input_rows for r in summary] == [3, 3, 1, 1]
+    assert sum(r.rows_dropped_by_watermark for r in summary) == late
+    assert sum(r.alerts for r in summary) == len(expected)
+
+
 def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
     landing = os.path.join(work_dir, "landing")
     _land_batches(spark, landing, BATCHES)
