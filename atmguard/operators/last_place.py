@@ -1,8 +1,8 @@
 """Each transaction with the account's last one before it, however long ago.
 
-The transaction before is looked up among the instants at which an account was active. A window over all of an
-account's instants would be one task for a busy account, so windows reach over one day only, and what earlier days
-left behind is carried from day to day.
+Transactions are dealt out once, by account and period, and searched in order of time within it. A window over all of an
+account's history would be one task for a busy account, so what earlier periods left behind is carried on from the last
+two transactions of each.
 """
 
 from __future__ import annotations
@@ -13,39 +13,29 @@ from pyspark.sql import functions as F
 from atmguard.functions.geo import coordinate, has_place, haversine_km
 from atmguard.functions.timecols import time_bucket
 from atmguard.operators.pairs import required_kmh
-from atmguard.session import run_folder
+from atmguard.session import not_broadcast
 
-DAY_SECONDS = 86_400
-_INSTANT = ["account_id", "event_time"]
+PERIOD_SECONDS = 30 * 86_400
+_PART = ["account_id", "_period"]
 
 
-def _latest_before(instants: DataFrame, value: str, name: str) -> DataFrame:
-    """Adds ``name``: the last ``value`` that is not null among the account's strictly earlier instants."""
-    earlier = (Window.unboundedPreceding, -1)
-    days = instants.filter(F.col(value).isNotNull()).groupBy("account_id", "day").agg(F.max_by(value, "event_time").alias("_of_day"))
-    days = instants.select("account_id", "day").distinct().join(days, ["account_id", "day"], "left")
-    over_days = Window.partitionBy("account_id").orderBy("day").rowsBetween(*earlier)
-    days = days.select("account_id", "day", F.last("_of_day", ignorenulls=True).over(over_days).alias("_carried"))
-    in_day = Window.partitionBy("account_id", "day").orderBy("event_time").rowsBetween(*earlier)
-    found = instants.withColumn("_own", F.last(value, ignorenulls=True).over(in_day)).join(days, ["account_id", "day"])
-    return found.withColumn(name, F.coalesce("_own", "_carried")).drop("_own", "_carried")
+def _latest_before(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """Adds ``latest``, the row's own ``t`` with the last one up to it that has another id (``other``), and ``before``,
+    the ``latest`` of all rows with a smaller ``time``. The least ``t`` is the latest."""
+    in_order = Window.partitionBy(*keys).orderBy(time, F.desc("t"))
+    rows = rows.withColumn("_last", F.last("t", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    changed = F.when(F.col("_last.transaction_id") != F.col("t.transaction_id"), F.col("_last"))
+    other = F.last(changed, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_other", other)
+    rows = rows.withColumn("latest", F.when(F.col("t").isNotNull(), F.struct("t", F.col("_other").alias("other")))).drop("_last", "_other")
+    earlier = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("before", F.min("latest").over(earlier))
 
 
-def _instants(transactions: DataFrame) -> DataFrame:
-    """One row for each account and time with ``seen``: the time, the transaction with the least id, and the least
-    one with another id (null if all have the same). Equal ids go by latitude, then longitude."""
-    member = F.struct("transaction_id", coordinate(F.col("location"), "lat"), coordinate(F.col("location"), "lon"))
-    rows = transactions.select(*_INSTANT, member.alias("t")).distinct()
-    rows = rows.withColumn("one", F.min("t").over(Window.partitionBy(*_INSTANT)))
-    other = F.min(F.when(F.col("t.transaction_id") != F.col("one.transaction_id"), F.col("t")))
-    found = rows.groupBy(*_INSTANT).agg(F.min("one").alias("one"), other.alias("other"))
-    return found.select(*_INSTANT, time_bucket(F.col("event_time"), DAY_SECONDS).alias("day"), F.struct("event_time", "one", "other").alias("seen"))
-
-
-def _with_another_id(seen: Column, transaction_id: Column) -> Column:
-    """The first transaction of an instant that has another id, with its time; null if there is none."""
-    chosen = F.when(seen["one"]["transaction_id"] != transaction_id, seen["one"]).otherwise(seen["other"])
-    return F.when(chosen.isNotNull(), F.struct(seen["event_time"].alias("event_time"), chosen.alias("t")))
+def _with_another_id(latest: Column, transaction_id: Column) -> Column:
+    """The last transaction that has another id; null if there is none."""
+    last_id = latest["t"]["transaction_id"]
+    return F.when(last_id != transaction_id, latest["t"]).when(last_id == transaction_id, latest["other"])
 
 
 def last_known_places(transactions: DataFrame, known: DataFrame) -> DataFrame:
@@ -55,32 +45,33 @@ def last_known_places(transactions: DataFrame, known: DataFrame) -> DataFrame:
 
     Rows of ``known`` without a finite place are left out. Other columns of ``transactions`` are kept.
     """
-    spark = transactions.sparkSession
-    folder = run_folder(spark, "last-place")
-    columns = [*_INSTANT, "transaction_id", "location"]
-    both = transactions.select(*columns).unionByName(known.select(*columns).filter(has_place(F.col("location"))))
-    _latest_before(_instants(both), "seen", "before").write.parquet(f"{folder}/instants")
-    instants = spark.read.parquet(f"{folder}/instants")
-
-    # The instant before may hold nothing but the transaction's own id. Then the search goes on behind the run of
-    # instants that hold only this id.
-    seen, before = F.col("seen"), F.col("before")
-    same = seen["one"]["transaction_id"] == before["one"]["transaction_id"]
-    in_run = seen["other"].isNull() & before["other"].isNull() & F.coalesce(same, F.lit(False))
-    further = _latest_before(instants.withColumn("behind_run", F.when(~in_run, before)), "behind_run", "further")
-    found = transactions.join(further.select(*_INSTANT, "before", "further"), _INSTANT)
+    columns = ["account_id", "event_time", "transaction_id", "location"]
+    known = known.select(*columns, F.lit(False).alias("_asked")).filter(has_place(F.col("location")))
+    rows = transactions.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    rows = rows.filter(F.col("account_id").isNotNull() & F.col("event_time").isNotNull())
+    rows = rows.withColumn("_period", time_bucket(F.col("event_time"), PERIOD_SECONDS)).repartition(*_PART)
+
+    # Only after the shuffle, which would carry the id and the place twice.
+    at = F.unix_micros("event_time")
+    t = F.struct((-at).alias("newest_first"), "transaction_id", *[coordinate(F.col("location"), c) for c in ("lat", "lon")])
+    rows = rows.withColumn("_at", at).withColumn("t", F.when(F.col("transaction_id").isNotNull(), t))
+    rows = _latest_before(rows, _PART, "_at")
+
+    ends = rows.groupBy(*_PART).agg(F.min("latest").alias("end"))
+    ends = ends.select(*_PART, F.explode(F.array("end.t", "end.other")).alias("t")).filter("t IS NOT NULL")
+    carried = _latest_before(ends, ["account_id"], "_period").groupBy(*_PART).agg(F.min("before").alias("carried"))
+    found = rows.filter("_asked").join(not_broadcast(carried.filter("carried IS NOT NULL")), _PART, "left")
 
     own = F.col("transaction_id")
-    prev = F.coalesce(_with_another_id(before, own), _with_another_id(F.col("further"), own))
-    found = found.withColumn("prev", prev).drop("before", "further")
-    km = haversine_km(F.col("prev.t.lat"), F.col("prev.t.lon"), F.col("location.lat"), F.col("location.lon"))
-    minutes = (F.unix_micros("event_time") - F.unix_micros("prev.event_time")) / F.lit(60_000_000.0)
+    found = found.withColumn("prev", F.coalesce(*[_with_another_id(F.col(c), own) for c in ("before", "carried")]))
+    km = haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("location.lat"), F.col("location.lon"))
+    minutes = (F.col("_at") + F.col("prev.newest_first")) / F.lit(60_000_000.0)
     return found.select(
         *transactions.columns,
-        F.col("prev.event_time").alias("prev_timestamp"),
+        F.timestamp_micros(-F.col("prev.newest_first")).alias("prev_timestamp"),
         F.when(minutes.isNotNull(), km).alias("distance_between_trxns_KM"),
         minutes.alias("minutes_difference"),
         F.when(minutes.isNotNull(), required_kmh(km, minutes)).alias("KMH_required"),
-        F.col("prev.t.transaction_id").alias("prev_transaction_id"),
-        F.when(F.col("prev").isNotNull(), F.struct("prev.t.lat", "prev.t.lon")).alias("prev_transaction_location"),
+        F.col("prev.transaction_id").alias("prev_transaction_id"),
+        F.when(F.col("prev").isNotNull(), F.struct("prev.lat", "prev.lon")).alias("prev_transaction_location"),
     )

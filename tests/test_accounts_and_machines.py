@@ -80,6 +80,26 @@ def test_last_place_is_found_behind_repeats_of_the_same_transaction(spark):
     assert [r.prev_transaction_id for r in found] == [None, *[txn_id(1)] * 6]
 
 
+def test_last_place_is_found_months_before(spark):
+    rng = random.Random(5)
+    when = lambda: DAY + dt.timedelta(days=rng.randrange(400), minutes=rng.choice([0, 0, 1]))
+    rows = [(f"a{rng.randrange(5)}", when(), None, None, (rng.choice([1.0, 2.0]), 0.0), txn_id(rng.choice([1, 1, 1, 2, 3]))) for _ in range(120)]
+    live, known = (spark.createDataFrame(part, schemas.TRANSACTION) for part in (rows[:60], rows[60:]))
+    others = plain.by_account([*live.collect(), *known.collect()])
+    for r in last_place.last_known_places(live, known).collect():
+        got = r.prev_timestamp and (r.prev_timestamp, r.prev_transaction_id, tuple(r.prev_transaction_location))
+        assert got == plain.last_known(r, others[r.account_id]), r
+
+
+def test_last_place_shuffles_transactions_only_to_their_account_and_period(spark):
+    table = _invented(spark)
+    found = last_place.last_known_places(table, table)
+    assert found.inputFiles() == []  # nothing is stored on the way, so the plan has every shuffle
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Once for the search, once for what each period leaves behind; then these ends, by account and back.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_every_valid_message_has_a_row(spark, data_root):
     base = os.path.join(data_root, "odd")
     found = feed_job.last_known_place(spark, base)
