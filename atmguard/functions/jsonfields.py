@@ -71,18 +71,21 @@ def _elements(payload: Column, rest: str) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit(f"{rest}]"))), F.lit(0))
 
 
-def is_one_object(payload: Column, corrupt: Column) -> Column:
+def _closing_braces(payload: Column) -> Column:
+    return F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit("}"), F.lit("")))
+
+
+def is_one_object(payload: Column, corrupt: Column, member: Column | None = None) -> Column:
     """The payload is one JSON object: it parsed, its text, without surrounding whitespace,
     opens with ``{`` and closes with ``}``, and nothing else stands beside it.
 
     The parser stops after the first object, so the payload is also read as the only element of an array, and
-    as the first of two. A payload that closes the array itself hides the second one."""
+    as the first of two. A payload that closes the array itself hides the second one.
+
+    ``member`` is an object that was read inside the first one, or null. Both close within the first one, so if the
+    payload has no more than two closing braces, it ends there, and these two reads are saved."""
     trimmed = F.btrim(payload, F.lit(" \t\r\n"))
-    return (
-        payload.isNotNull()
-        & corrupt.isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & (_elements(payload, "") == 1)
-        & (_elements(payload, ",0") == 2)
-    )
+    alone = (_elements(payload, "") == 1) & (_elements(payload, ",0") == 2)
+    if member is not None:
+        alone = (member.isNotNull() & (_closing_braces(payload) == 2)) | alone
+    return payload.isNotNull() & corrupt.isNull() & trimmed.startswith("{") & trimmed.endswith("}") & alone

@@ -86,7 +86,7 @@ def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
     lat = jf.finite_double_of_text(location["lat"])
     lon = jf.finite_double_of_text(location["lon"])
     return {
-        "object_ok": jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN]),
+        "object_ok": jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN], location),
         "account_id": jf.string_member(payload, w["account_id"], "account_id"),
         "event_time": parse_wire_time(w["timestamp"]),
         "atm": w["atm"],
@@ -172,7 +172,7 @@ def payload_event_time(messages: DataFrame, payload_col: str = "payload") -> Dat
     parsed = parse_payload(messages, payload_col)
     w = F.col(_WIRE)
     ts = F.when(
-        jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN]),
+        jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN], w["location"]),
         parse_wire_time(w["timestamp"]),
     )
     return parsed.select(

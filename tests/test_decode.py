@@ -8,7 +8,9 @@ import json
 
 import pytest
 from builders import messages, payload
+from pyspark.sql import functions as F
 
+from atmguard.functions import jsonfields
 from atmguard.operators import decode
 
 BASE = payload()
@@ -36,6 +38,8 @@ CASES = [
     ("text_with_brace_behind", BASE + " oops }", "malformed_json"),
     ("closes_the_array", BASE + "]]}", "malformed_json"),
     ("closes_the_array_with_text", BASE + "]] oops }", "malformed_json"),
+    ("brace_in_text_and_behind", payload(atm="{") + " }", "malformed_json"),
+    ("no_location_and_brace_behind", '{"account_id": "a"} }', "malformed_json"),
     ("closed_brackets_between", BASE + "],[" + BASE, "malformed_json"),
     ("line_break_after_id", payload(transaction_id="00000000-0000-4000-8000-00000000000a\n"), "bad_transaction_id"),
     ("line_break_after_lat", payload(location={"lat": "50.0\n", "lon": "-2.0"}), "bad_location"),
@@ -77,11 +81,21 @@ SAME_AS_BASE = [
     ("upper_id", payload(transaction_id="00000000-0000-4000-8000-00000000000A")),
     ("offset", payload(timestamp="2024-03-01 11:00:00 +0100")),
     ("quoted_amount", payload(amount="60")),
+    ("braces_in_text", json.dumps({**json.loads(BASE), "note": "}{}"})),
     ("compact", BASE.replace(": ", ":").replace(", ", ",")),
     ("padded", "  " + BASE + "\n"),
 ]
 
 
+def test_a_plain_message_is_not_read_again_to_see_that_it_is_one_object(spark):
+    """The test fails if the message were read as an element of an array: the second reading is made to raise an error."""
+    again = {rest: F.raise_error(F.lit(f"read again {rest}")).cast("int") for rest in ("", ",0")}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jsonfields, "_elements", lambda payload, rest: again[rest])
+        rows = decode.decode_transactions(messages(spark, [BASE, payload(amount=None)]))
+        assert [r.reject_reason for r in rows.collect()] == [None, None]
+
+
 @pytest.fixture(scope="module")
 def decoded(spark):
     payloads = [p for _, p, _ in CASES] + [p for _, p in SAME_AS_BASE] + [payload(atm=None, amount=None)]
