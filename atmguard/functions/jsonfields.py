@@ -38,10 +38,9 @@ def number_text(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text)
 
 
-def finite_double_of_text(text: Column) -> Column:
-    """A finite double from text that spells a decimal number, else null."""
-    d = number_text(text).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+def is_finite(d: Column) -> Column:
+    """True for a finite double, false or null for any other and for null."""
+    return ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
 
 
 # Text that a JSON number, boolean, object or array could also have produced.
@@ -71,8 +70,11 @@ def _elements(payload: Column, rest: str) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit(f"{rest}]"))), F.lit(0))
 
 
-def _closing_braces(payload: Column) -> Column:
-    return F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit("}"), F.lit("")))
+# Opens with a brace and ends with the second closing one.
+_TWO_CLOSED_PATTERN = r"^\{[^}]*+\}[^}]*+\}\z"
+
+# Stands in braces, but for white space around it.
+_IN_BRACES_PATTERN = r"(?s)^[ \t\r\n]*+\{.*\}[ \t\r\n]*\z"
 
 
 def is_one_object(payload: Column, corrupt: Column, member: Column | None = None) -> Column:
@@ -83,9 +85,8 @@ def is_one_object(payload: Column, corrupt: Column, member: Column | None = None
     as the first of two. A payload that closes the array itself hides the second one.
 
     ``member`` is an object that was read inside the first one, or null. Both close within the first one, so if the
-    payload has no more than two closing braces, it ends there, and these two reads are saved."""
-    trimmed = F.btrim(payload, F.lit(" \t\r\n"))
-    alone = (_elements(payload, "") == 1) & (_elements(payload, ",0") == 2)
+    payload ends with its second closing brace, it ends there, and these two reads are saved."""
+    one = payload.rlike(_IN_BRACES_PATTERN) & (_elements(payload, "") == 1) & (_elements(payload, ",0") == 2)
     if member is not None:
-        alone = (member.isNotNull() & (_closing_braces(payload) == 2)) | alone
-    return payload.isNotNull() & corrupt.isNull() & trimmed.startswith("{") & trimmed.endswith("}") & alone
+        one = (member.isNotNull() & payload.rlike(_TWO_CLOSED_PATTERN)) | one
+    return payload.isNotNull() & corrupt.isNull() & one

@@ -28,6 +28,8 @@ REJECT_REASONS = [MALFORMED_JSON, MISSING_ACCOUNT, BAD_TIMESTAMP, BAD_AMOUNT, BA
 _WIRE = "_wire"
 _FIRST = "_first_read"
 _SECOND = "_second_read"
+_LAT = "_lat"
+_LON = "_lon"
 
 
 def parse_payload(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -70,7 +72,7 @@ def _amount(payload: Column, text: Column) -> Column:
     payload: the last bare amount with the value that was read."""
     number = jf.number_text(text)
     written = F.filter(F.regexp_extract_all(payload, F.lit(_BARE_AMOUNT), F.lit(1)), lambda x: x.try_cast("double") == number.try_cast("double"))
-    digits = F.when(number.rlike(_EXACT_AMOUNT), number).otherwise(F.coalesce(F.try_element_at(written, F.lit(-1)), number))
+    digits = F.when(text.rlike(_EXACT_AMOUNT), text).otherwise(F.coalesce(F.try_element_at(written, F.lit(-1)), number))
     return digits.try_cast(schemas.AMOUNT)
 
 
@@ -83,8 +85,7 @@ def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
         txn = F.when(txn_text.rlike(jf.UUID_PATTERN), F.lower(txn_text))
     else:
         txn = F.lower(jf.string_member(payload, w["transaction_id"], "transaction_id"))
-    lat = jf.finite_double_of_text(location["lat"])
-    lon = jf.finite_double_of_text(location["lon"])
+    lat, lon = F.col(_LAT), F.col(_LON)
     return {
         "object_ok": jf.is_one_object(F.col(payload_col), w[schemas.CORRUPT_COLUMN], location),
         "account_id": jf.string_member(payload, w["account_id"], "account_id"),
@@ -92,7 +93,7 @@ def _typed_fields(strict_ids: bool, payload_col: str) -> dict[str, Column]:
         "atm": w["atm"],
         "amount_given": w["amount"].isNotNull(),
         "amount": _amount(payload, w["amount"]),
-        "location": F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon"))),
+        "location": F.when(jf.is_finite(lat) & jf.is_finite(lon), F.struct(lat.alias("lat"), lon.alias("lon"))),
         "transaction_id": txn,
     }
 
@@ -108,14 +109,16 @@ def _reason(f: dict[str, Column]) -> Column:
     )
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Returns ``df`` unchanged, behind a generator the optimizer does not look through.
+def fence(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Returns ``df`` with its ``computed`` columns last, behind a generator the optimizer does not look through.
 
     Later filters and projections then refer to computed columns instead of having their
     defining expressions copied into them (a join's inferred ``isnotnull`` filters would
-    otherwise repeat the whole decoding expression once per join key).
+    otherwise repeat the whole decoding expression once per join key). The other columns stay
+    outside, so that those nobody reads are dropped before.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [F.col(c) for c in df.columns if c not in computed]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
 
 
 _FLAGS = ["object_ok", "amount_given"]
@@ -135,12 +138,15 @@ def decode_transactions(messages: DataFrame, strict_ids: bool = True, payload_co
     and have all six typed columns null. The input's own columns pass through unchanged.
     """
     parsed = parse_payload(messages, payload_col)
+    coordinates = {name: jf.number_text(F.col(_WIRE)["location"][of]).try_cast("double") for name, of in ((_LAT, "lat"), (_LON, "lon"))}
+    parsed = parsed.select("*", *[c.alias(name) for name, c in coordinates.items()])
     f = _typed_fields(strict_ids, payload_col)
     typed = fence(
         parsed.select(
             *[F.col(c) for c in messages.columns],
             *[f[c].alias(c) for c in _FLAGS + schemas.TRANSACTION_COLUMNS],
-        )
+        ),
+        _FLAGS + schemas.TRANSACTION_COLUMNS,
     )
     reason = _reason({c: F.col(c) for c in _FLAGS + schemas.TRANSACTION_COLUMNS})
     ok = reason.isNull()

@@ -186,3 +186,28 @@ def test_amounts_are_rounded_from_their_own_digits(spark, quote):
     rows = decode.decode_transactions(messages(spark, texts)).orderBy("kafka_offset").collect()
     assert [r.amount for r in rows] == [a and decimal.Decimal(a) for a in amounts.values()]
     assert [r.reject_reason for r in rows] == [None if a else "bad_amount" for a in amounts.values()]
+
+
+def test_columns_that_nobody_reads_are_dropped_before_decoding_ends(spark):
+    """The payload is long and would otherwise be copied with every decoded row."""
+    decoded = decode.decode_transactions(messages(spark, [BASE])).select("account_id")
+    typed = next(line for line in decoded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate inline" in line)
+    assert "object_ok" in typed and "payload" not in typed
+
+
+@pytest.mark.parametrize(
+    "text,whole",
+    [
+        ('{"a": {"b": 1}}', True),
+        (' \n{"a": {"b": 1}}\t', True),
+        ('{"a": {"b": 1}, "c": {}}', True),
+        ('{"a": {"b": 1}} {}', False),
+        ('{"a": {"b": 1}}, 2', False),
+        ('{"a": {"b": 1}}]}', False),
+    ],
+)
+def test_one_object_with_nothing_beside_it(spark, text, whole):
+    row = spark.createDataFrame([(text,)], "payload string").select(
+        jsonfields.is_one_object(F.col("payload"), F.lit(None).cast("string"), F.lit("read")).alias("whole")
+    ).first()
+    assert row.whole is whole
