@@ -3,7 +3,8 @@
 The stream-stream join of :mod:`atmguard.streaming.detector` keeps three entries of state for every transaction, which
 suits a live topic with small micro-batches. A run that catches up with months of messages has more of them than the
 executors' memory holds. Here every micro-batch is written once as a table, ``held``, below the checkpoint folder. Its
-transactions are then paired with each other and with those of earlier micro-batches that are still in reach.
+transactions are then paired with each other and with those of earlier micro-batches that are still in reach. These are
+carried on in a table of their own, so that a micro-batch doesn't read again all that came before it.
 
 Late is what is further behind the greatest clock of the earlier micro-batches than the delay: such transactions are
 counted and pair with nothing. What a micro-batch writes is named by its number and replaced if it is repeated after a
@@ -24,7 +25,7 @@ from atmguard.session import not_broadcast
 from atmguard.sources.tables import read_if_there
 
 _REPORT = "watermark timestamp, max_clock timestamp, held_rows bigint, late_rows bigint, batch_id bigint"
-_HELD = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.TRANSACTION)}, clock timestamp, late boolean, batch_id bigint"
+_HELD = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.TRANSACTION)}, clock timestamp, late boolean"
 
 
 def read_reports(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
@@ -53,34 +54,33 @@ def start_search(
     With a column ``broker_time``, a transaction's clock is the earlier of that and its event time."""
     clock = F.least("event_time", "broker_time") if "broker_time" in transactions.columns else F.col("event_time")
     rows = transactions.select(*schemas.TRANSACTION_COLUMNS, clock.alias("clock"))
-    held_dir = f"{checkpoint_dir}/held"
+    held_dir, carried_dir = f"{checkpoint_dir}/held", f"{checkpoint_dir}/carried"
 
     def mark(clock: int | None) -> Column:
         return F.timestamp_micros(F.lit(clock).cast("long")) - F.expr(f"INTERVAL {delay}")
 
     def search(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        seen = read_reports(spark, checkpoint_dir).filter(F.col("batch_id") < number).agg(F.max(F.unix_micros("max_clock"))).first()[0]
+        before = read_reports(spark, checkpoint_dir).filter(F.col("batch_id") < number)
+        seen, last = before.agg(F.max(F.unix_micros("max_clock")), F.max("batch_id")).first()
         bar = mark(seen)
         late = F.coalesce(F.col("event_time") < bar, F.lit(False))
         batch.withColumn("late", late).write.mode("overwrite").parquet(f"{held_dir}/batch_id={number}")
 
-        held = spark.read.schema(_HELD).parquet(held_dir)
-        new = held.filter((F.col("batch_id") == number) & ~F.col("late"))
-        in_time = F.when(~F.col("late"), F.unix_micros("event_time"))
-        sizes = held.filter(F.col("batch_id") == number).agg(
-            F.max(F.unix_micros("clock")).alias("clock"), F.count_if("late").alias("late"), F.min(in_time).alias("first"), F.max(in_time).alias("last")
-        ).first()
-        if seen is not None and sizes["first"] is not None:
-            reach = window_seconds * 1_000_000
-            first, last = (F.timestamp_micros(F.lit(t)) for t in (sizes["first"] - reach, sizes["last"] + reach))
-            earlier = held.filter((F.col("batch_id") < number) & ~F.col("late") & F.col("event_time").between(first, last))
+        held = spark.read.schema(_HELD).parquet(f"{held_dir}/batch_id={number}")
+        new = held.filter(~F.col("late")).select(*schemas.TRANSACTION_COLUMNS)
+        sizes = held.agg(F.max(F.unix_micros("clock")).alias("clock"), F.count_if("late").alias("late")).first()
+        reachable = new
+        if last is not None:
+            earlier = spark.read.schema(schemas.TRANSACTION).parquet(f"{carried_dir}/batch_id={last}")
+            reachable = new.unionByName(earlier)
             new = new.withColumn(pairs.IS_NEW, F.lit(True)).unionByName(earlier.withColumn(pairs.IS_NEW, F.lit(False)))
         write(find(not_broadcast(new)), number)
 
         clock = max((c for c in (seen, sizes.clock) if c is not None), default=None)
         needed = mark(clock) - F.make_dt_interval(secs=F.lit(window_seconds))
-        in_reach = held.filter((F.col("batch_id") <= number) & ~F.col("late") & (F.col("event_time") >= needed)).count()
+        reachable.filter(F.col("event_time") >= needed).write.mode("overwrite").parquet(f"{carried_dir}/batch_id={number}")
+        in_reach = spark.read.schema(schemas.TRANSACTION).parquet(f"{carried_dir}/batch_id={number}").count()
         report = spark.range(1).select(
             bar.alias("watermark"),
             F.timestamp_micros(F.lit(clock).cast("long")).alias("max_clock"),

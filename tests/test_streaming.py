@@ -136,6 +136,8 @@ def test_a_backlog_is_searched_without_state_in_memory(spark, work_dir, delay, e
     assert [r.input_rows for r in summary] == [3, 3, 1, 1]
     assert sum(r.rows_dropped_by_watermark for r in summary) == late
     assert sum(r.alerts for r in summary) == len(expected)
+    # Later micro-batches read these rows, not all that came before.
+    assert [spark.read.parquet(f"{ck}/carried/batch_id={r.batch_id}").count() for r in summary] == [r.state_rows for r in summary]
 
 
 def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
