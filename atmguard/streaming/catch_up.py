@@ -35,6 +35,11 @@ def read_reports(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     return spark.createDataFrame([], _REPORT) if found is None else found
 
 
+def read_transactions(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """All transactions that a search has read, late ones included."""
+    return spark.read.schema(_HELD).parquet(f"{checkpoint_dir}/held").select(*schemas.TRANSACTION_COLUMNS)
+
+
 def write_to(folder: str) -> Callable[[DataFrame, int], None]:
     """Writes what each micro-batch finds to a part of ``folder``."""
     return lambda found, number: found.write.mode("overwrite").parquet(f"{folder}/batch_id={number}")

@@ -140,6 +140,16 @@ def test_a_backlog_is_searched_without_state_in_memory(spark, work_dir, delay, e
     assert [spark.read.parquet(f"{ck}/carried/batch_id={r.batch_id}").count() for r in summary] == [r.state_rows for r in summary]
 
 
+def test_a_search_keeps_late_transactions_for_the_repair(spark, work_dir):
+    landing, table = os.path.join(work_dir, "landing"), os.path.join(work_dir, "table")
+    ck = os.path.join(work_dir, "ck")
+    _land_batches(spark, landing, BATCHES)
+    source = detector.read_landed_stream(spark, landing, max_files_per_trigger=1)
+    detector.run_to_end(detector.search_messages(source, catch_up.write_to(f"{table}/{repair.LIVE}"), ck, "10 minutes"))
+    repair.append_missing_alerts(catch_up.read_transactions(spark, ck), table)
+    assert _pairs_of(repair.read_alert_table(spark, table).filter("found_by = 'repair'")) == [(0, 1)]
+
+
 def test_whole_job_publishes_logs_and_quarantines(spark, work_dir):
     landing = os.path.join(work_dir, "landing")
     _land_batches(spark, landing, BATCHES)
